@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
-from dutylens.functions.sql import aggregate, derive, double, double_array, text
+from dutylens.functions.sql import aggregate, double, double_array, text
 from dutylens.models.encoding import VECTOR, fit_encoding
 from dutylens.workspace import snapshot
 
@@ -16,33 +16,31 @@ def price_factors(priced: DataFrame, penalty: float = 5.0) -> DataFrame:
     """Per product and per origin, e to the power of its effect on the log unit price.
 
     The effects minimise the squared errors around the overall mean plus ``penalty`` times their own
-    squares, so a code with few rows stays near 1. Rows of a pair share their features, so the ridge
-    regression runs on pair means weighted by row count and finds the same optimum.
+    squares, so a code with few rows stays near 1. Rows of a pair share their features, so the
+    regression runs on pair means weighted by row count and finds the same optimum. The penalty
+    enters as one more weighted row per code, which asks for an effect of 0.
     """
     pairs = snapshot(
         aggregate(priced, FACTORS, rows="count(*)", mean="avg(log_price_per_kg)"),
-        total="sum(rows)",
         overall="sum(rows * mean) / sum(rows)",
         varied="max(mean) - min(mean) > 1e-12",
     )
     encoding = fit_encoding(pairs.df, [], list(FACTORS), weight="rows")
     effects = [0.0] * encoding.size
     if pairs.metrics["varied"]:
-        centred = derive(pairs.df, gap=f"mean - {double(pairs.metrics['overall'])}")
-        scale = centred.selectExpr("sqrt(sum(rows * gap * gap) / sum(rows))").first()[0]
-        # Spark ML averages the loss over rows and divides the penalty by the label's deviation.
-        ridge = LinearRegression(
+        observed = pairs.df.selectExpr(*FACTORS, "rows", f"mean - {double(pairs.metrics['overall'])} AS gap")
+        alone = (f"IF(category = {text(key)}, label, NULL)" for key in FACTORS)
+        penalties = encoding.slots().selectExpr(*alone, double(penalty), "0D")
+        regression = LinearRegression(
             featuresCol=VECTOR,
             labelCol="gap",
             weightCol="rows",
-            regParam=penalty * scale / pairs.metrics["total"],
             fitIntercept=False,
-            standardization=False,
             solver="l-bfgs",
             maxIter=2000,
             tol=0.0,
         )
-        effects = ridge.fit(encoding.with_vector(centred)).coefficients.toArray()
+        effects = regression.fit(encoding.with_vector(observed.union(penalties))).coefficients.toArray()
     factor = f"map({', '.join(text(word) for pair in FACTORS.items() for word in pair)})[category]"
     return encoding.slots().selectExpr(
         f"{factor} AS factor",

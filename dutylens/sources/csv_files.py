@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from dutylens import files
 from dutylens.sources.tables import CSV_HEADERS
 
 # RFC 4180: quotes are doubled, backslashes are ordinary and spaces belong to the value.
@@ -31,8 +32,12 @@ def read_declarations_csv(spark: SparkSession, path: str, multiline: bool = True
     large file over many tasks only if ``multiline`` is off, which needs files without quoted line
     breaks.
     """
-    raw = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False).csv(path)
-    raw = raw.withColumnsRenamed(CSV_HEADERS)
+    reader = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False)
+    if multiline and files.is_file(spark, path):
+        # Left to detect CRLF by itself, Spark also turns it into LF inside quoted text.
+        for (header,) in spark.read.text(path, lineSep="\n").take(1):
+            reader = reader.option("lineSep", "\r\n" if header.endswith("\r") else "\n")
+    raw = reader.csv(path).withColumnsRenamed(CSV_HEADERS)
     if "row_id" in raw.columns:
         return raw.withColumn("row_id", raw["row_id"].cast("bigint"))
     return raw.selectExpr("monotonically_increasing_id() AS row_id", "*")

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from dutylens.functions.sql import derive, named, text
 from dutylens.operators.cleaning import REQUIRED_COLUMNS
 from dutylens.operators.joins import lookup
-from dutylens.operators.ordering import with_position
 from dutylens.sources.csv_files import export_csv
 from dutylens.sources.tables import CSV_HEADERS, DECLARATION_FIELDS
 from dutylens.workspace import snapshot
@@ -38,10 +37,15 @@ _RECORDS_PER_PIECE = 512
 def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV files under ``folder`` as uploads, numbered from 1 in the order of their paths."""
     found = spark.read.load(folder, "binaryFile", pathGlobFilter="*.csv", recursiveFileLookup=True)
-    numbers = snapshot(with_position(found.select("path"), [], ["path"], "file_id"))
-    return lookup(found, numbers, ["path"], "inner").selectExpr(
-        "file_id", "substring_index(path, '/', -1) AS file_name", "string(content) AS content"
-    )
+    paths = sorted(found.inputFiles())
+    listed = spark.createDataFrame(list(enumerate(paths, start=1)), "file_id bigint, path string")
+    name = "url_decode(replace(substring_index(path, '/', -1), '+', '%2B'))"
+    listing = snapshot(derive(listed, file_name=name))
+    contents = found.selectExpr("input_file_name() AS path", "string(content) AS content")
+    # Spark lists a file without any bytes, but gives no row for it.
+    blank = derive(listing.df.join(contents, "path", "anti"), content="''")
+    whole = lookup(contents, listing, ["path"], "inner", weight="1").unionByName(blank)
+    return whole.select("file_id", "file_name", "content")
 
 
 def _fields(record: str) -> str:

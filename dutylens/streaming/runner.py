@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextlib
+import threading
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -25,6 +26,7 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = threading.Lock()
 
 
 @contextlib.contextmanager
@@ -57,7 +59,7 @@ def run_stream(
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         .foreachBatch(handle)
     )
-    with _state_on_disk(spark):
+    with _starting, _state_on_disk(spark):
         query = writer.start()
     query.awaitTermination()
 
