@@ -11,7 +11,7 @@ from dutylens.config import DEFAULTS, Settings
 from dutylens.functions.dates import day_of, month_label, month_number
 from dutylens.functions.numbers import settled
 from dutylens.functions.signals import MIN_DEVIATION, rarity_score, z_score
-from dutylens.functions.sql import aggregate, derive, double, quoted, records, text
+from dutylens.functions.sql import aggregate, computed_once, derive, double, quoted, records, text
 from dutylens.operators.joins import lookup
 from dutylens.operators.peers import MOMENTS, QUARTILES, attach_peers, gate_figures, peer_table
 from dutylens.operators.quantiles import group_quantiles
@@ -98,7 +98,7 @@ def leave_one_out(priced: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
 def against_earlier_months(priced: DataFrame, months: int = 3, settings: Settings = DEFAULTS) -> DataFrame:
     """Score each row against its peers of the ``months`` calendar months before its own."""
     keys = [*settings.peer_keys, "_month"]
-    dated = derive(priced, _day=day_of())
+    dated = computed_once(derive(priced, _day=day_of()), ["_day"])
     dated = derive(dated, _month=month_number("_day"), decl_month=month_label("_day"))
     serving = derive(
         dated.where("_day IS NOT NULL"), _month=f"explode(sequence(_month + 1, _month + {int(months)}))"
@@ -115,7 +115,7 @@ def against_earlier_months(priced: DataFrame, months: int = 3, settings: Setting
 def monthly_medians(priced: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per group and month, the median unit price and its ratio to that of the month just before."""
     keys = [*settings.peer_keys, "_month"]
-    dated = derive(priced, _month=f"trunc({day_of()}, 'month')").where("_month IS NOT NULL")
+    dated = computed_once(derive(priced, _month=f"trunc({day_of()}, 'month')"), ["_month"]).dropna(subset="_month")
     medians = group_quantiles(dated, keys, "price_per_kg", {"median_price": 0.5}, row_count="count(*)")
     months = f"OVER (PARTITION BY {', '.join(map(quoted, settings.peer_keys))} ORDER BY _month)"
     follows = f"add_months(lag(_month) {months}, 1) = _month"

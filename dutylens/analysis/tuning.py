@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import itertools
 import math
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial, reduce
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from dutylens.config import DEFAULTS, MODEL_FREE, RiskWeights, Settings
 from dutylens.functions.draws import uniform, unit_poisson
 from dutylens.functions.numbers import safe_ratio, settled
 from dutylens.functions.sql import aggregate, derive, double, named, quoted, records, text
+from dutylens.limits import task_count
 from dutylens.operators.joins import lookup
 from dutylens.operators.metrics import precision_and_recall
 from dutylens.operators.ordering import with_position
@@ -93,7 +94,8 @@ def bootstrap_precision(
         drawn = derive(df, draw=uniform(["position", "resample"], seed, "bootstrap"))
         return derive(drawn, copies=unit_poisson("draw"))
 
-    drawn = with_copies(derive(rows, resample=f"explode(sequence(1, {int(resamples)}))"))
+    spread = rows.repartition(task_count(rows, ordered.rows * resamples), "block")
+    drawn = with_copies(derive(spread, resample=f"explode(sequence(1, {int(resamples)}))"))
     blocks = aggregate(drawn, ["resample", "block"], size="sum(copies)", hits="sum(copies * label)")
     so_far = "OVER (PARTITION BY resample ORDER BY block)"
     blocks = derive(

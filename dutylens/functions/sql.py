@@ -51,3 +51,14 @@ def derive(df: DataFrame, /, **formulas: str) -> DataFrame:
 def aggregate(df: DataFrame, keys: Iterable[str], /, **formulas: str) -> DataFrame:
     """Group by ``keys`` and compute aggregates, each given as SQL text."""
     return df.groupBy(*map(quoted, keys)).agg(*map(F.expr, named(formulas)))
+
+
+def computed_once(df: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """The same table, but later filters reuse the costly ``columns`` instead of recomputing them.
+
+    Catalyst pushes a filter down by copying in the formula of each column it mentions, once per
+    mention. It cannot push past a generator, so the columns go through one that yields one row.
+    """
+    copies = {name: f"_once_{index}" for index, name in enumerate(columns)}
+    emitted = df.selectExpr("*", records([{copy: quoted(name) for name, copy in copies.items()}]))
+    return derive(emitted, **copies).drop(*copies.values())

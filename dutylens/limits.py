@@ -5,11 +5,16 @@ They are read from the session, so a cluster can tune them like any other Spark
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 
 GROUP_LIMIT = "spark.dutylens.groupLimit"
 BROADCAST_BYTES = "spark.dutylens.broadcastBytes"
 
+_FEWEST_TASK_ROWS = 8_000
+_MOST_TASK_ROWS = 2_000_000
+
 
 def group_limit(df: DataFrame) -> int:
     """Most values of one group that a single task may hold. Larger groups are split."""
@@ -24,3 +29,12 @@ def broadcast_bytes(df: DataFrame) -> int:
 def shuffle_partitions(df: DataFrame) -> int:
     """Number of tasks over which the session spreads a shuffle."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def task_count(df: DataFrame, rows: int) -> int:
+    """Tasks for heavy work on ``rows`` rows: one per core, fewer for few rows and more for many.
+
+    Starting a Python task is costly, so this is often far below the number of shuffle partitions.
+    """
+    one_wave = min(df.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / _FEWEST_TASK_ROWS))
+    return max(1, one_wave, min(shuffle_partitions(df), rows // _MOST_TASK_ROWS))

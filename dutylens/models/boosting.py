@@ -35,7 +35,7 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, Stru
 from dutylens import files
 from dutylens.config import ModelSettings
 from dutylens.functions.sql import aggregate, double, named, quoted
-from dutylens.limits import shuffle_partitions
+from dutylens.limits import task_count
 from dutylens.models import trees
 from dutylens.models.trees import CODE_BITS, GRAIN, Forest
 from dutylens.operators.histograms import Histogram
@@ -48,7 +48,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Trees that start together fit the same residuals, so their learning rates must sum to under one.
 _RATE_PER_PASS = 0.75
 
-_FEWEST_ROWS_PER_TASK = 8_000
 _CELLS_PER_BLOCK = 200_000
 _HISTOGRAMS_PER_MERGE = 32
 
@@ -120,7 +119,7 @@ def fit_boosted_trees(
 ) -> BoostedTrees:
     """Fit trees on all ``rows`` rows, from the numeric features that ``histograms`` describe."""
     edges = {name: _bin_edges(found, settings.bins) for name, found in histograms.items()}
-    tasks = min(shuffle_partitions(df), math.ceil(rows / _FEWEST_ROWS_PER_TASK))
+    tasks = task_count(df, rows)
     cells = _merge_into_cells(df, edges, categories, target, tasks)
     mean = cells.selectExpr("sum(targets) / sum(rows)").first()[0]
     forest = Forest(settings.trees, settings.depth, len(edges), _on_grain(mean))

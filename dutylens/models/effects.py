@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
 from dutylens.functions.sql import aggregate, double, double_array, text
-from dutylens.models.encoding import VECTOR, fit_encoding
+from dutylens.models.encoding import fit_encoding
+from dutylens.models.least_squares import solve_weighted
 from dutylens.workspace import snapshot
 
 FACTORS = {"product_code": "product", "origin": "origin"}
@@ -31,16 +31,7 @@ def price_factors(priced: DataFrame, penalty: float = 5.0) -> DataFrame:
         observed = pairs.df.selectExpr(*FACTORS, "rows", f"mean - {double(pairs.metrics['overall'])} AS gap")
         alone = (f"IF(category = {text(key)}, label, NULL)" for key in FACTORS)
         penalties = encoding.slots().selectExpr(*alone, double(penalty), "0D")
-        regression = LinearRegression(
-            featuresCol=VECTOR,
-            labelCol="gap",
-            weightCol="rows",
-            fitIntercept=False,
-            solver="l-bfgs",
-            maxIter=2000,
-            tol=0.0,
-        )
-        effects = regression.fit(encoding.with_vector(observed.union(penalties))).coefficients.toArray()
+        effects = solve_weighted(observed.union(penalties), encoding, "gap", "rows", tolerance=0.0)
     factor = f"map({', '.join(text(word) for pair in FACTORS.items() for word in pair)})[category]"
     return encoding.slots().selectExpr(
         f"{factor} AS factor",

@@ -1,12 +1,11 @@
-"""Price regressors from Spark ML, on one-hot feature vectors."""
+"""Boosted trees from Spark ML, which suit tables with few distinct codes and allow any depth."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.regression import GBTRegressor, LinearRegression
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 
 from dutylens.config import ModelSettings
@@ -16,11 +15,11 @@ _PREDICTION = "_prediction"
 
 
 @dataclass(frozen=True)
-class VectorRegressor:
+class MllibTrees:
     """A fitted Spark ML regressor together with the encoding of its features."""
 
     encoding: Encoding
-    model: PipelineModel
+    model: GBTRegressionModel
 
     def predict(self, df: DataFrame, name: str) -> DataFrame:
         """Add the prediction. Features must not be NULL; an unseen code sets no indicator."""
@@ -33,19 +32,20 @@ class VectorRegressor:
         self.model.save(f"{path}/regressor")
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> VectorRegressor:
+    def load(cls, spark: SparkSession, path: str) -> MllibTrees:
         """Read a model written by :meth:`save`."""
-        return cls(Encoding.load(spark, path), PipelineModel.load(f"{path}/regressor"))
+        return cls(Encoding.load(spark, path), GBTRegressionModel.load(f"{path}/regressor"))
 
 
-def least_squares() -> Estimator:
-    """Unpenalised least squares. The indicators are collinear and too many for normal equations."""
-    return LinearRegression(solver="l-bfgs", regParam=0.0, maxIter=500, tol=1e-6)
-
-
-def gradient_boosting(settings: ModelSettings) -> Estimator:
-    """Spark ML's boosting. It has no leaf penalty, and it fits trees to twice the residual."""
-    return GBTRegressor(
+def fit_mllib_trees(
+    df: DataFrame, numeric: Sequence[str], categories: Sequence[str], target: str, settings: ModelSettings
+) -> MllibTrees:
+    """Fit ``GBTRegressor``. It has no leaf penalty, and it fits its trees to twice the residual."""
+    encoding = fit_encoding(df, numeric, categories)
+    boosting = GBTRegressor(
+        featuresCol=VECTOR,
+        labelCol=target,
+        predictionCol=_PREDICTION,
         maxIter=settings.trees,
         maxDepth=settings.depth,
         maxBins=settings.bins,
@@ -54,16 +54,4 @@ def gradient_boosting(settings: ModelSettings) -> Estimator:
         featureSubsetStrategy=repr(float(settings.feature_share)),
         seed=settings.seed,
     )
-
-
-def fit_vector_regressor(
-    df: DataFrame,
-    numeric: Sequence[str],
-    categories: Sequence[str],
-    target: str,
-    estimator: Estimator,
-) -> VectorRegressor:
-    """Fit ``estimator`` on the numeric features and one indicator per label of each category."""
-    encoding = fit_encoding(df, numeric, categories)
-    estimator.setParams(featuresCol=VECTOR, labelCol=target, predictionCol=_PREDICTION)
-    return VectorRegressor(encoding, PipelineModel([estimator.fit(encoding.with_vector(df))]))
+    return MllibTrees(encoding, boosting.fit(encoding.with_vector(df)))

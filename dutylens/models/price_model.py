@@ -5,15 +5,16 @@ from __future__ import annotations
 import logging
 from dataclasses import asdict, dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from dutylens import files
 from dutylens.config import DEFAULTS, Settings
 from dutylens.functions.sql import derive, double
-from dutylens.models import boosting, mllib
+from dutylens.models import boosting, least_squares, mllib
 from dutylens.models.imputation import TARGET, Imputation, category_fills, filled, numeric_features
 from dutylens.operators.features import DATE_PARTS
-from dutylens.operators.histograms import grid_histograms
+from dutylens.operators.histograms import Histogram, grid_histograms
 from dutylens.operators.quantiles import table_medians
 from dutylens.operators.signals import with_residual
 
@@ -27,8 +28,8 @@ _FEATURE_RESOLUTION = 512
 
 _REGRESSORS = {
     "boosted": boosting.BoostedTrees,
-    "mllib_boosted": mllib.VectorRegressor,
-    "linear": mllib.VectorRegressor,
+    "mllib_boosted": mllib.MllibTrees,
+    "linear": least_squares.LinearModel,
 }
 
 
@@ -38,7 +39,7 @@ class PriceModel:
 
     algorithm: str
     imputation: Imputation = Imputation({}, {})
-    regressor: boosting.BoostedTrees | mllib.VectorRegressor | None = None
+    regressor: boosting.BoostedTrees | mllib.MllibTrees | least_squares.LinearModel | None = None
     typical_target: float = 0.0
 
     def with_residuals(self, df: DataFrame) -> DataFrame:
@@ -103,18 +104,27 @@ def fit_price_model(rows: DataFrame, settings: Settings = DEFAULTS) -> PriceMode
         log.warning("Too little to fit a price model on (%d rows); residuals are 0", targets.total)
         return PriceModel(UNFITTED, imputation, None, typical_target)
 
-    frame = imputation.apply(training)
-    numeric = {filled(name): found for name, found in histograms.items()}
-    inputs = (frame, numeric, [filled(name) for name in categories], TARGET)
+    frame, labels = imputation.apply(training), [filled(name) for name in categories]
     algorithm, regressor = options.algorithm, None
     try:
         if algorithm == "boosted":
-            regressor = boosting.fit_boosted_trees(*inputs, targets.total, options)
+            binned = {filled(name): found for name, found in _with_shared_mass_bins(histograms).items()}
+            regressor = boosting.fit_boosted_trees(frame, binned, labels, TARGET, targets.total, options)
         elif algorithm == "mllib_boosted":
-            regressor = mllib.fit_vector_regressor(*inputs, mllib.gradient_boosting(options))
+            regressor = mllib.fit_mllib_trees(frame, list(map(filled, histograms)), labels, TARGET, options)
     except Exception:
         log.warning("The boosted fit failed; falling back to least squares", exc_info=True)
     if regressor is None:
-        algorithm, regressor = "linear", mllib.fit_vector_regressor(*inputs, mllib.least_squares())
+        columns = {filled(name): found for name, found in histograms.items()} | {TARGET: targets}
+        extremes = {name: (found.low[0], found.high[-1]) for name, found in columns.items()}
+        algorithm, regressor = "linear", least_squares.fit_least_squares(frame, extremes, labels, TARGET)
     log.info("Fitted the %s price model on %d rows", algorithm, targets.total)
     return PriceModel(algorithm, imputation, regressor, typical_target)
+
+
+def _with_shared_mass_bins(histograms: dict[str, Histogram]) -> dict[str, Histogram]:
+    """Cut log mass where mass is cut. Two sets of cuts on one quantity would double the cells."""
+    if not {"net_mass", "log_mass"} <= histograms.keys():
+        return histograms
+    mass = histograms["net_mass"]
+    return histograms | {"log_mass": Histogram(np.log1p(mass.low.clip(0)), np.log1p(mass.high.clip(0)), mass.count)}

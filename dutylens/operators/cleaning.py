@@ -14,7 +14,7 @@ from pyspark.sql.types import StringType
 
 from dutylens.config import DEFAULTS, UNKNOWN, Settings
 from dutylens.functions.numbers import finite, parse_number
-from dutylens.functions.sql import derive, double, quoted
+from dutylens.functions.sql import computed_once, derive, double, quoted
 from dutylens.operators.quantiles import table_medians
 from dutylens.workspace import snapshot
 
@@ -113,8 +113,8 @@ def clean(
     With ``medians`` frozen from other data this reads nothing, and so also works on a stream.
     """
     require_columns(raw, [*REQUIRED_COLUMNS, *settings.peer_keys])
-    parsed = _parse(raw, settings.peer_keys)
-    return _complete(parsed, medians or fill_medians(parsed))
+    parsed = computed_once(_parse(raw, settings.peer_keys), FILLED_MEASURES)
+    return _complete(parsed, medians or history_medians(raw, settings))
 
 
 def prepare(raw: DataFrame, settings: Settings = DEFAULTS, carry: Sequence[str] = ()) -> Cleaned:
@@ -135,7 +135,7 @@ def with_outcome(
 ) -> DataFrame:
     """Add what cleaning does to each raw row, leaving the row's own values as they were filed."""
     copies = {f"_{name}": name for name in FILLED_MEASURES}
-    parsed = coerce_numeric(derive(raw, **copies), list(copies))
+    parsed = computed_once(coerce_numeric(derive(raw, **copies), list(copies)), copies)
     outcome = f"""CASE
         WHEN NOT ({_has_keys(settings.peer_keys)}) THEN 'missing_key'
         WHEN coalesce(_net_mass, {double(medians["net_mass"])}) <= 0 THEN 'bad_mass'

@@ -23,16 +23,15 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from dutylens.functions.sql import aggregate, derive, quoted
-from dutylens.limits import group_limit, shuffle_partitions
+from dutylens.limits import group_limit, task_count
 from dutylens.operators.histograms import grid_cell, linear_cell
 from dutylens.operators.joins import lookup
-from dutylens.operators.quantiles import large_groups
 from dutylens.workspace import snapshot
 
 # Task code travels with the job, so executors need Arrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_CELL = {"low": "min(_value)", "high": "max(_value)", "size": "count(*)", "total": "sum(_value)"}
+_CELL = {"low": "min(_value)", "high": "max(_value)", "size": "count(_value)", "total": "sum(_value)"}
 _FEWEST_PARTS = 16
 
 
@@ -91,16 +90,16 @@ def solve_groups(
 ) -> DataFrame:
     """One row per group with the fields of ``schema``; none where ``estimate`` returns None."""
     groups = [quoted(key) for key in keys]
-    values = rows.selectExpr(*groups, f"{quoted(value)} + 0D AS _value").where("_value IS NOT NULL")
-    large = large_groups(values, keys, "_value")
-    first_cell = f"IF(_size IS NULL, _value, {grid_cell('_value')})"
-    placed = derive(lookup(values, large, keys, weight="_size"), _cell=first_cell)
-    cells = aggregate(placed, [*keys, "_cell"], **_CELL).drop("_cell")
+    values = rows.selectExpr(*groups, f"{quoted(value)} + 0D AS _value")
+    sizes = snapshot(aggregate(values, keys, _size="count(_value)"), values="sum(_size)")
+    first_cell = f"IF(_size > {group_limit(rows)}, {grid_cell('_value')}, _value)"
+    placed = derive(lookup(values, sizes, keys, weight="_size"), _cell=first_cell)
+    cells = aggregate(placed, [*keys, "_cell"], **_CELL).where("size > 0").drop("_cell")
 
-    solve, answers = _solver(estimate, schema), []
+    solve, tasks, answers = _solver(estimate, schema), task_count(rows, sizes.metrics["values"] or 0), []
     while True:
         # Few bytes here mean much work, so the partitions must not be coalesced by size.
-        spread = cells.repartition(shuffle_partitions(rows), *groups)
+        spread = cells.repartition(tasks, *groups)
         listed = f"sort_array(collect_list(struct({', '.join(_CELL)})))"
         solved = aggregate(spread, keys, _cells=listed).withColumn("_outcome", solve("_cells"))
         kept = "IF(size(_outcome.interpolated) > 0, _cells, NULL) AS _cells"

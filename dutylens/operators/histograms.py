@@ -191,7 +191,7 @@ def clamped(value: str) -> str:
     """A finite stand-in that sorts like the value, with NULL and NaN below everything else."""
     largest = sys.float_info.max
     inside = f"least(greatest({value}, {double(np.nextafter(-largest, 0))}), {double(largest)})"
-    return f"IF({value} IS NULL OR isnan({value}), {double(-largest)}, {inside})"
+    return f"IF({value} < double('nan'), {inside}, {double(-largest)})"
 
 
 def _pick_from_cell(column: str, histogram: Histogram, cell: int, position: int) -> str:

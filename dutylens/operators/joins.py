@@ -11,6 +11,9 @@ from dutylens.functions.sql import aggregate, derive, quoted
 from dutylens.limits import broadcast_bytes, group_limit, shuffle_partitions
 from dutylens.workspace import Sized
 
+# The weight to give when the keys are unique among the rows, so that none can be hot.
+ONE_ROW_PER_KEY = "1"
+
 # A key with as many rows as the group limit is expected this often in the probe for hot keys.
 _PROBE_HITS = 100
 
@@ -34,7 +37,7 @@ def lookup(
     condition = " AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in aliases.items())
     if table.size_bytes <= broadcast_bytes(rows):
         other = F.broadcast(other)
-    elif hot := _hot_keys(rows, table, keys, weight):
+    elif weight != ONE_ROW_PER_KEY and (hot := _hot_keys(rows, table, keys, weight)):
         salts = shuffle_partitions(rows)
         row_salt = f"IF({_key_hash(keys)} IN ({hot}), spark_partition_id() % {salts}, 0)"
         last_salt = f"IF({_key_hash(list(aliases.values()))} IN ({hot}), {salts - 1}, 0)"

@@ -21,8 +21,8 @@ from dutylens.operators.histograms import (
     linear_cell,
     order_statistics,
 )
-from dutylens.operators.joins import lookup
-from dutylens.workspace import Sized, snapshot
+from dutylens.operators.joins import ONE_ROW_PER_KEY, lookup
+from dutylens.workspace import Sized, measure, snapshot
 
 _BRACKET_PARTS = 1024
 
@@ -64,12 +64,6 @@ def table_medians(
     return {name: median for name, (median,) in found.items()}
 
 
-def large_groups(rows: DataFrame, keys: Sequence[str], value: str) -> Sized:
-    """The groups with more values than one task may hold, with that number as ``_size``."""
-    sizes = aggregate(rows, keys, _size=f"count({quoted(value)})")
-    return snapshot(sizes.where(f"_size > {group_limit(rows)}"))
-
-
 def group_quantiles(
     rows: DataFrame,
     keys: Sequence[str],
@@ -88,19 +82,21 @@ def group_quantiles(
         for name, place in places.items()
         for side in ("floor", "ceil")
     }
-    gathered = f"collect_list({column})"
     picks = {slot: f"get(_sorted, int({position}))" for slot, position in positions.items()}
-    carried = {}
-
-    large = large_groups(rows, keys, value)
-    if large.rows:
-        brackets = _narrow_brackets(rows, keys, column, positions, large)
-        rows = lookup(rows, brackets, keys, weight="_size")
-        undecided = " OR ".join(
-            f"({_within(column, slot)} AND {slot}.low < {slot}.high)" for slot in positions
-        )
-        gathered += f" FILTER (WHERE _size IS NULL OR {undecided})"
-        carried = {slot: f"first({slot})" for slot in positions}
+
+    # Other aggregates are kept apart from the gathering of values, which would slow them down.
+    summary = snapshot(aggregate(rows, keys, **aggregates, _size=f"count({column})"), largest="max(_size)")
+    values, limit = rows.selectExpr(*map(quoted, keys), f"{column} AS _value"), group_limit(rows)
+    if (summary.metrics["largest"] or 0) <= limit:
+        groups = _gather(values, keys)
+    else:
+        large = measure(summary.df.where(f"_size > {limit}").selectExpr(*map(quoted, keys), "_size"))
+        brackets = _narrow_brackets(values, keys, positions, large)
+        undecided = (f"({_within(slot)} AND {slot}.low < {slot}.high)" for slot in positions)
+        wanted = lookup(values, brackets, keys, weight="_size").where(" OR ".join(["_size IS NULL", *undecided]))
+        # A row without a value keeps those groups in the result whose brackets are all decided.
+        gathered = _gather(wanted.unionByName(large.df, allowMissingColumns=True), keys)
+        groups = lookup(gathered, brackets, keys, weight=ONE_ROW_PER_KEY).drop("_size")
         picks = {
             slot: f"""CASE WHEN {slot} IS NULL THEN {pick}
                 WHEN {slot}.low = {slot}.high THEN {slot}.low
@@ -108,14 +104,7 @@ def group_quantiles(
             for slot, pick in picks.items()
         }
 
-    groups = aggregate(
-        rows,
-        keys,
-        **aggregates,
-        **carried,
-        _size=f"count({column})",
-        _sorted=f"sort_array({gathered})",
-    )
+    groups = lookup(groups, summary, keys, "inner", weight=ONE_ROW_PER_KEY)
     interpolated = {
         name: f"_floor_{name} + (_ceil_{name} - _floor_{name}) * ({place} % 1)"
         for name, place in places.items()
@@ -124,26 +113,27 @@ def group_quantiles(
     return derive(groups, **picks).selectExpr(*kept, *named(interpolated))
 
 
-def _within(column: str, slot: str) -> str:
-    return f"{column} >= {slot}.low AND {column} <= {slot}.high"
+def _gather(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return aggregate(values, keys, _sorted="sort_array(collect_list(_value))")
+
+
+def _within(slot: str) -> str:
+    return f"_value >= {slot}.low AND _value <= {slot}.high"
 
 
-def _narrow_brackets(
-    rows: DataFrame, keys: Sequence[str], column: str, positions: Mapping[str, str], large: Sized
-) -> Sized:
+def _narrow_brackets(values: DataFrame, keys: Sequence[str], positions: Mapping[str, str], large: Sized) -> Sized:
     """Per large group and position, a bracket that is one value or within the group limit."""
-    values = rows.selectExpr(*map(quoted, keys), f"{column} AS _value").where("_value IS NOT NULL")
     members = lookup(values, large, keys, "inner", weight="_size")
     brackets = _locate(derive(members, _zone="0", _cell=grid_cell("_value")), keys, positions)
 
     # Values outside every bracket are only counted: each stretch between brackets is one cell.
     zone = " + ".join(f"int(_value >= {s}.low) + int(_value > {s}.high)" for s in positions)
     parts = " ".join(
-        f"WHEN {_within('_value', slot)} "
+        f"WHEN {_within(slot)} "
         f"THEN {linear_cell('_value', f'{slot}.low', f'{slot}.high', str(_BRACKET_PARTS))}"
         for slot in positions
     )
-    while brackets.metrics["widest"] > group_limit(rows):
+    while brackets.metrics["widest"] > group_limit(values):
         members = lookup(values, brackets, keys, "inner", weight="_size")
         brackets = _locate(derive(members, _zone=zone, _cell=f"CASE {parts} END"), keys, positions)
     return brackets
@@ -156,7 +146,7 @@ def _locate(members: DataFrame, keys: Sequence[str], positions: Mapping[str, str
         [*keys, "_size", "_zone", "_cell"],
         _low="min(_value)",
         _high="max(_value)",
-        _count="count(*)",
+        _count="count(_value)",
     )
     order = f"PARTITION BY {', '.join(map(quoted, keys))} ORDER BY _low"
     cells = derive(cells, _below=f"sum(_count) OVER ({order}) - _count")

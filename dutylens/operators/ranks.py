@@ -19,7 +19,7 @@ from dutylens.limits import group_limit, shuffle_partitions
 from dutylens.operators.histograms import Histogram, grid_histograms, refine, with_interval
 from dutylens.operators.joins import lookup
 from dutylens.operators.ordering import with_running_totals
-from dutylens.workspace import snapshot
+from dutylens.workspace import Sized, snapshot
 
 # Several ranges per task even out the luck of hashing ranges to tasks.
 _RANGES_PER_TASK = 8
@@ -35,90 +35,92 @@ def rank_column(column: str) -> str:
 
 
 def with_ranks(
-    df: DataFrame, columns: Sequence[str], few_values: Collection[str] = ()
+    df: DataFrame, columns: Sequence[str], few_values: Collection[str] = (), by: Sequence[str] = ()
 ) -> tuple[DataFrame, dict[str, int]]:
-    """Add each column's table-wide rank, from 1 with ties averaged, and count its values.
+    """Add each column's rank, from 1 with ties averaged, and count its values.
 
-    The columns must be finite or NULL; NULL gets no rank. Columns in ``few_values`` are known to
-    have few distinct values and are ranked without a shuffle.
+    Ranks run over the whole table, or within the groups of ``by``. The columns must be finite or
+    NULL; NULL gets no rank. Columns in ``few_values`` are known to have few distinct values and
+    are ranked without a shuffle.
     """
-    ranges = _RANGES_PER_TASK * shuffle_partitions(df)
-    limit = group_limit(df)
+    ranges = _even_ranges(df, columns, few_values)
+    starts = _range_starts(df, ranges, by) if by else None
+    # Tied rows can skip a shuffle by being read apart, which is cheap only before the first one.
+    order = sorted(columns, key=lambda name: (ranges[name].tied.all(), -_tied_share(ranges[name])))
+    ranked = df
+    for step, name in enumerate(order):
+        ranked = _with_start(ranked, name, ranges[name], by, starts)
+        if not ranges[name].tied.all():
+            skip_ties = step == 0 and _tied_share(ranges[name]) > 0.5
+            ranked = _rank_within_ranges(ranked, name, ranges[name], by, skip_ties)
+        ranked = ranked.drop("_range")
+    totals = {name: histogram.total for name, histogram in ranges.items()}
+    return ranked.selectExpr(*map(quoted, [*df.columns, *map(rank_column, columns)])), totals
+
+
+def _even_ranges(df: DataFrame, columns: Sequence[str], few_values: Collection[str]) -> dict[str, Histogram]:
+    """Each column's values cut into ranges that are one value or a fraction of a task's work."""
+    wanted, limit = _RANGES_PER_TASK * shuffle_partitions(df), group_limit(df)
     histograms = refine(
         df,
         grid_histograms(df, columns, few_values),
-        lambda _, histogram: histogram.count > max(limit, histogram.total / ranges),
+        lambda _, histogram: histogram.count > max(limit, histogram.total / wanted),
     )
-    counted = {name: found for name, found in histograms.items() if found.tied.all()}
-    to_sort = {
-        name: found.coarsened(found.total / ranges)
+    return {
+        name: found if found.tied.all() else found.coarsened(max(limit / _RANGES_PER_TASK, found.total / wanted))
         for name, found in histograms.items()
-        if name not in counted
     }
-    # Tied rows can skip a shuffle by being read apart, which is cheap only before the first one.
-    for step, name in enumerate(sorted(to_sort, key=lambda name: -_tied_share(to_sort[name]))):
-        skip_ties = step == 0 and _tied_share(to_sort[name]) > 0.5
-        df = _rank_within_ranges(df, name, to_sort[name], skip_ties)
-    for name, histogram in counted.items():
-        df = _with_range(df, name, histogram).drop("_range", "_tied")
-    ranked = df.drop(*map(rank_column, columns)).columns + [rank_column(name) for name in columns]
-    totals = {name: histogram.total for name, histogram in histograms.items()}
-    return df.selectExpr(*map(quoted, ranked)), totals
 
 
 def _tied_share(histogram: Histogram) -> float:
-    return histogram.count[histogram.tied].sum() / histogram.total
+    return histogram.count[histogram.tied].sum() / max(1, histogram.total)
 
 
-def _with_range(df: DataFrame, name: str, ranges: Histogram) -> DataFrame:
-    """Add the row's range, and as its rank the final one if tied, else the rows before it."""
-    start = ranges.below + np.where(ranges.tied, (ranges.count + 1) / 2, 0)
-    return derive(
-        with_interval(df, quoted(name), ranges.low[1:], "_range"),
-        _tied=f"coalesce(get({double_array(ranges.tied)}, _range), 1) = 1",
-        **{rank_column(name): f"get({double_array(start)}, _range)"},
+def _is_tied(ranges: Histogram, index: str) -> str:
+    return f"coalesce(get({double_array(ranges.tied)}, {index}), 1) = 1"
+
+
+def _range_starts(df: DataFrame, ranges: Mapping[str, Histogram], by: Sequence[str]) -> Sized:
+    """Per group, column and range: its rank if it is tied, else the group's rows before it."""
+    indexes = {name: f"_range_{index}" for index, name in enumerate(ranges)}
+    for name, index in indexes.items():
+        df = with_interval(df, quoted(name), ranges[name].low[1:], index)
+    places = records(
+        {"_column": text(name), "_range": index, "_tied": _is_tied(ranges[name], index)}
+        for name, index in indexes.items()
     )
+    sizes = aggregate(df.selectExpr("*", places), [*by, "_column", "_range", "_tied"], _size="count(_range)")
+    before = f"sum(_size) OVER (PARTITION BY {', '.join(map(quoted, by))}, _column ORDER BY _range) - _size"
+    return snapshot(derive(sizes.where("_size > 0"), _start=f"{before} + IF(_tied, (_size + 1) / 2D, 0D)"))
 
 
-def _rank_within_ranges(df: DataFrame, name: str, ranges: Histogram, skip_ties: bool) -> DataFrame:
-    placed = _with_range(df, name, ranges)
-    if skip_ties:
-        moving = derive(placed.where("NOT _tied"), _salt="0")
-    else:
-        moving = derive(placed, _salt="IF(_tied, spark_partition_id(), 0)")
-    window = f"OVER (PARTITION BY _range, _salt ORDER BY {quoted(name)})"
-    within = f"IF(_tied, 0D, (rank() {window} + count(*) {window}) / 2D)"
-    rank = rank_column(name)
-    ranked = derive(moving, **{rank: f"{quoted(rank)} + {within}"}).drop("_salt")
-    if skip_ties:
-        ranked = ranked.union(placed.where("_tied"))
-    return ranked.drop("_range", "_tied")
+def _with_start(df: DataFrame, name: str, ranges: Histogram, by: Sequence[str], starts: Sized | None) -> DataFrame:
+    """Add the row's range, and as its rank the final one if tied, else the rows before it."""
+    placed, rank = with_interval(df, quoted(name), ranges.low[1:], "_range"), rank_column(name)
+    if starts is None:
+        start = ranges.below + np.where(ranges.tied, (ranges.count + 1) / 2, 0)
+        return derive(placed, **{rank: f"get({double_array(start)}, _range)"})
+    own = starts.df.where(f"_column = {text(name)}").drop("_column", "_tied").withColumnRenamed("_start", rank)
+    return lookup(placed, starts.narrowed(own), [*by, "_range"], weight="_size").drop("_size")
 
 
-def rank_table(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """One row per group, ``signal`` and distinct ``value``, with ``ties`` and values ``up_to`` it."""
-    values = df.selectExpr(
-        *map(quoted, by),
-        records({"signal": text(name), "value": f"{quoted(name)} + 0D"} for name in columns),
-    )
-    ties = aggregate(values.where("value IS NOT NULL"), [*by, "signal", "value"], ties="count(*)")
-    return with_running_totals(ties, [*by, "signal"], ["value"], up_to="ties")
-
-
-def with_group_ranks(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Add each column's rank within the groups of ``by``, from 1 with ties averaged."""
-    table = snapshot(rank_table(df, columns, by))
-    for name in columns:
-        ranks = table.df.where(f"signal = {text(name)}").selectExpr(
-            *map(quoted, by),
-            "value AS _value",
-            "ties AS _ties",
-            f"up_to - (ties - 1) / 2D AS {quoted(rank_column(name))}",
-        )
-        probes = derive(df, _value=f"{quoted(name)} + 0D")
-        df = lookup(probes, table.narrowed(ranks), [*by, "_value"], weight="_ties")
-        df = df.drop("_value", "_ties")
-    return df
+def _rank_within_ranges(df: DataFrame, name: str, ranges: Histogram, by: Sequence[str], skip_ties: bool) -> DataFrame:
+    tied, rank = _is_tied(ranges, "_range"), rank_column(name)
+    if skip_ties:
+        moving = derive(df.where(f"NOT {tied}"), _piece="0")
+    else:
+        moving = derive(df, _piece=f"IF({tied}, spark_partition_id(), 0)")
+    window = f"OVER (PARTITION BY {', '.join([*map(quoted, by), '_range', '_piece'])} ORDER BY {quoted(name)})"
+    within = f"IF({tied}, 0D, (rank() {window} + count(*) {window}) / 2D)"
+    ranked = derive(moving, **{rank: f"{quoted(rank)} + {within}"}).drop("_piece")
+    return ranked.union(df.where(tied)) if skip_ties else ranked
+
+
+def rank_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per ``signal`` column and distinct ``value``, with its ``ties`` and the values ``up_to`` it."""
+    values = df.selectExpr(records({"signal": text(name), "value": f"{quoted(name)} + 0D"} for name in columns))
+    ties = aggregate(values.where("value IS NOT NULL"), ["signal", "value"], ties="count(*)")
+    return with_running_totals(ties, ["signal"], ["value"], up_to="ties")
 
 
 def with_percentile_ranks(df: DataFrame, outputs: Mapping[str, str]) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -16,12 +17,12 @@ from dutylens.operators.signals import SIGNALS
 NORMS = tuple(f"{signal}_norm" for signal in SIGNALS)
 
 
-def with_signal_ranks(df: DataFrame) -> tuple[DataFrame, int]:
-    """Add the table-wide average rank of each signal, and count the rows.
+def with_signal_ranks(df: DataFrame, by: Sequence[str] = ()) -> tuple[DataFrame, int]:
+    """Add the average rank of each signal, table-wide or within ``by``, and count the rows.
 
     Rarity depends only on group size, and n rows allow fewer than sqrt(2n) distinct sizes.
     """
-    ranked, totals = with_ranks(df, SIGNALS, few_values=["rarity_score"])
+    ranked, totals = with_ranks(df, SIGNALS, few_values=["rarity_score"], by=by)
     return ranked, totals["rarity_score"]
 
 

@@ -12,11 +12,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dutylens.functions.numbers import finite
 from dutylens.functions.sql import aggregate, derive, double, named, quoted
 from dutylens.limits import group_limit
 from dutylens.operators.histograms import OrderStatistic, clamped, grid_histograms, order_statistics
 from dutylens.operators.joins import lookup
 from dutylens.operators.ordering import with_position
+from dutylens.operators.quantiles import group_quantiles
 from dutylens.workspace import snapshot
 
 
@@ -108,11 +110,17 @@ def top_share_per_group(
 ) -> DataFrame:
     """Keep each group's top ``share`` by ``score``, numbered from 1 in column ``position``."""
     sizes = snapshot(aggregate(df, by, _size="count(*)"), largest="max(_size)")
+    keyed = derive(df, _score=clamped(f"double({quoted(score)})"))
     if (sizes.metrics["largest"] or 0) <= group_limit(df):
-        order = ", ".join([f"{quoted(score)} DESC", *map(quoted, ids)])
-        window = f"PARTITION BY {', '.join(map(quoted, by))} ORDER BY {order}"
-        numbered = derive(df, position=f"bigint(row_number() OVER ({window}))")
+        window = f"PARTITION BY {', '.join(map(quoted, by))} ORDER BY _score DESC, {', '.join(map(quoted, ids))}"
+        numbered = derive(keyed, position=f"bigint(row_number() OVER ({window}))")
     else:
-        numbered = with_position(df, by, [F.desc(quoted(score)), *map(quoted, ids)])
+        # The quantile at twice the share lies below the cut for any group size, so only the rows
+        # that reach it need sorting.
+        floors = group_quantiles(keyed, by, "_score", {"_floor": max(0.0, 1 - 2 * share)}, _rows="count(*)")
+        reaching = lookup(keyed, snapshot(floors), by, weight="_rows").where(
+            f"coalesce(_score >= {finite('_floor')}, true)"
+        )
+        numbered = with_position(reaching.drop("_floor", "_rows"), by, [F.desc("_score"), *map(quoted, ids)])
     sized = lookup(numbered, sizes, by, "inner", weight="_size")
-    return sized.where(f"position <= {top_count_formula('_size', share)}").drop("_size")
+    return sized.where(f"position <= {top_count_formula('_size', share)}").drop("_size", "_score")

@@ -1,6 +1,6 @@
 """What the reports, work lists and cases hold, in DuckDB SQL."""
 
-from dutylens.plans.inputs_sql import MONTH, PEER, SCORED, statement, top
+from dutylens.plans.inputs_sql import MONTH, PEER, SCORED, statement, top_count
 
 COMPARABLE_DECLARATIONS = statement(
     SCORED,
@@ -30,7 +30,7 @@ OFFICE_INSPECTION_QUEUE = statement(
         (row_number() OVER (PARTITION BY office_id, week_start ORDER BY points DESC, row_id))::INT
             AS queue_rank,
         row_id, risk_score, flag AS national_flag
-    FROM weekly QUALIFY queue_rank <= {top("count(*) OVER (PARTITION BY office_id, week_start)", 5)}""",
+    FROM weekly QUALIFY queue_rank <= {top_count("count(*) OVER (PARTITION BY office_id, week_start)", 5)}""",
 )
 
 FLAG_RATE_ROLLUP = statement(

@@ -19,7 +19,7 @@ def number(text: str) -> str:
         AND isfinite(try_cast({text} AS DOUBLE)) THEN try_cast({text} AS DOUBLE) END"""
 
 
-def top(rows: str, percent: int | str) -> str:
+def top_count(rows: str, percent: int | str) -> str:
     """The number of rows in a top share."""
     return f"least({rows}, greatest(1, ({rows} * {percent} + 99) // 100))"
 
@@ -66,7 +66,7 @@ def scoring(name: str, source: str, order: str = "row_id", scope: str = "0") ->
             points / (10 * n) AS risk_score
         FROM {name}_ranks),
     {name} AS (
-        SELECT *, row_number() OVER (PARTITION BY scope ORDER BY points DESC, {order}) <= {top("n", 5)} AS flag
+        SELECT *, row_number() OVER (PARTITION BY scope ORDER BY points DESC, {order}) <= {top_count("n", 5)} AS flag
         FROM {name}_risks)"""
 
 

@@ -1,6 +1,6 @@
 """What the jobs that assess the signals return, in DuckDB SQL."""
 
-from dutylens.plans.inputs_sql import EXPLANATION, SCORED, mean_rank, statement, top
+from dutylens.plans.inputs_sql import EXPLANATION, SCORED, mean_rank, statement, top_count
 
 _LABELLED = f"""{SCORED},
     labels AS (
@@ -19,7 +19,7 @@ EVALUATE_RANKING = statement(
     _LABELLED,
     "ordered AS (SELECT label, row_number() OVER (ORDER BY points DESC, row_id) AS place FROM labelled)",
     f"""cuts AS (
-        SELECT *, {top("total", "k_percent")} AS k
+        SELECT *, {top_count("total", "k_percent")} AS k
         FROM totals, (VALUES (1), (2), (5), (10), (20), (50)) budgets(k_percent))""",
     "counted AS (SELECT *, (SELECT count(*) FROM ordered WHERE place <= k AND label = 1) AS hits FROM cuts)",
     f"SELECT k_percent, k, hits, positives, {_RATES} FROM counted",
@@ -44,7 +44,7 @@ WEIGHT_SWEEP = statement(
     _LABELLED,
     f"""grid AS (
         SELECT a::INT AS residual_percent, b::INT AS iqr_percent, (100 - a - b)::INT AS rarity_percent,
-            positives, {top("total", 10)} AS k
+            positives, {top_count("total", 10)} AS k
         FROM range(0, 101, 20) x(a), range(0, 101, 20) y(b), totals WHERE a + b <= 100)""",
     """chosen AS (
         SELECT residual_percent, iqr_percent, label FROM labelled, grid
@@ -63,7 +63,7 @@ SIGNAL_AGREEMENT = statement(
     f"valued AS (SELECT signal, row_id, n, {_SIGNAL_VALUE} AS value FROM scored, signals)",
     f"""ranked AS (
         SELECT *, {mean_rank("value", "signal")} AS place,
-            row_number() OVER (PARTITION BY signal ORDER BY value DESC, row_id) <= {top("n", 5)} AS in_top
+            row_number() OVER (PARTITION BY signal ORDER BY value DESC, row_id) <= {top_count("n", 5)} AS in_top
         FROM valued)""",
     """SELECT x.signal AS signal_a, y.signal AS signal_b,
         if(min(a.value) < max(a.value) AND min(b.value) < max(b.value),

@@ -36,6 +36,10 @@ from dutylens.workspace import job, output_folder, snapshot
 _RESIDUALS = ("log_price_per_kg", EXPECTED, "residual", "residual_score")
 
 
+def _feature_medians(rows: DataFrame) -> dict[str, float]:
+    return dict.fromkeys(NUMERIC_FEATURES, 0.0) | table_medians(rows, NUMERIC_FEATURES)
+
+
 def _fit_history(spark: SparkSession, data_dir: str, options: ModelSettings) -> tuple[DataFrame, PriceModel]:
     """The cleaned rows with the residuals of a model fitted on them, which names itself on them."""
     settings = Settings(model=options)
@@ -70,15 +74,22 @@ def dated_expected_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.selectExpr("row_id", *named(used), *_RESIDUALS)
 
 
+@job
+def model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price model's training table: every cleaned row's features, gaps filled, and its target."""
+    rows, _ = among_peers(cleaned_history(spark, data_dir, "tax_rate").rows)
+    complete = impute(rows, _feature_medians(rows))
+    return complete.select("row_id", *NUMERIC_FEATURES, *DEFAULTS.peer_keys, "log_price_per_kg")
+
+
 @job
 def encode_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's filings as model inputs, with fill values and one-hot slots from the history."""
     history = cleaned_history(spark, data_dir, "tax_rate")
     rows, peers = among_peers(history.rows)
-    medians = dict.fromkeys(NUMERIC_FEATURES, 0.0) | table_medians(rows, NUMERIC_FEATURES)
     encoding = fit_encoding(peers.df, NUMERIC_FEATURES, DEFAULTS.peer_keys, weight="peer_count")
     filings = attach_peers(with_price_features(cleaned_feed(spark, data_dir, history)), peers)
-    return encoding.with_slots(impute(filings, medians)).selectExpr(
+    return encoding.with_slots(impute(filings, _feature_medians(rows))).selectExpr(
         "message_id",
         *NUMERIC_FEATURES,
         f"{slot_column('product_code')} AS product_slot",

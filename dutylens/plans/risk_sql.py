@@ -1,6 +1,6 @@
 """What the ranking and flagging jobs return, in DuckDB SQL."""
 
-from dutylens.plans.inputs_sql import EXPLANATION, SCORED, UNCLEANED, mean_rank, statement, top
+from dutylens.plans.inputs_sql import EXPLANATION, SCORED, UNCLEANED, mean_rank, statement, top_count
 
 
 def _norm(value: str) -> str:
@@ -18,7 +18,7 @@ EXPLAIN_FLAGS = statement(SCORED, f"SELECT row_id, flag, {EXPLANATION} AS explan
 
 FLAG_TOP_IQR = statement(
     SCORED,
-    f"""SELECT row_id, iqr_score, row_number() OVER (ORDER BY iqr_score DESC, row_id) <= {top("n", 5)} AS flag
+    f"""SELECT row_id, iqr_score, row_number() OVER (ORDER BY iqr_score DESC, row_id) <= {top_count("n", 5)} AS flag
     FROM scored_ranks""",
 )
 

@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from dutylens import files
 from dutylens.config import DEFAULTS, Settings
 from dutylens.functions.sql import quoted
+from dutylens.limits import broadcast_bytes
 from dutylens.operators.cleaning import Cleaned, clean, require_columns
-from dutylens.operators.joins import lookup
+from dutylens.operators.joins import ONE_ROW_PER_KEY, lookup
 from dutylens.operators.risk import flagged_rows
 from dutylens.scoring import Scores, prepare_for_model, run_trial, score
 from dutylens.sources.csv_files import export_csv, read_declarations_csv
 from dutylens.sources.uploads import load_records, report_rejections
-from dutylens.workspace import concurrently, scratch_scope, snapshot
+from dutylens.workspace import concurrently, measure, scratch_scope, snapshot
 
 log = logging.getLogger(__name__)
 
@@ -59,7 +60,12 @@ def _export(raw: DataFrame, cleaned: Cleaned, scores: Scores, path: str, setting
     flagged = snapshot(flagged_rows(scores.rows))
     scored = flagged.df.columns
     others = clean(raw, settings, cleaned.medians).drop(*(name for name in scored if name not in ids))
-    whole = lookup(others, flagged, ids, "inner", weight="1")
+    if flagged.size_bytes > broadcast_bytes(raw):
+        # Their ids may still fit, which spares all unflagged rows the shuffle.
+        wanted = measure(flagged.df.selectExpr(*map(quoted, ids)))
+        if wanted.size_bytes <= broadcast_bytes(raw):
+            others = lookup(others, wanted, ids, "semi")
+    whole = lookup(others, flagged, ids, "inner", weight=ONE_ROW_PER_KEY)
     columns = map(quoted, dict.fromkeys([*raw.columns, *scored]))
     written = export_csv(whole.selectExpr(*columns), path)
     log.info("Wrote %d flagged rows to %s", flagged.rows, path)

@@ -14,10 +14,9 @@ from dutylens.models.price_model import PriceModel, fit_price_model
 from dutylens.operators.cleaning import Cleaned, prepare
 from dutylens.operators.features import PRICE_FEATURES, with_date_parts, with_price_features
 from dutylens.operators.injection import inject_anomalies
-from dutylens.operators.joins import lookup
+from dutylens.operators.joins import ONE_ROW_PER_KEY, lookup
 from dutylens.operators.metrics import precision_and_recall
 from dutylens.operators.peers import PEER_STATISTICS, attach_peers, gate_figures, peer_table
-from dutylens.operators.ranks import with_group_ranks
 from dutylens.operators.risk import NORMS, with_explanation, with_risk_score, with_signal_ranks
 from dutylens.operators.selection import flag_top_share, top_share_per_group
 from dutylens.operators.signals import SIGNALS, with_statistical_signals
@@ -129,11 +128,15 @@ def flag_within(cleaned: DataFrame, by: Sequence[str], settings: Settings = MODE
     gate = gate_figures(settings.gaussian)["gaussian_valid"]
     scopes = snapshot(aggregate(peers.df, by, _rows="sum(peer_count)", _gate=gate))
     signals = with_statistical_signals(lookup(rows, scopes, by, weight="_rows"), "_gate", settings)
-    ranked = with_group_ranks(PriceModel("peer_mean").with_residuals(signals), SIGNALS, by)
-    columns = [*cleaned.columns, *SCORE_COLUMNS]
-    risks = snapshot(_only(with_risk_score(ranked, "_rows", settings.weights), set(columns))).df
-    top = top_share_per_group(risks, by, "risk_score", settings.flagged_share, settings.id_columns)
-    return with_explanation(derive(top, flag="true"), settings).selectExpr(*map(quoted, columns))
+    signals = PriceModel("peer_mean").with_residuals(signals)
+
+    ids = settings.id_columns
+    ranked, _ = with_signal_ranks(snapshot(_only(signals, {*ids, *by, *SIGNALS, "_rows"})).df, by)
+    verdicts = {*ids, "rank_score", *NORMS, "risk_score"}
+    risks = snapshot(_only(with_risk_score(ranked, "_rows", settings.weights), {*verdicts, *by})).df
+    top = snapshot(_only(top_share_per_group(risks, by, "risk_score", settings.flagged_share, ids), verdicts))
+    flagged = derive(lookup(signals, top, ids, "inner", weight=ONE_ROW_PER_KEY), flag="true")
+    return with_explanation(flagged, settings).selectExpr(*map(quoted, [*cleaned.columns, *SCORE_COLUMNS]))
 
 
 def run_trial(

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from dutylens import files
 from dutylens.sources.tables import CSV_HEADERS
 
 # RFC 4180: quotes are doubled, backslashes are ordinary and spaces belong to the value.
@@ -25,7 +24,7 @@ _NEVER_WRITTEN = "\ufdd0"
 
 
 def read_declarations_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Raw declarations from CSV files that share one layout, numbered by ``row_id`` in file order.
+    """Raw declarations from CSV files of one layout and line ending, numbered by ``row_id`` in file order.
 
     Everything is read as text, so codes keep their leading zeros and the country 'NA' stays a
     country. Known headers get their column names and the others pass through. Spark can split a
@@ -33,7 +32,7 @@ def read_declarations_csv(spark: SparkSession, path: str, multiline: bool = True
     breaks.
     """
     reader = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False)
-    if multiline and files.is_file(spark, path):
+    if multiline:
         # Left to detect CRLF by itself, Spark also turns it into LF inside quoted text.
         for (header,) in spark.read.text(path, lineSep="\n").take(1):
             reader = reader.option("lineSep", "\r\n" if header.endswith("\r") else "\n")

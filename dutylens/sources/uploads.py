@@ -11,9 +11,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dutylens.functions.sql import derive, named, text
+from dutylens.functions.sql import computed_once, derive, named, text
 from dutylens.operators.cleaning import REQUIRED_COLUMNS
-from dutylens.operators.joins import lookup
+from dutylens.operators.joins import ONE_ROW_PER_KEY, lookup
 from dutylens.sources.csv_files import export_csv
 from dutylens.sources.tables import CSV_HEADERS, DECLARATION_FIELDS
 from dutylens.workspace import snapshot
@@ -44,7 +44,7 @@ def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
     contents = found.selectExpr("input_file_name() AS path", "string(content) AS content")
     # Spark lists a file without any bytes, but gives no row for it.
     blank = derive(listing.df.join(contents, "path", "anti"), content="''")
-    whole = lookup(contents, listing, ["path"], "inner", weight="1").unionByName(blank)
+    whole = lookup(contents, listing, ["path"], "inner", weight=ONE_ROW_PER_KEY).unionByName(blank)
     return whole.select("file_id", "file_name", "content")
 
 
@@ -88,8 +88,7 @@ def _records(uploads: DataFrame) -> DataFrame:
     piece = F.expr(f"record_no DIV {_RECORDS_PER_PIECE}")
     spread = split(uploads.where(large)).repartition("file_id", piece)
     records = split(uploads.where(f"NOT {large}")).union(spread)
-    # Coming from a generator, the fields are parsed once, however many filters look at them.
-    return derive(records, fields=f"explode(array({_fields('record')}))")
+    return computed_once(derive(records, fields=_fields("record")), ["fields"])
 
 
 def load_records(uploads: DataFrame) -> DataFrame:

@@ -82,8 +82,7 @@ class FrozenRanking:
         """Add the rank that each signal would have among the historical values, at most the last."""
         probes = reduce(DataFrame.union, (self._probes(signals, name) for name in RANKED_SIGNALS))
         probes = snapshot(probes)
-        wanted = probes.narrowed(probes.df.select("signal", "page").distinct())
-        known = lookup(self.pages, wanted, ["signal", "page"], "semi", weight="1")
+        known = self.pages.join(probes.df.select("signal", "page").distinct(), ["signal", "page"], "semi")
         page = "PARTITION BY signal, page"
         up_to = f"coalesce(max(up_to) OVER ({page} ORDER BY value), min(up_to - ties) OVER ({page}), 0)"
         stored_first = f"OVER ({page} ORDER BY value, asked NULLS FIRST)"

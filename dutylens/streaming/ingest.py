@@ -9,7 +9,7 @@ from dutylens.functions.sql import aggregate, derive
 from dutylens.operators.cleaning import SURVIVES, clean, require_columns, with_outcome
 from dutylens.operators.features import UNIT_PRICE
 from dutylens.operators.feed import IS_CANCELLATION, distinct_messages
-from dutylens.operators.joins import lookup
+from dutylens.operators.joins import ONE_ROW_PER_KEY, lookup
 from dutylens.sources import uploads
 from dutylens.sources.stores import AppendTable, KeyedTable
 from dutylens.streaming.runner import freeze_history, run_stream
@@ -67,7 +67,7 @@ def ingest_uploads(deliveries: DataFrame, folder: str) -> DataFrame:
         known = ledger.read(before=number).drop("file_name")
         arrived = snapshot(arrived.join(known, "upload", "left"))
         unseen = arrived.narrowed(arrived.df.where("deliveries IS NULL").select("file_id"))
-        fresh = lookup(batch, unseen, ["file_id"], "semi", weight="1")
+        fresh = lookup(batch, unseen, ["file_id"], "semi", weight=ONE_ROW_PER_KEY)
 
         loaded = records.append(number, uploads.load_records(fresh))
         rejected = quarantine.append(number, uploads.rejections(fresh))

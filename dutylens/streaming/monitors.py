@@ -13,7 +13,7 @@ from dutylens.functions.sql import aggregate, derive
 from dutylens.operators.cleaning import SURVIVES, coerce_numeric, impute, with_outcome
 from dutylens.operators.features import with_price_features
 from dutylens.operators.feed import IS_CANCELLATION, IS_NEW, VERSION, distinct_messages
-from dutylens.operators.joins import lookup
+from dutylens.operators.joins import ONE_ROW_PER_KEY, lookup
 from dutylens.operators.peers import (
     MOMENTS,
     attach_peers,
@@ -126,7 +126,7 @@ def update_peer_moments(
 
     def store(number: int, changed: DataFrame) -> None:
         filed = snapshot(changed)
-        earlier = lookup(history.groups.df, filed, keys, "semi", weight="1")
+        earlier = lookup(history.groups.df, filed, keys, "semi", weight=ONE_ROW_PER_KEY)
         table.upsert(number, merge_moments(earlier.unionByName(filed.df), keys))
 
     run_stream(moments(history.priced_messages(feed.where(IS_NEW))), folder, store, "update")

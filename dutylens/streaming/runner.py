@@ -30,11 +30,12 @@ _starting = threading.Lock()
 
 
 @contextlib.contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep state in RocksDB for queries started inside, unless the session chooses otherwise."""
-    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Give queries started inside one RocksDB store per core, unless the session chooses otherwise."""
+    defaults = _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_ON_DISK[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
@@ -59,7 +60,7 @@ def run_stream(
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         .foreachBatch(handle)
     )
-    with _starting, _state_on_disk(spark):
+    with _starting, _state_defaults(spark):
         query = writer.start()
     query.awaitTermination()
 

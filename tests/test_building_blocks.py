@@ -17,7 +17,7 @@ from dutylens.operators.histograms import with_interval
 from dutylens.operators.joins import lookup
 from dutylens.operators.ordering import with_running_totals
 from dutylens.operators.quantiles import group_quantiles, table_medians, table_quantiles
-from dutylens.operators.ranks import with_group_ranks, with_minmax_scale, with_percentile_ranks
+from dutylens.operators.ranks import with_minmax_scale, with_percentile_ranks, with_ranks
 from dutylens.operators.sampling import exact_sample
 from dutylens.operators.selection import flag_top_share, top_count
 from dutylens.workspace import measure
@@ -70,8 +70,9 @@ def test_percentile_ranks_average_ties(cramped, values):
 
 
 def test_group_ranks_restart_in_each_group(cramped):
-    rows = pd.DataFrame({"row_id": range(90), "key": [0, 0, 1] * 30, "value": np.arange(90) ** 2 % 7 / 2})
-    ranked = with_group_ranks(cramped.createDataFrame(rows), ["value"], ["key"])
+    rows = pd.DataFrame({"row_id": range(90), "key": [0, 0, 1] * 30, "value": np.arange(90) ** 2 % 101 / 2})
+    rows.loc[::2, "value"] = 0.5
+    ranked, _ = with_ranks(cramped.createDataFrame(rows), ["value"], by=["key"])
     assert column(ranked, "value_rank") == list(rows.groupby("key").value.rank())
 
 

@@ -62,7 +62,9 @@ def test_an_open_gate_and_other_weights_are_honoured(tiny):
     assert rows.explanation[16] == GENERAL_REASON
 
 
-def test_no_model_is_fitted_on_nine_rows(tiny):
+def test_a_model_is_fitted_on_ten_rows_but_not_on_nine(tiny):
+    few_trees = Settings(model=ModelSettings(trees=2, depth=2))
+    assert score(tiny.where("row_id <= 10"), few_trees).model.algorithm == "boosted"
     scores = score(tiny.where("row_id <= 9"))
     assert scores.model.algorithm == "unfitted"
     assert set(by_id(scores).residual) == {0}
