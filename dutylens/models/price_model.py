@@ -81,6 +81,9 @@ class PriceModel:
         )
 
 
+PEER_MEAN = PriceModel("peer_mean")
+
+
 def fit_price_model(rows: DataFrame, settings: Settings = DEFAULTS) -> PriceModel:
     """Fit the configured model on all rows that have a price.
 
@@ -89,7 +92,7 @@ def fit_price_model(rows: DataFrame, settings: Settings = DEFAULTS) -> PriceMode
     """
     options = settings.model
     if options.algorithm == "peer_mean":
-        return PriceModel("peer_mean")
+        return PEER_MEAN
 
     training = rows.where(f"{TARGET} IS NOT NULL")
     described = [*numeric_features(rows, options), TARGET]

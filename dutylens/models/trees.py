@@ -8,6 +8,7 @@ equals it, which is a split on that code's indicator. Nodes are numbered as in a
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from hashlib import blake2b
 
 import numpy as np
 
@@ -28,9 +29,12 @@ _CACHE_WORDS = 1 << 15
 
 def chosen(identities: np.ndarray, seed: Sequence[int], share: float) -> np.ndarray:
     """A repeatable random choice of about ``share`` of the 64-bit ``identities``."""
-    offset, factor = np.random.SeedSequence(seed).generate_state(2, np.uint64) | np.uint64(1)
-    mixed = (identities.view(np.uint64) + offset) * factor
-    return (mixed ^ (mixed >> np.uint64(32))) * factor >> np.uint64(11) < int(share * 2**53)
+    offset, factor = np.frombuffer(blake2b(repr(seed).encode(), digest_size=16).digest(), "<u8") | 1
+    mixed = identities.view(np.uint64) + offset
+    mixed *= factor
+    mixed ^= mixed >> 32
+    mixed *= factor
+    return mixed < int(share * 2**64)
 
 
 class Forest:
@@ -117,23 +121,24 @@ def level_histograms(
     amounts = rows + 1j * (targets - rows * forest.output(leaves[: min(levels)]))
     features = np.arange(len(inputs))[:, None] << CODE_BITS
     splits, slots = np.unique(features | inputs, return_inverse=True)
+    keys = (np.arange(1 << forest.depth)[:, None] << _NODE_SHIFT | splits).ravel()
     for tree, level in levels.items():
-        first_slot = (leaves[tree] >> (forest.depth - level)).astype(np.intp) * len(splits)
-        sampled = amounts * in_sample[tree]
+        first_slot = (leaves[tree] >> (forest.depth - level)) * np.intp(len(splits))
+        sampled = np.where(in_sample[tree], amounts, 0)
         sums = np.zeros(len(splits) << level, complex)
-        for slot in slots.reshape(inputs.shape):
+        for slot in slots:
             np.add.at(sums, first_slot + slot, sampled)
         filled = np.flatnonzero(sums.real > 0)
-        node, split = np.divmod(filled, len(splits))
-        yield tree, (node + (1 << level)) << _NODE_SHIFT | splits[split], sums[filled]
+        yield tree, keys[len(sums) :].take(filled), sums.take(filled)
 
 
 def merge_histograms(parts: Sequence[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """Add up sparse histograms of one tree."""
     keys, sums = (np.concatenate(arrays) for arrays in zip(*parts))
     order = np.argsort(keys, kind="stable")
-    starts = _run_starts(keys[order])
-    return keys[order][starts], np.add.reduceat(sums[order], starts)
+    keys = keys.take(order)
+    starts = _run_starts(keys)
+    return keys.take(starts), np.add.reduceat(sums.take(order), starts)
 
 
 def split_identities(keys: np.ndarray, binned: int) -> np.ndarray:
@@ -171,4 +176,4 @@ def best_splits(
 
 
 def _run_starts(ascending: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.diff(ascending, prepend=-1))
+    return np.flatnonzero(np.append(True, ascending[1:] != ascending[:-1]))

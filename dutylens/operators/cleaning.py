@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DoubleType, FloatType, StringType
 
 from dutylens.config import DEFAULTS, UNKNOWN, Settings
 from dutylens.functions.numbers import finite, parse_number
@@ -49,13 +49,16 @@ def require_columns(df: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -
     return df
 
 
-def _has_keys(keys: Sequence[str]) -> str:
-    return " AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys)
+def _has_keys(df: DataFrame, keys: Sequence[str]) -> str:
+    """Unlike ``dropna``, these conditions can be pushed into a Parquet scan."""
+    floating = [key for key in keys if isinstance(df.schema[key].dataType, (DoubleType, FloatType))]
+    present = [f"{quoted(key)} IS NOT NULL" for key in keys]
+    return " AND ".join(present + [f"NOT isnan({quoted(key)})" for key in floating])
 
 
 def drop_missing_keys(df: DataFrame, keys: Sequence[str] = DEFAULTS.peer_keys) -> DataFrame:
     """Drop the rows that belong to no peer group."""
-    return df.dropna(subset=[quoted(key) for key in keys])
+    return df.where(_has_keys(df, keys))
 
 
 def keys_to_string(df: DataFrame, keys: Sequence[str] = DEFAULTS.peer_keys) -> DataFrame:
@@ -137,7 +140,7 @@ def with_outcome(
     copies = {f"_{name}": name for name in FILLED_MEASURES}
     parsed = computed_once(coerce_numeric(derive(raw, **copies), list(copies)), copies)
     outcome = f"""CASE
-        WHEN NOT ({_has_keys(settings.peer_keys)}) THEN 'missing_key'
+        WHEN NOT ({_has_keys(raw, settings.peer_keys)}) THEN 'missing_key'
         WHEN coalesce(_net_mass, {double(medians["net_mass"])}) <= 0 THEN 'bad_mass'
         WHEN coalesce(_item_price, {double(medians["item_price"])}) < 0 THEN 'negative_price'
         WHEN _net_mass IS NULL OR _item_price IS NULL THEN 'imputed'

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dutylens.analysis import estimates
 from dutylens.operators.cleaning import coerce_numeric, drop_missing_keys
 from dutylens.plans.inputs import cleaned_history, declarations, priced_history
-from dutylens.scoring import model_free_signals
+from dutylens.scoring import among_peers, with_signals
 from dutylens.workspace import job, output_folder, snapshot
 
 
@@ -29,7 +29,8 @@ def approx_fill_medians(spark: SparkSession, data_dir: str, output_dir: str | No
 def approx_risk_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model-free risk and flags from sketched ranks, for when exact ranking costs too much."""
     weighted = ("residual_score", "iqr_score", "rarity_score")
-    signals = model_free_signals(cleaned_history(spark, data_dir).rows).select("row_id", *weighted)
+    rows, _ = among_peers(cleaned_history(spark, data_dir).rows)
+    signals = with_signals(rows, gate=False).select("row_id", *weighted)
     return estimates.with_sketched_risk(snapshot(signals).df).drop(*weighted)
 
 

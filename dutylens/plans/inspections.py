@@ -15,7 +15,7 @@ from dutylens.operators.ranks import rank_column
 from dutylens.operators.risk import flagged_rows
 from dutylens.operators.signals import SIGNALS, with_z_score
 from dutylens.plans.inputs import FIRST_TEST_DAY, cleaned_history, scored_history
-from dutylens.scoring import model_free_signals
+from dutylens.scoring import among_peers, with_signals
 from dutylens.sources.tables import read_table
 from dutylens.workspace import job, snapshot
 
@@ -58,7 +58,8 @@ def weight_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def signal_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the four signals repeat each other, by rank correlation and by shared top rows."""
-    return tuning.compare_signals(model_free_signals(cleaned_history(spark, data_dir).rows))
+    rows, _ = among_peers(cleaned_history(spark, data_dir).rows)
+    return tuning.compare_signals(with_signals(rows, gate=True))
 
 
 @job

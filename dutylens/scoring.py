@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from dutylens.config import DEFAULTS, MODEL_FREE, Settings
 from dutylens.functions.sql import aggregate, derive, quoted
-from dutylens.models.price_model import PriceModel, fit_price_model
+from dutylens.models.price_model import PEER_MEAN, PriceModel, fit_price_model
 from dutylens.operators.cleaning import Cleaned, prepare
 from dutylens.operators.features import PRICE_FEATURES, with_date_parts, with_price_features
 from dutylens.operators.injection import inject_anomalies
@@ -82,10 +82,11 @@ def among_peers(cleaned: DataFrame, settings: Settings = DEFAULTS) -> tuple[Data
     return attach_peers(featured, peers, settings), peers
 
 
-def model_free_signals(cleaned: DataFrame, settings: Settings = MODEL_FREE) -> DataFrame:
-    """The rows with all four signals, unranked, from the peer mean and with the gate open."""
-    rows, _ = among_peers(cleaned, settings)
-    return PriceModel("peer_mean").with_residuals(with_statistical_signals(rows, True, settings))
+def with_signals(
+    rows: DataFrame, gate: bool | str, model: PriceModel = PEER_MEAN, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Add all four signals, unranked, to rows that carry their peer statistics."""
+    return model.with_residuals(with_statistical_signals(rows, gate, settings))
 
 
 def score(
@@ -103,7 +104,7 @@ def score(
     gate = peers.metrics["gaussian_valid"]
     model = fit_price_model(rows, settings)
 
-    signals = model.with_residuals(with_statistical_signals(rows, gate, settings))
+    signals = with_signals(rows, gate, model, settings)
     needed = {*columns, *settings.id_columns, "risk_score"}
     ranked, row_count = with_signal_ranks(snapshot(_only(signals, {*needed, *SIGNALS})).df)
     risks = with_risk_score(ranked, row_count, settings.weights)
@@ -127,8 +128,7 @@ def flag_within(cleaned: DataFrame, by: Sequence[str], settings: Settings = MODE
     rows, peers = among_peers(cleaned, scoped)
     gate = gate_figures(settings.gaussian)["gaussian_valid"]
     scopes = snapshot(aggregate(peers.df, by, _rows="sum(peer_count)", _gate=gate))
-    signals = with_statistical_signals(lookup(rows, scopes, by, weight="_rows"), "_gate", settings)
-    signals = PriceModel("peer_mean").with_residuals(signals)
+    signals = with_signals(lookup(rows, scopes, by, weight="_rows"), "_gate", settings=settings)
 
     ids = settings.id_columns
     ranked, _ = with_signal_ranks(snapshot(_only(signals, {*ids, *by, *SIGNALS, "_rows"})).df, by)

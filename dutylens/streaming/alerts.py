@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from dutylens import files
 from dutylens.config import MODEL_FREE, Settings
 from dutylens.functions.sql import aggregate, derive, double, double_array
-from dutylens.models.price_model import PriceModel
 from dutylens.models.pricer import Pricer
 from dutylens.operators.cleaning import prepare
 from dutylens.operators.features import with_price_features
@@ -21,8 +20,7 @@ from dutylens.operators.joins import lookup
 from dutylens.operators.peers import attach_peers
 from dutylens.operators.ranks import rank_column, rank_table
 from dutylens.operators.risk import with_explanation, with_risk_score
-from dutylens.operators.signals import with_statistical_signals
-from dutylens.scoring import score
+from dutylens.scoring import score, with_signals
 from dutylens.sources.stores import AppendTable, build_once
 from dutylens.streaming.runner import run_stream
 from dutylens.workspace import Sized, measure, scratch_scope, snapshot
@@ -113,8 +111,7 @@ def raise_risk_alerts(
         write = partial(FrozenRanking.write, declarations, settings=settings)
         ranking = FrozenRanking.load(spark, build_once(spark, f"{folder}/history", write))
     priced = with_price_features(clean_messages(feed, ranking.medians, settings))
-    compared = with_statistical_signals(attach_peers(priced, ranking.peers, settings), False, settings)
-    signals = PriceModel("peer_mean").with_residuals(compared)
+    signals = with_signals(attach_peers(priced, ranking.peers, settings), gate=False, settings=settings)
     scored, alerts = (AppendTable(spark, f"{folder}/{name}", _SCORED_SCHEMA) for name in ("scored", "alerts"))
 
     def store(number: int, batch: DataFrame) -> None:

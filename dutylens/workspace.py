@@ -123,7 +123,8 @@ def snapshot(df: DataFrame, **metrics: str) -> Sized:
         for field in df.schema
         if isinstance(field.dataType, (DoubleType, LongType))
     }
-    df.write.mode("append").options(**dictionaries).parquet(folder.path)
+    writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.mode("append").options(**dictionaries).parquet(folder.path)
     return measure(spark.read.schema(df.schema).parquet(folder.path), **metrics)
 
 
