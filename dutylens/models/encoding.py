@@ -16,6 +16,9 @@ from dutylens.workspace import Sized, measure, snapshot
 
 VECTOR = "_features"
 
+# Spark ML sends a coefficient per slot to every task, which is 64 MB at this size.
+_MOST_SLOTS = 2**23
+
 
 def slot_column(category: str) -> str:
     """Name of the column that holds the vector slot of a row's ``category``."""
@@ -57,6 +60,8 @@ class Encoding:
 
     def with_vector(self, df: DataFrame) -> DataFrame:
         """Add the feature vector. An unseen label takes the encoder's last index, which it drops."""
+        if self.size > _MOST_SLOTS:
+            raise ValueError(f"{self.size} indicators are too many for Spark ML; use the 'boosted' algorithm")
         seen = {category: count for category, count in self.label_counts.items() if count}
         indexes = {f"_index_{place}": category for place, category in enumerate(seen)}
         indicators = [f"{index}_indicators" for index in indexes]

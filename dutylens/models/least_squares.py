@@ -8,6 +8,7 @@ Spark ML then iterates over one weighted row per group, plus a few rows that sta
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -78,8 +79,9 @@ def fit_least_squares(
     numeric = [name for name in extremes if name != target]
     columns = [*numeric, target]
     low, high = np.array([extremes[name] for name in columns]).T
-    factor = np.divide(1, high - low, out=np.zeros(len(columns)), where=high > low)
-    scaled = {name: f"({quoted(name)} - {double(a)}) * {double(b)}" for name, a, b in zip(columns, low, factor)}
+    half_range = high / 2 - low / 2
+    factor = np.divide(0.5, half_range, out=np.zeros(len(columns)), where=half_range > sys.float_info.min)
+    scaled = {name: f"{quoted(name)} * {double(b)} - {double(a * b)}" for name, a, b in zip(columns, low, factor)}
     groups, means, scatter = _summarise(derive(df, **scaled), columns, categories)
 
     encoding = fit_encoding(groups.df, numeric, categories, weight="_rows")
@@ -91,7 +93,7 @@ def fit_least_squares(
         )
         coefficients = solve_weighted(rows, encoding, target, "_rows", tolerance=1e-6) / factor[-1]
         coefficients[: len(numeric)] *= factor[:-1]
-    centre = low + means * (high - low)
+    centre = low * (1 - means) + high * means
     intercept = centre[-1] - centre[:-1] @ coefficients[: len(numeric)]
     return LinearModel(encoding, float(intercept), coefficients.tolist())
 

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from dutylens.config import DEFAULTS, Settings
 from dutylens.operators.cleaning import clean
@@ -16,9 +20,26 @@ IS_NEW = "change_type <=> 'new'"
 VERSION = "struct(revision, received_at, message_id)"
 
 
+def drop_copies(df: DataFrame, identity: str) -> DataFrame:
+    """Keep one of the rows that are copies of each other, as a never-NULL ``identity`` shows.
+
+    A batch drops most copies before its shuffle, but a stream would send them all to the task that
+    holds their state. So on a stream, each run of rows that a task reads is thinned out first.
+    """
+
+    def first_of_its_kind(identities: pa.Array) -> pa.Array:
+        firsts = np.zeros(len(identities), bool)
+        firsts[np.unique(identities, return_index=True)[1]] = True
+        return pa.array(firsts)
+
+    if df.isStreaming:
+        df = df.where(F.arrow_udf(first_of_its_kind, BooleanType()).asNondeterministic()(identity))
+    return df.dropDuplicates([identity])
+
+
 def distinct_messages(feed: DataFrame) -> DataFrame:
     """Drop redeliveries, however late they come."""
-    return feed.dropDuplicates(["message_id"])
+    return drop_copies(feed, "message_id")
 
 
 def clean_messages(

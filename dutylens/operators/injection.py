@@ -64,9 +64,8 @@ def inject_noise(df: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 def inject_rare_keys(df: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Give 'rare' rows a product and an origin that do not exist."""
     codes = {"product_code": settings.injection.rare_product, "origin": settings.injection.rare_origin}
-    return derive(
-        df, **{key: f"IF(kind = 'rare', {text(code)}, string({key}))" for key, code in codes.items()}
-    )
+    present = {key: code for key, code in codes.items() if key in df.columns}
+    return derive(df, **{key: f"IF(kind = 'rare', {text(code)}, string({key}))" for key, code in present.items()})
 
 
 def inject_borderline(df: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -15,8 +15,8 @@ from dutylens.workspace import job
 @job
 def inject_anomalies(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The cleaned rows with an exact share made undervalued, noisy, rare or borderline."""
-    cleaned = cleaned_history(spark, data_dir, settings=settings)
     goods = ("product_code", "origin", "net_mass")
+    cleaned = cleaned_history(spark, data_dir, *goods, settings=settings)
     return injection.inject_anomalies(cleaned.rows, settings).select(
         "row_id", *goods, "original_price", "item_price", "kind", "ground_truth"
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from dutylens.config import DEFAULTS, Settings
 from dutylens.functions.sql import derive
-from dutylens.operators.feed import IS_NEW
+from dutylens.operators.feed import IS_NEW, drop_copies
 from dutylens.operators.joins import lookup
 from dutylens.sources.stores import AppendTable
 from dutylens.streaming.monitors import freeze_peers, with_outlier
@@ -52,7 +52,7 @@ def match_inspections(
     spark = feed.sparkSession
     history = freeze_peers(declarations, folder, settings)
     filings = with_outlier(history.priced_messages(feed.where(IS_NEW)), history).select(*_FILING)
-    checks = inspections.dropDuplicates(["inspection_id"]).select(*_INSPECTION)
+    checks = drop_copies(inspections, "inspection_id").select(*_INSPECTION)
     stream = filings.unionByName(checks, allowMissingColumns=True)
     events = AppendTable(spark, f"{folder}/events", stream.schema)
     outcomes = AppendTable(spark, f"{folder}/outcomes", _OUTCOME_SCHEMA)

@@ -68,6 +68,12 @@ def test_a_capped_copy_repeats_under_any_partitioning(spark, awkward):
     assert (len(first), sum(row.ground_truth for row in first)) == (200, 24)
 
 
+def test_injection_follows_the_configured_peer_keys(spark, awkward):
+    settings = Settings(peer_keys=("product_code",))
+    rows = inject_anomalies(cleaned_history(spark, awkward.path, settings=settings).rows, settings)
+    assert set(column(rows.where("kind = 'rare'"), "product_code")) == {"999999"}
+
+
 def test_a_borderline_row_without_priced_peers_uses_the_whole_table(spark):
     schema = "row_id int, product_code string, origin string, net_mass double, item_price double, kind string"
     rows = [(number, "a", "KR", 1, price, "none") for number, price in enumerate([10, 11, 12])]

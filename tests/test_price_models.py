@@ -67,6 +67,12 @@ def test_least_squares_takes_over_when_boosting_fails(spark, monkeypatch, caplog
     assert column(model.with_residuals(rows), "residual") == pytest.approx([5.5] + [0] * 21, abs=1e-4)
 
 
+def test_least_squares_copes_with_features_near_the_largest_double(spark):
+    rows = spark.range(21).selectExpr("id AS row_id", "(id - 10) * 1e307 AS tax_rate", "id / 2 AS log_price_per_kg")
+    model = fit_price_model(rows, Settings(model=ModelSettings("linear")))
+    assert column(model.with_residuals(rows), "residual") == pytest.approx([0] * 21, abs=1e-4)
+
+
 @pytest.mark.parametrize("algorithm", ["boosted", "mllib_boosted", "linear", "peer_mean"])
 def test_reloading_changes_no_prediction(spark, awkward, tmp_path, algorithm):
     cleaned = cleaned_history(spark, awkward.path, "tax_rate")

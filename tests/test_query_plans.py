@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from dutylens.limits import group_limit
 from dutylens.operators import quantiles
+from dutylens.operators.feed import distinct_messages
 from dutylens.plans import casework, risk
 
 
@@ -65,3 +66,13 @@ def test_a_hot_group_gathers_only_the_values_around_its_quantile(cramped, monkey
     median = quantiles.group_quantiles(rows, ["key"], "value", {"median": 0.5}).first()["median"]
     assert median == pytest.approx(1000.0499995, abs=1e-12)
     assert max(gathered) <= 2 * group_limit(rows) + 1
+
+
+def test_a_stream_thins_out_a_much_redelivered_message_before_its_shuffle(spark, tmp_path):
+    spark.range(0, 30_000, 1, 2).selectExpr("IF(id < 100, id, 0) AS message_id").write.parquet(f"{tmp_path}/in")
+    feed = spark.readStream.schema("message_id long").parquet(f"{tmp_path}/in")
+    writer = distinct_messages(feed).writeStream.format("noop").trigger(availableNow=True)
+    query = writer.option("checkpointLocation", f"{tmp_path}/checkpoint").start()
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsTotal == 100 and state.customMetrics["numDroppedDuplicateRows"] < 10
