@@ -18,7 +18,7 @@ from dutylens.sources.uploads import read_upload_folder
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("input", help="file or folder to read")
-    shared.add_argument("output", help="folder that receives the results")
+    shared.add_argument("output", type=lambda path: path.rstrip("/"), help="folder that receives the results")
     shared.add_argument("--flagged-share", type=float, default=DEFAULTS.flagged_share)
     shared.add_argument("--peer-keys", nargs="+", default=DEFAULTS.peer_keys)
     shared.add_argument("--algorithm", choices=ALGORITHMS, default=DEFAULTS.model.algorithm)
@@ -29,7 +29,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="dutylens", description="Flag risky customs declarations.")
     commands = parser.add_subparsers(dest="command", required=True)
     run = commands.add_parser("run", parents=[shared], help="score a table and measure the detector")
-    run.add_argument("--format", choices=("parquet", "csv"), help="by default, file names decide")
+    run.add_argument("--format", choices=("parquet", "csv"), help="by default, the content decides")
     run.add_argument(
         "--single-line",
         action="store_true",
@@ -43,9 +43,7 @@ def _settings(options: argparse.Namespace) -> Settings:
     return Settings(
         peer_keys=tuple(options.peer_keys),
         flagged_share=options.flagged_share,
-        model=ModelSettings(
-            options.algorithm, trees=options.trees, seed=options.seed, use_dates=options.use_dates
-        ),
+        model=ModelSettings(options.algorithm, trees=options.trees, seed=options.seed, use_dates=options.use_dates),
         injection=InjectionSettings(seed=options.seed),
     )
 

@@ -100,9 +100,7 @@ def against_earlier_months(priced: DataFrame, months: int = 3, settings: Setting
     keys = [*settings.peer_keys, "_month"]
     dated = computed_once(derive(priced, _day=day_of()), ["_day"])
     dated = derive(dated, _month=month_number("_day"), decl_month=month_label("_day"))
-    serving = derive(
-        dated.where("_day IS NOT NULL"), _month=f"explode(sequence(_month + 1, _month + {int(months)}))"
-    )
+    serving = derive(dated.where("_day IS NOT NULL"), _month=f"explode(sequence(_month + 1, _month + {int(months)}))")
     baselines = group_quantiles(serving, keys, "price_per_kg", QUARTILES, peer_count="count(*)")
     return derive(
         with_iqr_score(lookup(dated, snapshot(baselines), keys), settings),

@@ -54,9 +54,7 @@ def nearest_unflagged(scored: DataFrame, count: int = 5, settings: Settings = DE
     )
 
 
-def _look_around(
-    probes: DataFrame, stops: Sized, keys: Sequence[str], reach: int, count: int
-) -> DataFrame:
+def _look_around(probes: DataFrame, stops: Sized, keys: Sequence[str], reach: int, count: int) -> DataFrame:
     """Per probe, its ``best`` matches within ``reach`` masses, and whether more could tie."""
     probe = [*keys, "net_mass", "home"]
     around = derive(probes, home="place", step=f"explode(sequence({1 - reach}, {reach}))")

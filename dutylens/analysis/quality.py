@@ -12,9 +12,9 @@ from dutylens.workspace import snapshot
 PRODUCT_CODE_LENGTH = 6
 
 
-def outcomes_by_office(judged: DataFrame) -> DataFrame:
+def outcomes_by_office(rows: DataFrame) -> DataFrame:
     """Count rows that carry a cleaning ``outcome`` by office, with each count's share of it."""
-    offices = derive(judged, office_id=f"coalesce(office_id, {text(UNKNOWN)})")
+    offices = derive(rows, office_id=f"coalesce(office_id, {text(UNKNOWN)})")
     counts = aggregate(offices, ["office_id", "outcome"], row_count="count(*)")
     return derive(counts, office_share="row_count / sum(row_count) OVER (PARTITION BY office_id)")
 

@@ -26,9 +26,7 @@ def flagged_networks(scored: DataFrame) -> DataFrame:
     # A seller is represented by its smallest importer, which leaves a graph of importers only.
     sellers = snapshot(aggregate(links, ["seller_id"], anchor="min(importer_id)", degree="count(*)"))
     anchored = lookup(links, sellers, ["seller_id"], weight="degree")
-    importers = aggregate(
-        anchored, ["importer_id"], sellers="count_if(importer_id = anchor)", flags="sum(flags)"
-    )
+    importers = aggregate(anchored, ["importer_id"], sellers="count_if(importer_id = anchor)", flags="sum(flags)")
     edges = anchored.selectExpr("importer_id AS a", "anchor AS b")
     members = snapshot(with_component(importers, "importer_id", edges, "network_importer_id")).df
     sizes = {"importer_count": "count(*)", "seller_count": "sum(sellers)", "flagged_count": "sum(flags)"}

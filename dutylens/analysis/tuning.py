@@ -54,9 +54,7 @@ def sweep_weights(labelled: DataFrame, step: int = 20, settings: Settings = DEFA
 def compare_signals(signals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per pair of signals, their rank correlation and how many rows both put in their top share."""
     stored = snapshot(signals.selectExpr(*map(quoted, settings.id_columns), *SIGNALS)).df
-    tops = top_conditions(
-        stored, SIGNALS, lambda rows: [top_count(rows, settings.flagged_share)], settings.id_columns
-    )
+    tops = top_conditions(stored, SIGNALS, lambda rows: [top_count(rows, settings.flagged_share)], settings.id_columns)
     ranked, _ = with_signal_ranks(stored)
     ranked = ranked.withColumns({f"{signal}_top": top for signal, (top,) in tops.items()})
     pairs = []

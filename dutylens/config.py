@@ -80,6 +80,11 @@ class ModelSettings:
         if self.algorithm == "boosted" and self.depth > 6:
             raise ValueError("'boosted' grows trees up to depth 6; use 'mllib_boosted' for more")
 
+    @property
+    def is_fitted(self) -> bool:
+        """Whether the algorithm learns from the rows."""
+        return self.algorithm != "peer_mean"
+
 
 @dataclass(frozen=True)
 class InjectionSettings:

@@ -84,9 +84,7 @@ class PeerStore:
         if not self._prices.next_batch():
             self._prices.append(0, derive(with_price_features(cleaned), message_id="NULL"))
         history = self._prices.read(before=1)
-        self._statistics.start_from(
-            lambda: derive(peer_statistics(history, self._settings), added_rows="0")
-        )
+        self._statistics.start_from(lambda: derive(peer_statistics(history, self._settings), added_rows="0"))
 
     def add(self, messages: DataFrame) -> int:
         """Take in those cleaned messages that are not stored yet; return how many groups changed.

@@ -119,9 +119,10 @@ def fit_boosted_trees(
 ) -> BoostedTrees:
     """Fit trees on all ``rows`` rows, from the numeric features that ``histograms`` describe."""
     edges = {name: _bin_edges(found, settings.bins) for name, found in histograms.items()}
-    tasks = task_count(df, rows)
-    cells = _merge_into_cells(df, edges, categories, target, tasks)
-    mean = cells.selectExpr("sum(targets) / sum(rows)").first()[0]
+    cells = _merge_into_cells(df, edges, categories, target, task_count(df, rows))
+    cell_count, mean = cells.selectExpr("count(*)", "sum(targets) / sum(rows)").first()
+    tasks = task_count(df, cell_count)
+    cells = cells.coalesce(tasks)
     forest = Forest(settings.trees, settings.depth, len(edges), _on_grain(mean))
 
     options = asdict(settings)
@@ -212,10 +213,7 @@ def _sum_cells(
     """One histogram per block of cells and growing tree. A cell's rows are sampled together."""
     for block in _blocks(batches):
         cell, rows, targets, *inputs = (column.to_numpy() for column in block.columns)
-        in_sample = {
-            tree: trees.chosen(cell, (options["seed"], tree, 0), options["row_share"])
-            for tree in levels
-        }
+        in_sample = {tree: trees.chosen(cell, (options["seed"], tree, 0), options["row_share"]) for tree in levels}
         found = trees.level_histograms(forest, levels, np.stack(inputs), rows, targets, in_sample)
         histograms = [
             {"tree": tree, "keys": keys.tobytes(), "sums": sums.tobytes()}

@@ -91,9 +91,7 @@ class Encoding:
         return cls(**layout, labels=measure(spark.read.parquet(f"{path}/labels")))
 
 
-def fit_encoding(
-    df: DataFrame, numeric: Sequence[str], categories: Sequence[str], weight: str = "1"
-) -> Encoding:
+def fit_encoding(df: DataFrame, numeric: Sequence[str], categories: Sequence[str], weight: str = "1") -> Encoding:
     """Number each category's labels in code point order. A row of ``df`` counts ``weight`` times."""
     pairs = [{"category": text(name), "label": quoted(name)} for name in categories]
     nothing = [{"category": "''", "label": "string(NULL)"}]

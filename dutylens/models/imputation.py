@@ -67,8 +67,6 @@ def category_fills(df: DataFrame, columns: Sequence[str], strategy: str) -> dict
     fills = dict.fromkeys(columns, UNKNOWN)
     if strategy == "constant" or not columns:
         return fills
-    labels = df.selectExpr(
-        records({"feature": text(name), "label": f"string({quoted(name)})"} for name in columns)
-    )
+    labels = df.selectExpr(records({"feature": text(name), "label": f"string({quoted(name)})"} for name in columns))
     counts = aggregate(labels.where("label IS NOT NULL"), ["feature", "label"], size="count(*)")
     return fills | dict(aggregate(counts, ["feature"], top="min(struct(-size, label)).label").collect())

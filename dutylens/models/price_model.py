@@ -24,7 +24,7 @@ EXPECTED = "expected_log_price"
 UNFITTED = "unfitted"
 
 # Trees can tell feature values apart that differ by one part in this many.
-_FEATURE_RESOLUTION = 512
+_FEATURE_RESOLUTION = 256
 
 _REGRESSORS = {
     "boosted": boosting.BoostedTrees,
@@ -91,7 +91,7 @@ def fit_price_model(rows: DataFrame, settings: Settings = DEFAULTS) -> PriceMode
     not entirely NULL. If boosting fails, least squares takes over and a warning says so.
     """
     options = settings.model
-    if options.algorithm == "peer_mean":
+    if not options.is_fitted:
         return PEER_MEAN
 
     training = rows.where(f"{TARGET} IS NOT NULL")

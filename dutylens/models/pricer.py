@@ -31,7 +31,7 @@ class Pricer:
     @classmethod
     def fit(cls, cleaned: Cleaned, settings: Settings = COMPACT) -> Pricer:
         """Learn from cleaned training rows."""
-        rows, peers = among_peers(cleaned.rows, settings)
+        rows, peers = among_peers(cleaned.rows, settings, reread=True)
         return cls(cleaned.medians, peers, fit_price_model(rows, settings), settings)
 
     def price(self, cleaned: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Price models judged on rows they have not seen."""
+"""Price models measured on rows they have not seen."""
 
 from __future__ import annotations
 
@@ -66,7 +66,7 @@ def cross_validate(cleaned: Cleaned, folds: int = 5, settings: Settings = COMPAC
 def backtest(cleaned: DataFrame, first_test_day: datetime.date, settings: Settings = COMPACT) -> DataFrame:
     """Per candidate model, its errors on later rows after training on earlier ones."""
     earlier, later = split_by_day(cleaned, first_test_day)
-    training, peers = among_peers(earlier, settings)
+    training, peers = among_peers(earlier, settings, reread=True)
     train_rows, mean = training.selectExpr("count(*)", "avg(log_price_per_kg)").first()
     candidates = {
         "linear": replace(settings.model, algorithm="linear"),

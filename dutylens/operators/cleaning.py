@@ -85,9 +85,7 @@ def fill_medians(df: DataFrame) -> dict[str, float]:
 
 def impute(df: DataFrame, fills: Mapping[str, float]) -> DataFrame:
     """Replace NULL in each named numeric column by its fill value."""
-    return derive(
-        df, **{name: f"coalesce({quoted(name)}, {double(fill)})" for name, fill in fills.items()}
-    )
+    return derive(df, **{name: f"coalesce({quoted(name)}, {double(fill)})" for name, fill in fills.items()})
 
 
 def filter_valid(df: DataFrame) -> DataFrame:
@@ -108,9 +106,7 @@ def _complete(parsed: DataFrame, medians: Mapping[str, float]) -> DataFrame:
     return fill_unknown(filter_valid(impute(parsed, medians)))
 
 
-def clean(
-    raw: DataFrame, settings: Settings = DEFAULTS, medians: Mapping[str, float] | None = None
-) -> DataFrame:
+def clean(raw: DataFrame, settings: Settings = DEFAULTS, medians: Mapping[str, float] | None = None) -> DataFrame:
     """Validate and clean declarations, passing unknown columns through.
 
     With ``medians`` frozen from other data this reads nothing, and so also works on a stream.
@@ -133,9 +129,7 @@ def prepare(raw: DataFrame, settings: Settings = DEFAULTS, carry: Sequence[str]
     return Cleaned(_complete(parsed, medians), medians)
 
 
-def with_outcome(
-    raw: DataFrame, medians: Mapping[str, float], settings: Settings = DEFAULTS
-) -> DataFrame:
+def with_outcome(raw: DataFrame, medians: Mapping[str, float], settings: Settings = DEFAULTS) -> DataFrame:
     """Add what cleaning does to each raw row, leaving the row's own values as they were filed."""
     copies = {f"_{name}": name for name in FILLED_MEASURES}
     parsed = computed_once(coerce_numeric(derive(raw, **copies), list(copies)), copies)

@@ -42,8 +42,6 @@ def distinct_messages(feed: DataFrame) -> DataFrame:
     return drop_copies(feed, "message_id")
 
 
-def clean_messages(
-    feed: DataFrame, medians: Mapping[str, float], settings: Settings = DEFAULTS
-) -> DataFrame:
+def clean_messages(feed: DataFrame, medians: Mapping[str, float], settings: Settings = DEFAULTS) -> DataFrame:
     """Each filing and amendment once, cleaned with fill medians frozen from the history."""
     return clean(distinct_messages(feed.where(f"NOT {IS_CANCELLATION}")), settings, medians)

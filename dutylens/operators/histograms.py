@@ -130,10 +130,7 @@ def grid_histograms(
 
     Columns in ``few_values`` are known to have few distinct values and get one cell for each.
     """
-    cells = {
-        name: quoted(name) if name in few_values else grid_cell(quoted(name), resolution)
-        for name in columns
-    }
+    cells = {name: quoted(name) if name in few_values else grid_cell(quoted(name), resolution) for name in columns}
     return _count_cells(df, cells)
 
 

@@ -18,6 +18,11 @@ ONE_ROW_PER_KEY = "1"
 _PROBE_HITS = 100
 
 
+def fits_broadcast(table: Sized) -> bool:
+    """Whether a table's measured size is within the broadcast limit."""
+    return table.size_bytes <= broadcast_bytes(table.df)
+
+
 def lookup(
     rows: DataFrame,
     table: Sized,
@@ -35,7 +40,7 @@ def lookup(
     aliases = {key: f"_key_{index}" for index, key in enumerate(keys)}
     other = table.df.withColumnsRenamed(aliases)
     condition = " AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in aliases.items())
-    if table.size_bytes <= broadcast_bytes(rows):
+    if fits_broadcast(table):
         other = F.broadcast(other)
     elif weight != ONE_ROW_PER_KEY and (hot := _hot_keys(rows, table, keys, weight)):
         salts = shuffle_partitions(rows)

@@ -11,9 +11,7 @@ from dutylens.functions.sql import aggregate, derive, named, quoted
 from dutylens.workspace import snapshot
 
 
-def with_running_totals(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], **amounts: str
-) -> DataFrame:
+def with_running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], **amounts: str) -> DataFrame:
     """Add the sums of integer ``amounts`` over each group's rows up to and including each row.
 
     ``order`` must leave no ties within a group. The rows are cut into even slices by range, so a
@@ -31,9 +29,7 @@ def with_running_totals(
     local = snapshot(sliced.withColumns(sums)).df
 
     group = f"struct({', '.join(['0', *groups])})"
-    pieces = aggregate(
-        local, ["_slice", *keys], **{name: f"sum({amount})" for name, amount in amounts.items()}
-    )
+    pieces = aggregate(local, ["_slice", *keys], **{name: f"sum({amount})" for name, amount in amounts.items()})
     earlier = "PARTITION BY _group ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     carries = {f"_carried_{name}": f"sum({name}) OVER ({earlier})" for name in amounts}
     carried = (
@@ -41,9 +37,7 @@ def with_running_totals(
         .selectExpr("_slice AS _continued", "_group", *named(carries))
         .dropna(subset=list(carries))
     )
-    joined = local.join(
-        F.broadcast(carried), F.expr(f"_slice = _continued AND {group} = _group"), "left"
-    )
+    joined = local.join(F.broadcast(carried), F.expr(f"_slice = _continued AND {group} = _group"), "left")
     totals = {name: f"{name} + coalesce(_carried_{name}, 0)" for name in amounts}
     return derive(joined, **totals).drop("_slice", "_continued", "_group", *carries)
 
@@ -55,9 +49,7 @@ def with_position(
     return with_running_totals(df, keys, order, **{name: "1"})
 
 
-def first_rows(
-    df: DataFrame, keys: Sequence[str], order: str, count: int, name: str = "position"
-) -> DataFrame:
+def first_rows(df: DataFrame, keys: Sequence[str], order: str, count: int, name: str = "position") -> DataFrame:
     """Each group's first few rows in SQL ``order``, numbered from 1.
 
     Spark applies a limit of up to 1,000 before the shuffle too, so a hot group never travels.

@@ -70,9 +70,7 @@ def peer_shapes(priced: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 def peer_statistics(priced: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per group, :data:`PEER_STATISTICS` with the skewness and Gaussian flag, in one shuffle."""
     keys = settings.peer_keys
-    groups = group_quantiles(
-        priced, keys, "price_per_kg", QUARTILES, peer_count="count(price_per_kg)", **MOMENTS
-    )
+    groups = group_quantiles(priced, keys, "price_per_kg", QUARTILES, peer_count="count(price_per_kg)", **MOMENTS)
     return describe_moments(groups, settings.gaussian).selectExpr(
         *map(quoted, keys), *PEER_STATISTICS, "peer_skewness", "peer_gaussian_ok"
     )
@@ -102,16 +100,16 @@ def peer_table(priced: DataFrame, settings: Settings = DEFAULTS) -> Sized:
 def attach_peers(rows: DataFrame, peers: Sized, settings: Settings = DEFAULTS) -> DataFrame:
     """Add each row's peer statistics. An unknown group has NULL ones and is not Gaussian."""
     statistics = peers.narrowed(peers.df.drop("peer_skewness"))
-    attached = lookup(rows, statistics, settings.peer_keys, weight="peer_count")
+    # New rows can have other hot groups than the stored ones, but a stream cannot be probed for them.
+    attached = lookup(rows, statistics, settings.peer_keys, weight="peer_count" if rows.isStreaming else None)
     return derive(attached, peer_gaussian_ok="coalesce(peer_gaussian_ok, false)")
 
 
 def robust_baselines(priced: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group, the median and interquartile range of the unit price."""
-    groups = group_quantiles(priced, keys, "price_per_kg", QUARTILES, baseline_count="count(*)")
+    groups = group_quantiles(priced, keys, "price_per_kg", QUARTILES)
     return groups.selectExpr(
         *map(quoted, keys),
-        "baseline_count",
         "peer_median_price AS baseline_median",
         "peer_q3_price - peer_q1_price AS baseline_iqr",
     )
@@ -126,13 +124,11 @@ def overall_baseline(priced: DataFrame) -> tuple[float | None, float | None]:
     return median, q3 - q1
 
 
-def attach_baselines(
-    rows: DataFrame, baselines: Sized, keys: Sequence[str], fallback: DataFrame | None
-) -> DataFrame:
+def attach_baselines(rows: DataFrame, baselines: Sized, keys: Sequence[str], fallback: DataFrame | None) -> DataFrame:
     """Add each row's :func:`robust_baselines`, else those of all unit prices in ``fallback``."""
     median, spread = (None, None) if fallback is None else overall_baseline(fallback)
     return derive(
-        lookup(rows, baselines, keys, weight="baseline_count").drop("baseline_count"),
+        lookup(rows, baselines, keys),
         baseline_source="IF(baseline_median IS NULL, 'global', 'peer')",
         baseline_median=f"coalesce(baseline_median, {double(median)})",
         baseline_iqr=f"coalesce(baseline_iqr, {double(spread)})",

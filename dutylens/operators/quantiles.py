@@ -77,11 +77,7 @@ def group_quantiles(
     """
     column = quoted(value)
     places = {name: f"({double(share)} * (_size - 1))" for name, share in shares.items()}
-    positions = {
-        f"_{side}_{name}": f"{side}({place})"
-        for name, place in places.items()
-        for side in ("floor", "ceil")
-    }
+    positions = {f"_{side}_{name}": f"{side}({place})" for name, place in places.items() for side in ("floor", "ceil")}
     picks = {slot: f"get(_sorted, int({position}))" for slot, position in positions.items()}
 
     # Other aggregates are kept apart from the gathering of values, which would slow them down.

@@ -130,10 +130,7 @@ def with_percentile_ranks(df: DataFrame, outputs: Mapping[str, str]) -> DataFram
     """
     sources = {name: finite(f"double({quoted(source)})") for name, source in outputs.items()}
     ranked, totals = with_ranks(derive(df, **sources), list(outputs))
-    shares = {
-        name: f"coalesce(try_divide({quoted(rank_column(name))}, {totals[name]}D), 0D)"
-        for name in outputs
-    }
+    shares = {name: f"coalesce(try_divide({quoted(rank_column(name))}, {totals[name]}D), 0D)" for name in outputs}
     return derive(ranked, **shares).drop(*map(rank_column, outputs))
 
 

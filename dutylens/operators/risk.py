@@ -35,19 +35,13 @@ def blend(weights: RiskWeights, rows: str) -> str:
     """
     exact = {signal: Fraction(str(weight)) for signal, weight in weights.by_signal().items()}
     scale = math.lcm(*(weight.denominator for weight in exact.values()))
-    terms = [
-        f"{double(weight * scale)} * {rank_column(signal)}"
-        for signal, weight in exact.items()
-        if weight
-    ]
+    terms = [f"{double(weight * scale)} * {rank_column(signal)}" for signal, weight in exact.items() if weight]
     return f"({' + '.join(terms) or '0D'}) / ({double(scale)} * greatest({rows}, 1))"
 
 
 def with_risk_score(ranked: DataFrame, rows: int | str, weights: RiskWeights) -> DataFrame:
     """Turn ranks among ``rows`` rows into ``rank_score``, the four norms and ``risk_score``."""
-    norms = {
-        norm: f"{rank_column(signal)} / greatest({rows}, 1)" for norm, signal in zip(NORMS, SIGNALS)
-    }
+    norms = {norm: f"{rank_column(signal)} / greatest({rows}, 1)" for norm, signal in zip(NORMS, SIGNALS)}
     return derive(
         ranked,
         rank_score=norms["residual_score_norm"],

@@ -90,24 +90,18 @@ def _last_admitted_ids(
         numbered = with_position(tied, ["_cut"], order, "_position")
     types = {name: keyed.schema[name].dataType for name in ids}
     return {
-        split[last["_cut"]][:2]: F.struct(
-            *(F.lit(last[name]).cast(kind).alias(name) for name, kind in types.items())
-        )
+        split[last["_cut"]][:2]: F.struct(*(F.lit(last[name]).cast(kind).alias(name) for name, kind in types.items()))
         for last in numbered.where("_position = _admitted").collect()
     }
 
 
-def flag_top_share(
-    df: DataFrame, score: str, share: float, ids: Sequence[str], name: str = "flag"
-) -> DataFrame:
+def flag_top_share(df: DataFrame, score: str, share: float, ids: Sequence[str], name: str = "flag") -> DataFrame:
     """Add a boolean column that is true for exactly the top ``share`` of rows by ``score``."""
     conditions = top_conditions(df, [score], lambda rows: [top_count(rows, share)], ids)
     return df.withColumn(name, conditions[score][0])
 
 
-def top_share_per_group(
-    df: DataFrame, by: Sequence[str], score: str, share: float, ids: Sequence[str]
-) -> DataFrame:
+def top_share_per_group(df: DataFrame, by: Sequence[str], score: str, share: float, ids: Sequence[str]) -> DataFrame:
     """Keep each group's top ``share`` by ``score``, numbered from 1 in column ``position``."""
     sizes = snapshot(aggregate(df, by, _size="count(*)"), largest="max(_size)")
     keyed = derive(df, _score=clamped(f"double({quoted(score)})"))

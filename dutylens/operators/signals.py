@@ -28,9 +28,7 @@ def with_iqr_score(df: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return derive(scored, iqr_score=settled("iqr_score"))
 
 
-def with_statistical_signals(
-    df: DataFrame, gate: bool | str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def with_statistical_signals(df: DataFrame, gate: bool | str, settings: Settings = DEFAULTS) -> DataFrame:
     """Add the three signals that need no model."""
     return derive(with_iqr_score(with_z_score(df, gate), settings), rarity_score=rarity_score())
 

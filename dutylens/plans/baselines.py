@@ -28,9 +28,7 @@ def leave_one_out_z(spark: SparkSession, data_dir: str) -> DataFrame:
 def trailing_peer_signals(spark: SparkSession, data_dir: str, months: int = 3) -> DataFrame:
     """Signals from only the months before each row, as they could have been known at the time."""
     scored = baselines.against_earlier_months(priced_history(spark, data_dir, "decl_date"), months)
-    return scored.select(
-        "row_id", "decl_month", "baseline_count", "baseline_median", "iqr_score", "rarity_score"
-    )
+    return scored.select("row_id", "decl_month", "baseline_count", "baseline_median", "iqr_score", "rarity_score")
 
 
 @job

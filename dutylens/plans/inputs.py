@@ -13,7 +13,7 @@ from dutylens.operators.feed import clean_messages
 from dutylens.scoring import prepare_for_model, score
 from dutylens.sources.tables import read_table
 
-# Learned jobs train on declarations before this day and are judged on those from it on.
+# Learned jobs train on declarations before this day and are tested on those from it on.
 FIRST_TEST_DAY = datetime.date(2024, 7, 1)
 
 
@@ -27,9 +27,7 @@ def uncleaned_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_price_features(coerce_numeric(declarations(spark, data_dir)))
 
 
-def cleaned_history(
-    spark: SparkSession, data_dir: str, *carry: str, settings: Settings = DEFAULTS
-) -> Cleaned:
+def cleaned_history(spark: SparkSession, data_dir: str, *carry: str, settings: Settings = DEFAULTS) -> Cleaned:
     """The cleaned history with the ``carry`` columns."""
     return prepare(declarations(spark, data_dir), settings, carry)
 
@@ -39,9 +37,7 @@ def priced_history(spark: SparkSession, data_dir: str, *carry: str) -> DataFrame
     return with_price_features(cleaned_history(spark, data_dir, *carry).rows)
 
 
-def scored_history(
-    spark: SparkSession, data_dir: str, *columns: str, settings: Settings = MODEL_FREE
-) -> DataFrame:
+def scored_history(spark: SparkSession, data_dir: str, *columns: str, settings: Settings = MODEL_FREE) -> DataFrame:
     """The named input and score columns of the scored history, by default without a model."""
     cleaned = prepare_for_model(declarations(spark, data_dir), settings, columns)
     return score(cleaned.rows, settings, columns).rows

@@ -27,9 +27,7 @@ def _labelled(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 
 @job
-def evaluate_ranking(
-    spark: SparkSession, data_dir: str, percents: Sequence[int] = (1, 2, 5, 10, 20, 50)
-) -> DataFrame:
+def evaluate_ranking(spark: SparkSession, data_dir: str, percents: Sequence[int] = (1, 2, 5, 10, 20, 50)) -> DataFrame:
     """Precision and recall of the model-free ranking at several inspection budgets."""
     shares = [percent / 100 for percent in percents]
     measured = metrics.precision_and_recall(
@@ -83,9 +81,7 @@ def learned_risk_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def fraud_classifier(
-    spark: SparkSession, data_dir: str, first_test_day: datetime.date = FIRST_TEST_DAY
-) -> DataFrame:
+def fraud_classifier(spark: SparkSession, data_dir: str, first_test_day: datetime.date = FIRST_TEST_DAY) -> DataFrame:
     """For later declarations, the chance of being false as learned from earlier inspections."""
     scored = scored_history(spark, data_dir, "row_id", *supervised.CLASSIFIER_INPUTS)
     inspections = read_table(spark, data_dir, "inspections")

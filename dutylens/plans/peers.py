@@ -39,9 +39,7 @@ def gaussian_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def sample_peer_groups(
-    spark: SparkSession, data_dir: str, size: int | None = 200, seed: int = 42
-) -> DataFrame:
+def sample_peer_groups(spark: SparkSession, data_dir: str, size: int | None = 200, seed: int = 42) -> DataFrame:
     """A repeatable sample of exactly ``size`` peer groups with their skewness, for inspection."""
     return exact_sample(snapshot(peer_skewness(spark, data_dir)).df, size, _KEYS, seed)
 
@@ -78,9 +76,7 @@ def custom_key_signals(
 
 
 @job
-def attach_stored_peer_stats(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def attach_stored_peer_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the history's peer statistics, then score the feed's filings from the stored table."""
     history = cleaned_history(spark, data_dir)
     path = f"{output_folder(spark, output_dir)}/peer_statistics"

@@ -29,9 +29,7 @@ STATISTICAL_SIGNALS = statement(
     SCORED, "SELECT row_id, price_per_kg, z_score, iqr_score, rarity_score FROM scored_signals"
 )
 
-Z_SCORE_OPEN_GATE = statement(
-    SCORED, "SELECT row_id, peer_gaussian_ok, open_z_score AS z_score FROM scored_signals"
-)
+Z_SCORE_OPEN_GATE = statement(SCORED, "SELECT row_id, peer_gaussian_ok, open_z_score AS z_score FROM scored_signals")
 
 CUSTOM_KEY_SIGNALS = statement(
     UNCLEANED,

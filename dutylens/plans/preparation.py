@@ -46,10 +46,10 @@ def clean_declarations(spark: SparkSession, data_dir: str, settings: Settings =
 def cleaning_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Per office, how many rows cleaning drops, fills or keeps. Dropped rows go to ``quarantine``."""
     raw = declarations(spark, data_dir)
-    judged = with_outcome(raw, history_medians(raw))
+    rows = with_outcome(raw, history_medians(raw))
     quarantine = f"{output_folder(spark, output_dir)}/quarantine"
-    judged.where(f"NOT {SURVIVES}").write.mode("overwrite").parquet(quarantine)
-    return quality.outcomes_by_office(judged)
+    rows.where(f"NOT {SURVIVES}").write.mode("overwrite").parquet(quarantine)
+    return quality.outcomes_by_office(rows)
 
 
 @job

@@ -2,9 +2,7 @@
 
 from dutylens.plans.inputs_sql import CLEANED, DAY, PARSED, UNCLEANED, statement
 
-CLEAN_DECLARATIONS = statement(
-    CLEANED, "SELECT * EXCLUDE (imputed, price_per_kg, log_price, day) FROM cleaned"
-)
+CLEAN_DECLARATIONS = statement(CLEANED, "SELECT * EXCLUDE (imputed, price_per_kg, log_price, day) FROM cleaned")
 
 VALIDATE_FILE_HEADERS = statement(
     r"""headers AS (

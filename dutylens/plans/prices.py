@@ -43,15 +43,14 @@ def _feature_medians(rows: DataFrame) -> dict[str, float]:
 def _fit_history(spark: SparkSession, data_dir: str, options: ModelSettings) -> tuple[DataFrame, PriceModel]:
     """The cleaned rows with the residuals of a model fitted on them, which names itself on them."""
     settings = Settings(model=options)
-    rows, _ = among_peers(prepare_for_model(declarations(spark, data_dir), settings).rows, settings)
+    cleaned = prepare_for_model(declarations(spark, data_dir), settings)
+    rows, _ = among_peers(cleaned.rows, settings, reread=True)
     model = fit_price_model(rows, settings)
     return model.with_residuals(rows).withMetadata(EXPECTED, {"price_model": model.algorithm}), model
 
 
 @job
-def boosted_expected_price(
-    spark: SparkSession, data_dir: str, model: ModelSettings = DEFAULTS.model
-) -> DataFrame:
+def boosted_expected_price(spark: SparkSession, data_dir: str, model: ModelSettings = DEFAULTS.model) -> DataFrame:
     """Every cleaned row's expected log unit price by boosted trees, and its distance from it.
 
     The model that ran is logged, and named in the metadata of ``expected_log_price``.
@@ -77,7 +76,7 @@ def dated_expected_price(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price model's training table: every cleaned row's features, gaps filled, and its target."""
-    rows, _ = among_peers(cleaned_history(spark, data_dir, "tax_rate").rows)
+    rows, _ = among_peers(cleaned_history(spark, data_dir, "tax_rate").rows, reread=True)
     complete = impute(rows, _feature_medians(rows))
     return complete.select("row_id", *NUMERIC_FEATURES, *DEFAULTS.peer_keys, "log_price_per_kg")
 
@@ -86,7 +85,7 @@ def model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's filings as model inputs, with fill values and one-hot slots from the history."""
     history = cleaned_history(spark, data_dir, "tax_rate")
-    rows, peers = among_peers(history.rows)
+    rows, peers = among_peers(history.rows, reread=True)
     encoding = fit_encoding(peers.df, NUMERIC_FEATURES, DEFAULTS.peer_keys, weight="peer_count")
     filings = attach_peers(with_price_features(cleaned_feed(spark, data_dir, history)), peers)
     return encoding.with_slots(impute(filings, _feature_medians(rows))).selectExpr(
@@ -138,9 +137,7 @@ def expected_price_band(
 
 
 @job
-def price_feature_contributions(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def price_feature_contributions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Per flagged row and model feature, that feature's share of the expected log price."""
     cleaned = prepare_for_model(declarations(spark, data_dir), settings)
     inputs = [*cleaned.rows.columns, *NUMERIC_FEATURES, "flag"]

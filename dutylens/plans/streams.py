@@ -12,9 +12,7 @@ from dutylens.streaming import alerts, ingest, monitors, outcomes, price_breaks
 from dutylens.workspace import output_folder
 
 
-def _inputs(
-    spark: SparkSession, data_dir: str, output_dir: str | None
-) -> tuple[DataFrame, DataFrame, str]:
+def _inputs(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[DataFrame, DataFrame, str]:
     """The feed as a stream, the history, and the job's own folder."""
     feed = stream_table(spark, data_dir, "declaration_feed", REQUIRED_COLUMNS)
     return feed, declarations(spark, data_dir), output_folder(spark, output_dir)
@@ -57,9 +55,7 @@ def stream_running_z(spark: SparkSession, data_dir: str, output_dir: str | None
     return price_breaks.watch_price_breaks(*_inputs(spark, data_dir, output_dir))
 
 
-def stream_office_daily_outliers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def stream_office_daily_outliers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep daily counts of filings and price outliers per office, with late filings apart."""
     return monitors.count_office_days(*_inputs(spark, data_dir, output_dir))
 
@@ -74,9 +70,7 @@ def stream_alert_status(spark: SparkSession, data_dir: str, output_dir: str | No
     return monitors.track_alerts(*_inputs(spark, data_dir, output_dir))
 
 
-def stream_inspection_outcomes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def stream_inspection_outcomes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Match new filings with the inspections of the next two weeks, for a live view of hits."""
     feed, history, folder = _inputs(spark, data_dir, output_dir)
     return outcomes.match_inspections(feed, stream_table(spark, data_dir, "inspections"), history, folder)

@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from dutylens import files
 from dutylens.config import DEFAULTS, Settings
 from dutylens.functions.sql import quoted
-from dutylens.limits import broadcast_bytes
 from dutylens.operators.cleaning import Cleaned, clean, require_columns
-from dutylens.operators.joins import ONE_ROW_PER_KEY, lookup
+from dutylens.operators.joins import ONE_ROW_PER_KEY, fits_broadcast, lookup
 from dutylens.operators.risk import flagged_rows
 from dutylens.scoring import Scores, prepare_for_model, run_trial, score
 from dutylens.sources.csv_files import export_csv, read_declarations_csv
@@ -60,11 +59,10 @@ def _export(raw: DataFrame, cleaned: Cleaned, scores: Scores, path: str, setting
     flagged = snapshot(flagged_rows(scores.rows))
     scored = flagged.df.columns
     others = clean(raw, settings, cleaned.medians).drop(*(name for name in scored if name not in ids))
-    if flagged.size_bytes > broadcast_bytes(raw):
-        # Their ids may still fit, which spares all unflagged rows the shuffle.
-        wanted = measure(flagged.df.selectExpr(*map(quoted, ids)))
-        if wanted.size_bytes <= broadcast_bytes(raw):
-            others = lookup(others, wanted, ids, "semi")
+    flagged_ids = measure(flagged.df.selectExpr(*map(quoted, ids)))
+    if not fits_broadcast(flagged) and fits_broadcast(flagged_ids):
+        # This spares all unflagged rows the shuffle.
+        others = lookup(others, flagged_ids, ids, "semi")
     whole = lookup(others, flagged, ids, "inner", weight=ONE_ROW_PER_KEY)
     columns = map(quoted, dict.fromkeys([*raw.columns, *scored]))
     written = export_csv(whole.selectExpr(*columns), path)
@@ -101,7 +99,7 @@ def export_uploads(uploads: DataFrame, output_dir: str, settings: Settings = DEF
 def read_declarations(
     spark: SparkSession, location: str, file_format: str | None = None, multiline: bool = True
 ) -> DataFrame:
-    """Raw declarations from ``parquet`` or headed ``csv``; by default the file names decide.
+    """Raw declarations from ``parquet`` or headed ``csv``; by default the content decides.
 
     CSV is parsed once into a stored table, which also fixes its row numbers.
     """
@@ -111,8 +109,8 @@ def read_declarations(
 
 
 def _guess_format(spark: SparkSession, location: str) -> str:
-    names = [path.rpartition("/")[2].lower() for path in spark.read.text(location).inputFiles()]
-    return "csv" if any(".csv" in name for name in names) else "parquet"
+    opening = spark.read.text(location).selectExpr("startswith(value, 'PAR1') AS is_parquet").first()
+    return "parquet" if opening and opening.is_parquet else "csv"
 
 
 def run(
@@ -130,9 +128,7 @@ def run(
     with scratch_scope():
         raw = read_declarations(spark, location, file_format, multiline)
         inputs = (raw, output_dir, settings, prepare_for_model(raw, settings))
-        real, injected = concurrently(
-            spark, partial(export_flagged, *inputs), partial(export_injected, *inputs)
-        )
+        real, injected = concurrently(spark, partial(export_flagged, *inputs), partial(export_injected, *inputs))
         metrics = injected.metrics.first()
     summary = RunSummary(
         rows_scored=real.scores.row_count,

@@ -14,7 +14,7 @@ from dutylens.models.price_model import PEER_MEAN, PriceModel, fit_price_model
 from dutylens.operators.cleaning import Cleaned, prepare
 from dutylens.operators.features import PRICE_FEATURES, with_date_parts, with_price_features
 from dutylens.operators.injection import inject_anomalies
-from dutylens.operators.joins import ONE_ROW_PER_KEY, lookup
+from dutylens.operators.joins import ONE_ROW_PER_KEY, fits_broadcast, lookup
 from dutylens.operators.metrics import precision_and_recall
 from dutylens.operators.peers import PEER_STATISTICS, attach_peers, gate_figures, peer_table
 from dutylens.operators.risk import NORMS, with_explanation, with_risk_score, with_signal_ranks
@@ -63,7 +63,7 @@ class Trial:
 
 def prepare_for_model(raw: DataFrame, settings: Settings, carry: Sequence[str] = ()) -> Cleaned:
     """Clean ``raw`` down to the ``carry`` columns and those that scoring and its model read."""
-    fitted = settings.model.algorithm != "peer_mean"
+    fitted = settings.model.is_fitted
     optional = {"tax_rate": fitted, "decl_date": fitted and settings.model.use_dates}
     return prepare(raw, settings, [*carry, *(name for name, read in optional.items() if read)])
 
@@ -75,11 +75,15 @@ def with_features(cleaned: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     return with_date_parts(priced) if dated else priced
 
 
-def among_peers(cleaned: DataFrame, settings: Settings = DEFAULTS) -> tuple[DataFrame, Sized]:
-    """The rows with their features and own peer statistics, and the table of those statistics."""
+def among_peers(cleaned: DataFrame, settings: Settings = DEFAULTS, reread: bool = False) -> tuple[DataFrame, Sized]:
+    """The rows with their features and own peer statistics, and the table of those statistics.
+
+    If the rows will be ``reread`` and attaching the statistics takes a shuffle, they are stored.
+    """
     featured = with_features(cleaned, settings)
     peers = peer_table(featured, settings)
-    return attach_peers(featured, peers, settings), peers
+    rows = attach_peers(featured, peers, settings)
+    return snapshot(rows).df if reread and not fits_broadcast(peers) else rows, peers
 
 
 def with_signals(
@@ -89,9 +93,7 @@ def with_signals(
     return model.with_residuals(with_statistical_signals(rows, gate, settings))
 
 
-def score(
-    cleaned: DataFrame, settings: Settings = DEFAULTS, columns: Sequence[str] | None = None
-) -> Scores:
+def score(cleaned: DataFrame, settings: Settings = DEFAULTS, columns: Sequence[str] | None = None) -> Scores:
     """Score every row, flag the riskiest share and give the reasons.
 
     The result has the input columns followed by :data:`SCORE_COLUMNS`. Naming the wanted
@@ -100,7 +102,7 @@ def score(
     """
     cleaned = cleaned.drop(*SCORE_COLUMNS)
     columns = list(columns or [*cleaned.columns, *SCORE_COLUMNS])
-    rows, peers = among_peers(cleaned, settings)
+    rows, peers = among_peers(cleaned, settings, reread=settings.model.is_fitted)
     gate = peers.metrics["gaussian_valid"]
     model = fit_price_model(rows, settings)
 
@@ -130,6 +132,7 @@ def flag_within(cleaned: DataFrame, by: Sequence[str], settings: Settings = MODE
     scopes = snapshot(aggregate(peers.df, by, _rows="sum(peer_count)", _gate=gate))
     signals = with_signals(lookup(rows, scopes, by, weight="_rows"), "_gate", settings=settings)
 
+    # Only ids and signals are ranked; the other columns rejoin the flagged rows at the end.
     ids = settings.id_columns
     ranked, _ = with_signal_ranks(snapshot(_only(signals, {*ids, *by, *SIGNALS, "_rows"})).df, by)
     verdicts = {*ids, "rank_score", *NORMS, "risk_score"}
@@ -139,9 +142,7 @@ def flag_within(cleaned: DataFrame, by: Sequence[str], settings: Settings = MODE
     return with_explanation(flagged, settings).selectExpr(*map(quoted, [*cleaned.columns, *SCORE_COLUMNS]))
 
 
-def run_trial(
-    cleaned: DataFrame, settings: Settings = DEFAULTS, columns: Sequence[str] | None = None
-) -> Trial:
+def run_trial(cleaned: DataFrame, settings: Settings = DEFAULTS, columns: Sequence[str] | None = None) -> Trial:
     """Inject anomalies, score the copy from scratch and measure the top of its ranking.
 
     The labels only ride along: no signal or model feature reads them.

@@ -60,9 +60,7 @@ class AppendTable:
         return self._scan([commit.path for commit in self._commits(before)], self.schema)
 
     def _columns(self) -> list[str]:
-        return named(
-            {f.name: f"CAST({quoted(f.name)} AS {f.dataType.simpleString()})" for f in self.schema}
-        )
+        return named({f.name: f"CAST({quoted(f.name)} AS {f.dataType.simpleString()})" for f in self.schema})
 
     def _commits(self, before: int | None = None) -> list[_Commit]:
         commits = {}
@@ -85,9 +83,7 @@ class AppendTable:
 class KeyedTable(AppendTable):
     """A table with one row per key, of which each batch stores only the changed rows."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str | StructType, keys: Sequence[str]
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, keys: Sequence[str]) -> None:
         super().__init__(spark, path, schema)
         self.keys = list(keys)
 

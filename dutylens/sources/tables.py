@@ -59,9 +59,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, required: Sequence[str] = ()
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, required: Sequence[str] = ()) -> DataFrame:
     """A table as a stream of its files, with a declared schema and micro-batches of bounded size.
 
     A declared column that the files lack would silently read as NULL, so the ``required`` ones are

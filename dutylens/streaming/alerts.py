@@ -117,8 +117,8 @@ def raise_risk_alerts(
     def store(number: int, batch: DataFrame) -> None:
         ranked = derive(ranking.with_ranks(snapshot(batch).df), **{rank_column("z_score"): "0D"})
         risks = with_risk_score(ranked, ranking.row_count, settings.weights)
-        judged = derive(risks, alert=f"coalesce(risk_score >= {double(ranking.cutoff)}, false)")
-        stored = scored.append(number, with_explanation(judged, settings, "alert"))
+        decided = derive(risks, alert=f"coalesce(risk_score >= {double(ranking.cutoff)}, false)")
+        stored = scored.append(number, with_explanation(decided, settings, "alert"))
         alerts.append(number, stored.where("alert"))
 
     run_stream(signals.select("message_id", "declaration_id", *RANKED_SIGNALS), folder, store)

@@ -28,21 +28,21 @@ def store_clean_messages(
     """Append cleaned filings to ``messages``, and dropped ones as filed to ``quarantine``."""
     spark = require_columns(feed).sparkSession
     medians = freeze_history(declarations, folder, settings=settings).medians
-    judged = with_outcome(distinct_messages(feed.where(f"NOT {IS_CANCELLATION}")), medians, settings)
+    sorted_out = with_outcome(distinct_messages(feed.where(f"NOT {IS_CANCELLATION}")), medians, settings)
 
     def usable(rows: DataFrame) -> DataFrame:
         cleaned = clean(rows.where(SURVIVES), settings, medians)
         return derive(cleaned, price_per_kg=UNIT_PRICE, imputed="outcome = 'imputed'").drop("outcome")
 
-    messages = AppendTable(spark, f"{folder}/messages", usable(judged).schema)
-    quarantine = AppendTable(spark, f"{folder}/quarantine", judged.schema)
+    messages = AppendTable(spark, f"{folder}/messages", usable(sorted_out).schema)
+    quarantine = AppendTable(spark, f"{folder}/quarantine", sorted_out.schema)
 
     def store(number: int, batch: DataFrame) -> None:
         rows = snapshot(batch).df
         messages.append(number, usable(rows))
         quarantine.append(number, rows.where(f"NOT {SURVIVES}"))
 
-    run_stream(judged, folder, store)
+    run_stream(sorted_out, folder, store)
     return messages.read()
 
 

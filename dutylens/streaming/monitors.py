@@ -75,9 +75,7 @@ def announce_new_groups(
 ) -> DataFrame:
     """Per peer group that the history never had, its first message and its number of messages."""
     keys = settings.peer_keys
-    history = freeze_history(
-        declarations, folder, lambda rows: aggregate(rows, keys, peer_count="count(*)"), settings
-    )
+    history = freeze_history(declarations, folder, lambda rows: aggregate(rows, keys, peer_count="count(*)"), settings)
     unseen = lookup(history.priced_messages(feed), history.groups, keys, "anti", "peer_count")
     first = "min(struct(received_at, message_id))"
     groups = aggregate(
@@ -90,13 +88,11 @@ def announce_new_groups(
     return _keep_current(groups, keys, folder, "new_groups")
 
 
-def track_alerts(
-    feed: DataFrame, declarations: DataFrame, folder: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def track_alerts(feed: DataFrame, declarations: DataFrame, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Per declaration that ever had an outlying price, where its latest revision leaves the alert."""
     history = freeze_peers(declarations, folder, settings)
-    judged = with_outcome(distinct_messages(feed), history.medians, settings)
-    priced = with_price_features(impute(coerce_numeric(judged), history.medians))
+    sorted_out = with_outcome(distinct_messages(feed), history.medians, settings)
+    priced = with_price_features(impute(coerce_numeric(sorted_out), history.medians))
     status = f"""CASE WHEN {IS_CANCELLATION} THEN 'cancelled' WHEN NOT {SURVIVES} THEN 'unscorable'
         WHEN outlier THEN 'open' ELSE 'cleared' END"""
     latest = f"max(struct({VERSION} AS version, status))"

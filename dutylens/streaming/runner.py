@@ -43,9 +43,7 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
-def run_stream(
-    stream: DataFrame, folder: str, store: Callable[[int, DataFrame], object], mode: str = "append"
-) -> None:
+def run_stream(stream: DataFrame, folder: str, store: Callable[[int, DataFrame], object], mode: str = "append") -> None:
     """Hand each micro-batch and its number to ``store``, which must tolerate a repeat."""
     spark = stream.sparkSession
 

@@ -35,9 +35,7 @@ SCHEMAS = {
         [("inspection_id", _ID), ("declaration_id", _ID), ("inspected_at", _TIME)]
         + [("check_type", _TEXT), ("ground_truth", pa.int32())]
     ),
-    "tariff_codes": pa.schema(
-        [("product_code", _TEXT), ("description", _TEXT), ("general_rate", pa.float64())]
-    ),
+    "tariff_codes": pa.schema([("product_code", _TEXT), ("description", _TEXT), ("general_rate", pa.float64())]),
     "customs_offices": pa.schema([("office_id", _TEXT), ("office_name", _TEXT), ("district", _TEXT)]),
 }
 

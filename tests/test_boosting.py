@@ -7,8 +7,7 @@ import pandas as pd
 import pytest
 
 from dutylens import ModelSettings
-from dutylens.models import trees
-from dutylens.models.boosting import fit_boosted_trees
+from dutylens.models import boosting, trees
 from dutylens.operators.histograms import grid_histograms
 from tests.brute_force import sequential_boosting
 from tests.support import column, in_background, rms
@@ -24,10 +23,10 @@ def rows() -> pd.DataFrame:
     return pd.DataFrame({"row_id": range(1500), "mass": mass, "tax": tax, "code": code.astype(str), "y": price})
 
 
-def boost(spark, rows, settings, claimed_rows=1500):
+def boost(spark, rows, settings):
     df = spark.createDataFrame(rows)
     histograms = grid_histograms(df, NUMERIC, NUMERIC)
-    model = fit_boosted_trees(df, histograms, ["code"], "y", claimed_rows, settings)
+    model = boosting.fit_boosted_trees(df, histograms, ["code"], "y", len(rows), settings)
     return model, np.array(column(model.predict(df, "fit"), "fit"))
 
 
@@ -51,10 +50,12 @@ def test_the_default_model_fits_like_textbook_boosting(spark, rows):
     assert np.corrcoef(rows.y - fitted, rows.y - expected.result())[0, 1] > 0.97
 
 
-def test_the_fit_does_not_depend_on_row_order_or_the_number_of_tasks(spark, rows):
+def test_the_fit_does_not_depend_on_row_order_or_the_number_of_tasks(spark, rows, monkeypatch):
     settings = ModelSettings(trees=10, depth=3, learning_rate=0.15)
     _, in_one_task = boost(spark, rows, settings)
-    _, in_eight_tasks = boost(spark, rows.iloc[::-1], settings, claimed_rows=10**9)
+    monkeypatch.setattr(boosting, "task_count", lambda *_: 8)
+    monkeypatch.setattr(boosting, "_HISTOGRAMS_PER_MERGE", 2)
+    _, in_eight_tasks = boost(spark, rows.iloc[::-1], settings)
     assert list(in_one_task) == list(in_eight_tasks)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections import defaultdict
 from functools import partial
 from pathlib import Path
@@ -13,6 +14,7 @@ from dutylens import MissingColumnsError, maintenance
 from dutylens.plans import preparation, streams, updates
 from dutylens.sources.stores import AppendTable, KeyedTable
 from dutylens.sources.tables import read_table
+from dutylens.streaming.runner import TRIGGER_INTERVAL
 from tests.brute_force import parse_upload
 from tests.made_up import add_files, awkward_tables
 from tests.support import Job, all_jobs, assert_same_rows, in_background
@@ -85,6 +87,25 @@ def test_each_upload_is_loaded_once_however_often_it_is_delivered(spark, resumed
     assert len(stored_ids(spark, output / "quarantine", "file_id")) == sum(e[5] + (not e[3]) for e in expected)
 
 
+def test_with_a_trigger_interval_a_stream_keeps_taking_in_files(spark, tmp_path):
+    session, feed, output = spark.newSession(), awkward_tables()["declaration_feed"], tmp_path / "output"
+    session.conf.set(TRIGGER_INTERVAL, "200 milliseconds")
+    running = in_background(partial(streams.stream_clean_feed, session, add_files(tmp_path, {}), str(output)))
+    stored, deadline = AppendTable(spark, str(output / "quarantine"), "message_id long"), time.monotonic() + 120
+    try:
+        for batches in (1, 2):
+            while stored.next_batch() < batches:
+                assert not running.done() and time.monotonic() < deadline
+                time.sleep(0.2)
+            if batches == 1:
+                written = Path(add_files(tmp_path / "staged", {"declaration_feed": feed}), "declaration_feed.parquet")
+                (tmp_path / written.name / "part-1.parquet").hardlink_to(written / "part-0.parquet")
+    finally:
+        for query in session.streams.active:
+            query.stop()
+    assert stored.read().count() > 0
+
+
 def test_a_feed_without_required_columns_is_refused(spark, tmp_path):
     spark.range(1).toDF("message_id").write.parquet(str(tmp_path / "declaration_feed.parquet"))
     with pytest.raises(MissingColumnsError, match="net_mass"):
