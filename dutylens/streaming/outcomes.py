@@ -59,8 +59,8 @@ def match_inspections(
 
     def store(number: int, batch: DataFrame) -> None:
         new, keys = events.append(number, batch), ["declaration_id", "period"]
-        all_checks, old_filings = _inspections(events.read(), days), _filings(events.read(number), days)
-        of_new_filings = lookup(all_checks, measure(_filings(new, days)), keys, "inner")
+        inspected, old_filings = _inspections(events.read(), days), _filings(events.read(number), days)
+        of_new_filings = lookup(inspected, measure(_filings(new, days)), keys, "inner")
         of_old_filings = lookup(old_filings, measure(_inspections(new, days)), keys, "inner")
         matches = of_new_filings.unionByName(of_old_filings).where(
             f"inspected_at BETWEEN filed_at AND filed_at + INTERVAL {int(days)} DAYS"
