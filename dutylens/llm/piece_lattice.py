@@ -103,8 +103,9 @@ class Lattice:
 
         choices: list[list[tuple[int, bytes]]] = [[] for _ in range(len(texts))]
         rows, chosen = _least_per_row(regrets[units], first_units, n_best - 1)
-        for row, *choice in zip(rows, positions[chosen].tolist(), encoded.dictionary.take(units[chosen]).to_pylist()):
-            choices[row].append(choice)
+        within = (positions[chosen] - positions[first_units[rows]]).tolist()
+        for row, position, unit in zip(rows, within, encoded.dictionary.take(units[chosen]).to_pylist()):
+            choices[row].append((position, unit))
         runners_up = [self._runners_up(total, sorted(some), n_best) for total, some in zip(totals.tolist(), choices)]
         return pa.ListArray.from_arrays(positions[first_units].astype(np.int32), paths), totals, runners_up
 
