@@ -29,6 +29,7 @@ _SPELLINGS = {
 }
 _DOMAINS = ("com", "org", "net", "de", "fr", "co.uk")
 _UNTOUCHED_SHARE = 0.25
+_TEXT_END_SHARE = 0.15
 
 
 def training_windows(
@@ -45,6 +46,9 @@ def training_windows(
         passage = np.hstack([passage[:, start : start + WINDOW], blank])
         if chance.random() > _UNTOUCHED_SHARE:
             passage = _with_values(passage, chance)
+        # Beyond the ends of a text the tagger sees spaces, so some spans are shown next to those.
+        if len(tagged := np.flatnonzero(passage[1])) and chance.random() < _TEXT_END_SHARE:
+            passage[0, chance.choice([slice(tagged[0]), slice(tagged[-1] + 1, None)])] = ord(" ")
         windows[:, row] = passage[:, :WINDOW]
     return windows[0], windows[1]
 

@@ -36,7 +36,7 @@ class TaggerSettings:
     hidden: int = 12
     updates: int = 500
     batch: int = 32
-    learning_rate: float = 0.03
+    learning_rate: float = 0.02
     seed: int = 42
 
 
