@@ -2,15 +2,17 @@
 
 Spark ML's ``GBTRegressor`` stores every indicator of every row densely and runs one job per tree
 level: 1,800 passes over thousands of columns for the default model. This job needs one pass over
-the table and 25 over a summary of it.
-
-1. Numeric features are binned, and rows with equal bins and codes are merged into one cell with a
-   row count and a target sum. Squared error needs nothing more, and the number of cells levels off
-   as the table grows.
-2. In each pass, every task sums its own cells into sparse histograms. These are shuffled by tree,
-   and the receiving tasks choose the splits. Only the splits come back to the application.
-3. Trees are staggered: each pass starts a few trees and deepens all unfinished ones by one level,
-   always on the residuals that the finished trees leave.
+the table and 56 over a compact copy of it.
+
+1. Rows are binned and packed into blocks. Every tree draws its own sample row by row. Where many
+   rows have equal inputs, only the sums of each tree's sample are kept, so the blocks' size levels
+   off as the table grows.
+2. In each pass, every task sums its blocks into sparse histograms. These are shuffled by tree and
+   node, and the receiving tasks choose the splits.
+3. Trees are pipelined: a pass starts a few trees and deepens the unfinished ones by one level. A
+   tree chooses its splits on the residuals of all trees that are further on, finished or not.
+4. A tree's last pass counts the rows that its leaves share with those of the trees that finish with
+   it. From these counts, its leaves are fitted to exactly the residuals that all earlier trees leave.
 
 Tasks keep no state between passes, so any of them can be retried on any executor.
 """
@@ -18,9 +20,10 @@ Tasks keep no state between passes, so any of them can be retried on any executo
 from __future__ import annotations
 
 import math
+import pickle
 import sys
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Any
@@ -30,14 +33,14 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType
 
 from dutylens import files
 from dutylens.config import ModelSettings
-from dutylens.functions.sql import aggregate, double, named, quoted
+from dutylens.functions.sql import named, quoted
 from dutylens.limits import task_count
 from dutylens.models import trees
-from dutylens.models.trees import CODE_BITS, GRAIN, Forest
+from dutylens.models.trees import CODE_BITS, NODE_SHIFT, Block, Forest, on_grain
 from dutylens.operators.histograms import Histogram
 from dutylens.workspace import checkpoint
 
@@ -45,15 +48,19 @@ from dutylens.workspace import checkpoint
 cloudpickle.register_pickle_by_value(trees)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Trees that start together fit the same residuals, so their learning rates must sum to under one.
-_RATE_PER_PASS = 0.75
+# Trees that start together choose their splits unaware of each other. While their learning rates sum
+# to no more than this, that changes the model about as much as another seed does.
+_RATE_PER_PASS = 0.3
 
-_CELLS_PER_BLOCK = 200_000
-_HISTOGRAMS_PER_MERGE = 32
+_ROWS_PER_BLOCK = 200_000
+_HISTOGRAMS_PER_MERGE = 8
+_ENTRIES_PER_TASK = 4_000_000
 
 _ARRAYS = ("feature", "value", "leaf_value", "leaf_rows")
-_HISTOGRAM_SCHEMA = "tree long, keys binary, sums binary"
-_SPLIT_SCHEMA = "tree long, splits array<array<double>>"
+_BLOCK_SCHEMA = "block binary, entries long, targets double"
+_HISTOGRAM_SCHEMA = "reducer long, tree long, keys binary, sums binary"
+
+_TreeSums = tuple[int, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -116,22 +123,32 @@ def fit_boosted_trees(
     target: str,
     rows: int,
     settings: ModelSettings,
+    ids: Sequence[str],
 ) -> BoostedTrees:
-    """Fit trees on all ``rows`` rows, from the numeric features that ``histograms`` describe."""
-    edges = {name: _bin_edges(found, settings.bins) for name, found in histograms.items()}
-    cells = _merge_into_cells(df, edges, categories, target, task_count(df, rows))
-    cell_count, mean = cells.selectExpr("count(*)", "sum(targets) / sum(rows)").first()
-    tasks = task_count(df, cell_count)
-    cells = cells.coalesce(tasks)
-    forest = Forest(settings.trees, settings.depth, len(edges), _on_grain(mean))
+    """Fit trees on all ``rows`` rows, from the numeric features that ``histograms`` describe.
 
+    The columns ``ids`` identify a row, and decide which trees sample it.
+    """
+    edges = {name: _bin_edges(found, settings.bins) for name, found in histograms.items()}
     options = asdict(settings)
+    codes = {f"_code_{index}": _code(name) for index, name in enumerate(categories)}
+    identity = f"xxhash64({', '.join(map(quoted, ids))}) AS _identity"
+    order = [*codes, *map(quoted, edges), "_identity"]
+    narrow = df.selectExpr(identity, f"double({quoted(target)}) AS _target", *map(quoted, edges), *named(codes))
+    ordered = narrow.repartitionByRange(task_count(df, rows), *order).sortWithinPartitions(*order)
+    blocks = checkpoint(ordered.mapInArrow(partial(_pack, list(edges.values()), options), _BLOCK_SCHEMA))
+    entries, total = blocks.selectExpr("sum(entries)", "sum(targets)").first()
+    tasks = task_count(df, entries)
+    blocks = blocks.select("block").coalesce(tasks)
+
+    forest = Forest(settings.trees, settings.depth, len(edges), on_grain(total / rows))
     for levels in _passes(settings):
-        summed = cells.mapInArrow(partial(_sum_cells, forest, levels, options), _HISTOGRAM_SCHEMA)
-        by_tree = summed.repartition(min(tasks, len(levels)), "tree") if tasks > 1 else summed
-        best = by_tree.mapInArrow(partial(_choose_splits, forest.binned, options), _SPLIT_SCHEMA)
-        for tree, splits in best.collect():
-            _deepen(forest, tree, np.array(splits), settings)
+        summed = blocks.mapInArrow(partial(_sum_blocks, forest, levels, tasks), _HISTOGRAM_SCHEMA)
+        dealt = summed.repartitionById(tasks, F.expr("int(reducer)")) if tasks > 1 else summed
+        chosen = dealt.mapInArrow(partial(_choose_splits, forest.binned, levels, options), _HISTOGRAM_SCHEMA)
+        for tree, keys, sums in _merged(map(_from_row, chosen.collect())):
+            grow = forest.finish if levels[tree] == settings.depth else forest.deepen
+            grow(tree, keys, sums, settings.learning_rate, settings.leaf_penalty)
     return BoostedTrees(edges, list(categories), forest)
 
 
@@ -139,10 +156,6 @@ def _code(category: str) -> str:
     return f"shiftrightunsigned(xxhash64({quoted(category)}), {64 - CODE_BITS})"
 
 
-def _on_grain(value: Any) -> Any:
-    return np.rint(value / GRAIN) * GRAIN
-
-
 def _bin_edges(histogram: Histogram, bins: int) -> list[float]:
     if len(histogram.count) > bins:
         histogram = histogram.coarsened(histogram.total / bins)
@@ -155,104 +168,77 @@ def _encode(edges: Sequence[Sequence[float]], columns: Sequence[pa.Array]) -> np
     return np.stack([*bins, *arrays[len(edges) :]])
 
 
-def _binning(edges: Mapping[str, Sequence[float]], names: Sequence[str]) -> Callable[..., Column]:
-    def bins(*columns: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays(list(_encode(list(edges.values()), columns)), names)
+def _passes(settings: ModelSettings) -> Iterator[dict[int, int]]:
+    """For each pass, the unfinished trees and the level that each of them has reached."""
+    together = max(1, math.floor(_RATE_PER_PASS / settings.learning_rate + 1e-9))
+    for number in range(math.ceil(settings.trees / together) + settings.depth):
+        levels = {tree: number - tree // together for tree in range(settings.trees)}
+        yield {tree: level for tree, level in levels.items() if 0 <= level <= settings.depth}
 
-    return F.arrow_udf(bins, StructType([StructField(name, LongType()) for name in names]))
 
+def _pack(
+    edges: Sequence[Sequence[float]], options: Mapping[str, Any], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for first in filter(len, batches):
+        pending = [first]
+        while sum(map(len, pending)) < _ROWS_PER_BLOCK and (batch := next(batches, None)) is not None:
+            pending.append(batch)
+        identities, targets, *columns = pa.concat_batches(pending).columns
+        inputs = _encode(edges, columns)
+        order = np.lexsort(inputs)
+        values = on_grain(targets.to_numpy()[order])
+        sampling = options["trees"], options["seed"], options["row_share"]
+        block = Block.of(identities.to_numpy()[order], values, inputs[:, order], *sampling)
+        packed = {"block": pickle.dumps(vars(block)), "entries": block.slots.shape[1], "targets": values.sum()}
+        yield pa.RecordBatch.from_pylist([packed])
 
-def _merge_into_cells(
-    df: DataFrame,
-    edges: Mapping[str, Sequence[float]],
-    categories: Sequence[str],
-    target: str,
-    tasks: int,
-) -> DataFrame:
-    """One row per combination of bins and codes, in even partitions that each hold few codes."""
-    bins = [f"_bin_{index}" for index in range(len(edges))]
-    codes = {f"_code_{index}": _code(name) for index, name in enumerate(categories)}
-    inputs = [*bins, *codes]
-    if edges:
-        df = df.withColumn("_bins", _binning(edges, bins)(*map(quoted, edges))).select("*", "_bins.*")
-    cells = aggregate(
-        df.selectExpr(*bins, *named(codes), quoted(target)),
-        inputs,
-        rows="double(count(*))",
-        targets=f"sum(rint({quoted(target)} / {double(GRAIN)})) * {double(GRAIN)}",
-    )
-    identified = cells.selectExpr(f"xxhash64({', '.join(inputs)}) AS cell", "rows", "targets", *inputs)
-    return checkpoint(identified.repartitionByRange(tasks, *codes, *bins))
 
+def _as_batch(reducer: int, tree: int, keys: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"reducer": [reducer], "tree": [tree], "keys": [keys.tobytes()], "sums": [sums.tobytes()]})
 
-def _passes(settings: ModelSettings) -> Iterator[dict[int, int]]:
-    """For each pass, the growing trees and the level that each of them splits."""
-    together = max(1, int(_RATE_PER_PASS / settings.learning_rate))
-    for number in range(math.ceil(settings.trees / together) + settings.depth - 1):
-        levels = {tree: number - tree // together for tree in range(settings.trees)}
-        yield {tree: level for tree, level in levels.items() if 0 <= level < settings.depth}
 
+def _from_row(row: Mapping[str, Any]) -> _TreeSums:
+    keys, sums = np.frombuffer(row["keys"], np.int64), np.frombuffer(row["sums"], complex)
+    return row["tree"], keys, sums if len(sums) == len(keys) else sums.reshape(len(keys), -1)
+
+
+def _merged(histograms: Iterable[_TreeSums], most_entries: float = math.inf) -> Iterator[_TreeSums]:
+    """Histograms added up by tree as they stream in, and handed on in order whenever they grow too large."""
+    held = defaultdict(list)
+
+    def hand_on() -> Iterator[_TreeSums]:
+        return ((tree, *trees.merge_histograms(held.pop(tree))) for tree in sorted(held))
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    pending: list[pa.RecordBatch] = []
-    for batch in batches:
-        pending.append(batch)
-        if sum(map(len, pending)) >= _CELLS_PER_BLOCK:
-            yield pa.Table.from_batches(pending)
-            pending = []
-    if pending:
-        yield pa.Table.from_batches(pending)
+    for tree, keys, sums in histograms:
+        if len(keys):
+            held[tree].append((keys, sums))
+            if len(held[tree]) > _HISTOGRAMS_PER_MERGE:
+                held[tree] = [trees.merge_histograms(held[tree])]
+            if sum(len(part[0]) for parts in held.values() for part in parts) > most_entries:
+                yield from hand_on()
+    yield from hand_on()
 
 
-def _sum_cells(
-    forest: Forest,
-    levels: Mapping[int, int],
-    options: Mapping[str, Any],
-    batches: Iterator[pa.RecordBatch],
+def _sum_blocks(
+    forest: Forest, levels: Mapping[int, int], reducers: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """One histogram per block of cells and growing tree. A cell's rows are sampled together."""
-    for block in _blocks(batches):
-        cell, rows, targets, *inputs = (column.to_numpy() for column in block.columns)
-        in_sample = {tree: trees.chosen(cell, (options["seed"], tree, 0), options["row_share"]) for tree in levels}
-        found = trees.level_histograms(forest, levels, np.stack(inputs), rows, targets, in_sample)
-        histograms = [
-            {"tree": tree, "keys": keys.tobytes(), "sums": sums.tobytes()}
-            for tree, keys, sums in found
-            if len(keys)
-        ]
-        if histograms:
-            yield pa.RecordBatch.from_pylist(histograms)
+    """A task's histograms. Where there are more reducers than trees, a tree's nodes go to several."""
+    blocks = (Block(**pickle.loads(packed.as_py())) for batch in batches for packed in batch["block"])
+    histograms = (histogram for block in blocks for histogram in block.histograms(forest, levels))
+    per_tree = math.ceil(reducers / len(levels))
+    for tree, keys, sums in _merged(histograms, _ENTRIES_PER_TASK):
+        hands = (keys >> NODE_SHIFT) % per_tree
+        for hand in np.flatnonzero(np.bincount(hands)):
+            yield _as_batch(tree * per_tree + hand, tree, keys[hands == hand], sums[hands == hand])
 
 
 def _choose_splits(
-    binned: int, options: Mapping[str, Any], batches: Iterator[pa.RecordBatch]
+    binned: int, levels: Mapping[int, int], options: Mapping[str, Any], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Merge each tree's histograms as they stream in, then give the best split of each node."""
-    received = defaultdict(list)
-    for batch in batches:
-        for tree, keys, sums in zip(*batch.to_pydict().values()):
-            received[tree].append((np.frombuffer(keys, np.int64), np.frombuffer(sums, complex)))
-            if len(received[tree]) > _HISTOGRAMS_PER_MERGE:
-                received[tree] = [trees.merge_histograms(received[tree])]
-    chosen = []
-    for tree, parts in received.items():
-        keys, sums = trees.merge_histograms(parts)
-        features = trees.split_identities(keys, binned)
-        allowed = trees.chosen(features, (options["seed"], tree, 1), options["feature_share"])
-        best = trees.best_splits(keys, sums, allowed, binned, options["leaf_penalty"])
-        splits = [[*split, left.real, left.imag, right.real, right.imag] for *split, left, right in best]
-        chosen.append({"tree": tree, "splits": splits})
-    if chosen:
-        yield pa.RecordBatch.from_pylist(chosen)
-
-
-def _deepen(forest: Forest, tree: int, splits: np.ndarray, settings: ModelSettings) -> None:
-    """Record one level of a tree. The sums on both sides of the last level give its leaves."""
-    node = splits[:, 0].astype(int)
-    forest.feature[tree, node], forest.value[tree, node] = splits[:, 1], splits[:, 2]
-    left_leaf = 2 * node - (1 << forest.depth)
-    if left_leaf.min() >= 0:
-        for side, (rows, residuals) in enumerate((splits[:, 3:5].T, splits[:, 5:7].T)):
-            step = residuals / (np.maximum(rows, 1) + settings.leaf_penalty)
-            forest.leaf_value[tree, left_leaf + side] = _on_grain(settings.learning_rate * step)
-            forest.leaf_rows[tree, left_leaf + side] = rows
+    """The best split of each node. The small histogram of a finishing tree is passed on whole."""
+    for tree, keys, sums in _merged(_from_row(row) for batch in batches for row in batch.to_pylist()):
+        if levels[tree] < options["depth"]:
+            features = trees.split_identities(keys, binned)
+            allowed = trees.chosen(features, (options["seed"], tree, 1), options["feature_share"])
+            keys, sums = trees.best_splits(keys, sums, allowed, binned, options["leaf_penalty"])
+        yield _as_batch(0, tree, keys, sums)

@@ -84,35 +84,44 @@ class PriceModel:
 PEER_MEAN = PriceModel("peer_mean")
 
 
+def fit_imputation(rows: DataFrame, settings: Settings = DEFAULTS) -> tuple[Imputation, dict[str, Histogram], float]:
+    """From the rows with a price: the fill values, the histograms of features and target, and its median.
+
+    The features are those of mass, tax rate, peer statistics and peer keys that ``rows`` has and that
+    are not entirely NULL.
+    """
+    training = rows.where(f"{TARGET} IS NOT NULL")
+    described = [*numeric_features(rows, settings.model), TARGET]
+    histograms = grid_histograms(training, described, DATE_PARTS, _FEATURE_RESOLUTION)
+    medians = table_medians(training, described, histograms)
+    typical_target = medians.pop(TARGET, 0.0)
+    categories = [key for key in settings.peer_keys if key in rows.columns]
+    imputation = Imputation(medians, category_fills(training, categories, settings.model.category_fill))
+    return imputation, {name: histograms[name] for name in (*medians, TARGET)}, typical_target
+
+
 def fit_price_model(rows: DataFrame, settings: Settings = DEFAULTS) -> PriceModel:
-    """Fit the configured model on all rows that have a price.
+    """Fit the configured model on all rows that have a price, with the features of :func:`fit_imputation`.
 
-    It uses those of mass, tax rate, peer statistics and peer keys that ``rows`` has and that are
-    not entirely NULL. If boosting fails, least squares takes over and a warning says so.
+    If boosting fails, least squares takes over and a warning says so.
     """
     options = settings.model
     if not options.is_fitted:
         return PEER_MEAN
 
-    training = rows.where(f"{TARGET} IS NOT NULL")
-    described = [*numeric_features(rows, options), TARGET]
-    histograms = grid_histograms(training, described, DATE_PARTS, _FEATURE_RESOLUTION)
+    imputation, histograms, typical_target = fit_imputation(rows, settings)
     targets = histograms.pop(TARGET)
-    histograms = {name: found for name, found in histograms.items() if found.total}
-    categories = [key for key in settings.peer_keys if key in rows.columns]
-    medians = table_medians(training, [*histograms, TARGET], {**histograms, TARGET: targets})
-    typical_target = medians.pop(TARGET, 0.0)
-    imputation = Imputation(medians, category_fills(training, categories, options.category_fill))
     if targets.total < max(1, options.min_rows) or not imputation.features:
         log.warning("Too little to fit a price model on (%d rows); residuals are 0", targets.total)
         return PriceModel(UNFITTED, imputation, None, typical_target)
 
-    frame, labels = imputation.apply(training), [filled(name) for name in categories]
+    frame, labels = imputation.apply(rows.where(f"{TARGET} IS NOT NULL")), list(map(filled, imputation.categories))
     algorithm, regressor = options.algorithm, None
     try:
         if algorithm == "boosted":
             binned = {filled(name): found for name, found in _with_shared_mass_bins(histograms).items()}
-            regressor = boosting.fit_boosted_trees(frame, binned, labels, TARGET, targets.total, options)
+            ids = settings.id_columns
+            regressor = boosting.fit_boosted_trees(frame, binned, labels, TARGET, targets.total, options, ids)
         elif algorithm == "mllib_boosted":
             regressor = mllib.fit_mllib_trees(frame, list(map(filled, histograms)), labels, TARGET, options)
     except Exception:

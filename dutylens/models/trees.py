@@ -3,20 +3,24 @@
 Inputs are integer matrices: first the bin numbers of the numeric features, then the hashed codes of
 the categorical ones. A row goes right at a split if its bin is above the split's value, or its code
 equals it, which is a split on that code's indicator. Nodes are numbered as in a heap, from 1.
+
+A histogram entry is complex: the real part counts rows and the imaginary part sums their residuals,
+so that one addition does both.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from hashlib import blake2b
 
 import numpy as np
 
 # A histogram key packs node, feature and bin or code, so sorted keys run through a node's bins.
 CODE_BITS = 48
-_NODE_SHIFT = 56
+NODE_SHIFT = 56
 _CODE_MASK = (1 << CODE_BITS) - 1
-_SPLIT_MASK = (1 << _NODE_SHIFT) - 1
+_SPLIT_MASK = (1 << NODE_SHIFT) - 1
 
 # Targets and leaf values are multiples of this. Their sums are then exact, so the fitted trees do
 # not depend on the order in which tasks finish.
@@ -27,6 +31,11 @@ _ALL_LEAVES = np.uint64(2**64 - 1)
 _CACHE_WORDS = 1 << 15
 
 
+def on_grain(values: np.ndarray) -> np.ndarray:
+    """The nearest multiples of :data:`GRAIN`."""
+    return np.rint(values / GRAIN) * GRAIN
+
+
 def chosen(identities: np.ndarray, seed: Sequence[int], share: float) -> np.ndarray:
     """A repeatable random choice of about ``share`` of the 64-bit ``identities``."""
     offset, factor = np.frombuffer(blake2b(repr(seed).encode(), digest_size=16).digest(), "<u8") | 1
@@ -87,6 +96,30 @@ class Forest:
             total += values.take(leaf)
         return total
 
+    def deepen(self, tree: int, splits: np.ndarray, sides: np.ndarray, rate: float, penalty: float) -> None:
+        """Record one level's :func:`best_splits`. Until it is finished, the tree predicts from these."""
+        node, feature, value = _unpacked(splits)
+        self.feature[tree, node], self.value[tree, node] = np.where(sides[:, 1].real > 0, feature, -1), value
+        children = np.zeros(1 << int(node[0]).bit_length(), complex)
+        children[2 * node[:, None] + [0, 1] - len(children)] = sides
+        self._fit_leaves(tree, np.repeat(children, (1 << self.depth) // len(children)), rate, penalty)
+
+    def finish(self, tree: int, keys: np.ndarray, sums: np.ndarray, rate: float, penalty: float) -> None:
+        """Fit the leaves to the residuals that all earlier trees leave, which must be finished.
+
+        The histogram's residuals lack the trees that finished in the same pass. It counts the rows
+        that each leaf shares with each of theirs, which is all it takes to subtract them exactly.
+        """
+        node, behind, other_leaf = _unpacked(keys)
+        explained = 1j * sums.real * self.leaf_value[tree - behind, other_leaf]
+        leaves = np.zeros(1 << self.depth, complex)
+        np.add.at(leaves, node - len(leaves), np.where(behind > 0, -explained, sums))
+        self._fit_leaves(tree, leaves, rate, penalty)
+
+    def _fit_leaves(self, tree: int, sums: np.ndarray, rate: float, penalty: float) -> None:
+        self.leaf_value[tree] = on_grain(rate * sums.imag / (np.maximum(sums.real, 1) + penalty))
+        self.leaf_rows[tree] = sums.real
+
     def leaf_contributions(self, features: int) -> np.ndarray:
         """By tree, leaf and feature, how far that feature's splits move the mean on the way."""
         trees, width = self.leaf_value.shape
@@ -104,41 +137,80 @@ class Forest:
         return moves
 
 
-def level_histograms(
-    forest: Forest,
-    levels: Mapping[int, int],
-    inputs: np.ndarray,
-    rows: np.ndarray,
-    targets: np.ndarray,
-    in_sample: Mapping[int, np.ndarray],
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each growing tree, the sparse histogram of its nodes at the given level.
+@dataclass(frozen=True)
+class Block:
+    """Some training rows, laid out once for all passes.
 
-    A histogram entry is complex: the real part counts rows and the imaginary part sums their
-    residuals, so that one addition does both.
+    ``splits`` are the distinct values of all features, and ``slots`` say which of them each entry
+    has. The first entries are single rows. The others are cells of many rows with equal inputs,
+    for which ``merged`` holds, per tree, the count and target sum of the rows that it samples.
     """
-    leaves = forest.leaves(inputs, max(levels) + 1)
-    amounts = rows + 1j * (targets - rows * forest.output(leaves[: min(levels)]))
-    features = np.arange(len(inputs))[:, None] << CODE_BITS
-    splits, slots = np.unique(features | inputs, return_inverse=True)
-    keys = (np.arange(1 << forest.depth)[:, None] << _NODE_SHIFT | splits).ravel()
-    for tree, level in levels.items():
-        first_slot = (leaves[tree] >> (forest.depth - level)) * np.intp(len(splits))
-        sampled = np.where(in_sample[tree], amounts, 0)
-        sums = np.zeros(len(splits) << level, complex)
-        for slot in slots:
-            np.add.at(sums, first_slot + slot, sampled)
-        filled = np.flatnonzero(sums.real > 0)
-        yield tree, keys[len(sums) :].take(filled), sums.take(filled)
+
+    splits: np.ndarray
+    slots: np.ndarray
+    identities: np.ndarray
+    targets: np.ndarray
+    merged: np.ndarray
+    seed: int
+    share: float
+
+    @classmethod
+    def of(
+        cls, identities: np.ndarray, targets: np.ndarray, inputs: np.ndarray, trees: int, seed: int, share: float
+    ) -> Block:
+        """The block for rows sorted by their inputs. A cell is merged if that makes it smaller."""
+        opens = np.append(True, (inputs[:, 1:] != inputs[:, :-1]).any(axis=0))
+        sizes = np.diff(np.flatnonzero(opens), append=len(opens))
+        heavy = np.repeat(sizes > trees, sizes)
+        members, amounts, starts = identities[heavy], 1 + 1j * targets[heavy], np.flatnonzero(opens[heavy])
+        merged = [np.add.reduceat(amounts * chosen(members, (seed, tree, 0), share), starts) for tree in range(trees)]
+        entries = np.hstack([inputs[:, ~heavy], inputs[:, heavy & opens]])
+        splits, slots = np.unique(np.arange(len(inputs))[:, None] << CODE_BITS | entries, return_inverse=True)
+        slots = slots.astype(np.min_scalar_type(len(splits)))
+        return cls(splits, slots, identities[~heavy], targets[~heavy], np.array(merged), seed, share)
+
+    def histograms(self, forest: Forest, levels: Mapping[int, int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each unfinished tree, the sparse histogram of its nodes at the given level.
+
+        At its full depth, a tree is not counted by feature, but by its own leaf and by that of each
+        earlier tree that finishes with it. Residuals are those left by all trees that are further on.
+        """
+        slots, width = self.slots.astype(np.intp), 1 << forest.depth
+        leaves = forest.leaves((self.splits & _CODE_MASK)[slots], max(levels) + 1)
+        applied = min(levels)
+        predictions = forest.output(leaves[:applied])
+        for tree, level in levels.items():
+            while levels[applied] > level:
+                predictions += forest.leaf_value[applied].take(leaves[applied])
+                applied += 1
+            sampled = chosen(self.identities, (self.seed, tree, 0), self.share)
+            amounts = np.concatenate([sampled, self.merged[tree]])
+            amounts.imag[: len(sampled)] = sampled * self.targets
+            amounts.imag -= amounts.real * predictions
+
+            splits, columns = self.splits, slots
+            if level == forest.depth:
+                behind = np.arange(tree - applied + 1)[:, None]
+                splits = (behind << CODE_BITS | np.arange(width)).ravel()
+                columns = behind * width + leaves[tree - behind.ravel()]
+            first_slot = (leaves[tree] >> (forest.depth - level)) * np.intp(len(splits))
+            sums = np.zeros(len(splits) << level, complex)
+            for column in columns:
+                np.add.at(sums, first_slot + column, amounts)
+            filled = np.flatnonzero(sums.real > 0)
+            nodes = filled // len(splits)
+            yield tree, (nodes + (1 << level)) << NODE_SHIFT | splits[filled - nodes * len(splits)], sums.take(filled)
 
 
 def merge_histograms(parts: Sequence[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """Add up sparse histograms of one tree."""
+    if len(parts) == 1:
+        return parts[0]
     keys, sums = (np.concatenate(arrays) for arrays in zip(*parts))
     order = np.argsort(keys, kind="stable")
     keys = keys.take(order)
     starts = _run_starts(keys)
-    return keys.take(starts), np.add.reduceat(sums.take(order), starts)
+    return keys.take(starts), np.add.reduceat(sums.take(order, axis=0), starts)
 
 
 def split_identities(keys: np.ndarray, binned: int) -> np.ndarray:
@@ -149,15 +221,17 @@ def split_identities(keys: np.ndarray, binned: int) -> np.ndarray:
 
 def best_splits(
     keys: np.ndarray, sums: np.ndarray, allowed: np.ndarray, binned: int, penalty: float
-) -> Iterator[tuple[int, int, int, complex, complex]]:
-    """Per node: the feature and value that cut squared error most, and the left and right sums."""
-    feature = (keys & _SPLIT_MASK) >> CODE_BITS
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per node, the key that cuts squared error most, and the sums to its left and right.
+
+    Where no split helps, all rows are on the left.
+    """
     starts = _run_starts(keys >> CODE_BITS)
     lengths = np.diff(starts, append=len(keys))
     whole = np.repeat(np.add.reduceat(sums, starts), lengths)
     running = np.cumsum(sums)
-    up_to = running - np.repeat((running - sums)[starts], lengths)
-    left = np.where(feature < binned, up_to, whole - sums)
+    up_to = running - np.repeat(running[starts] - sums[starts], lengths)
+    left = np.where(keys & _SPLIT_MASK < binned << CODE_BITS, up_to, whole - sums)
     right = whole - left
 
     def explained(side: np.ndarray) -> np.ndarray:
@@ -165,14 +239,14 @@ def best_splits(
 
     possible = allowed & (left.real > 0) & (right.real > 0)
     gain = (explained(left) + explained(right) - explained(whole)) * possible
-    bounds = [*_run_starts(keys >> _NODE_SHIFT), len(keys)]
-    for start, end in zip(bounds, bounds[1:]):
-        best = start + int(np.argmax(gain[start:end]))
-        node = int(keys[best] >> _NODE_SHIFT)
-        if gain[best] > _MIN_GAIN:
-            yield node, int(feature[best]), int(keys[best] & _CODE_MASK), left[best], right[best]
-        else:
-            yield node, -1, 0, whole[best], 0j
+    bounds = [*_run_starts(keys >> NODE_SHIFT), len(keys)]
+    best = [start + int(gain[start:end].argmax()) for start, end in zip(bounds, bounds[1:])]
+    parted = np.where(gain[best] > _MIN_GAIN, right[best], 0)
+    return keys[best], np.column_stack([whole[best] - parted, parted])
+
+
+def _unpacked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return keys >> NODE_SHIFT, (keys & _SPLIT_MASK) >> CODE_BITS, keys & _CODE_MASK
 
 
 def _run_starts(ascending: np.ndarray) -> np.ndarray:

@@ -28,6 +28,31 @@ def parse_upload(content: str | None) -> tuple[bool, list[dict], int]:
     return True, records, len(lines) - len(records)
 
 
+def audit_csv(content: str | None) -> Iterator[tuple[int, int, int, int, str]]:
+    """Each record's number, first and last line, count of fields and status, character by character."""
+    data = (content or "").removeprefix("\ufeff").replace("\r\n", "\n") + "\n"
+    at, number, width = 0, 0, 0
+    while at < len(data):
+        start, fields, broken = at, 0, False
+        while not fields or data[at - 1] == ",":
+            end = at
+            if data[at] == '"':
+                end += 1
+                while end < len(data) and (data[end] != '"' or data[end + 1] == '"'):
+                    end += 2 if data[end] == '"' else 1
+                broken = data[end + 1 : end + 2] not in (",", "\n")
+                end = data.index("\n", at) if broken else end
+            while data[end] not in ",\n":
+                end += 1
+            at, fields = end + 1, fields + 1
+        if at > start + 1:
+            width = width or fields
+            status = "too_many_fields" if fields > width else "short" if fields < width else "ok"
+            lines = data.count("\n", 0, start) + 1, data.count("\n", 0, at)
+            yield number, *lines, fields, "broken_quote" if broken else status
+            number += 1
+
+
 def trimmed(prices: np.ndarray) -> tuple:
     """Steps taken, rows kept and removed, and the final quartiles."""
     kept, steps = prices, 0
@@ -117,6 +142,32 @@ def sequential_boosting(
     return prediction
 
 
+def sampled_boosting(bins: list[np.ndarray], codes: list[np.ndarray], target: np.ndarray, seed: int) -> np.ndarray:
+    """Residuals of the default model grown one tree after another, on 90% of the rows and features each."""
+    draw, residual = np.random.default_rng(seed), target - target.mean()
+    features = [(column, True) for column in bins] + [(column, False) for column in codes]
+    for _ in range(300):
+        sampled, node = draw.random(len(target)) < 0.9, np.zeros(len(target), int)
+        allowed = [draw.random(1 if ordered else column.max() + 1) < 0.9 for column, ordered in features]
+        amounts = (sampled.astype(float), sampled * residual)
+        for level in range(6):
+            best, goes_right = np.full(1 << level, 1e-6), np.zeros(len(target), bool)
+            for (column, ordered), usable in zip(features, allowed):
+                size = column.max() + 1
+                sums = np.array([np.bincount(node * size + column, amount, size << level) for amount in amounts])
+                sums = sums.reshape(2, -1, size)
+                whole = sums.sum(axis=2, keepdims=True)
+                left = sums.cumsum(axis=2) if ordered else whole - sums
+                fits = [total**2 / (count + 1) for count, total in (left, whole - left, whole)]
+                gains = (fits[0] + fits[1] - fits[2]) * usable
+                cut, better = gains.argmax(axis=1)[node], gains.max(axis=1) > best
+                goes_right = np.where(better[node], column > cut if ordered else column == cut, goes_right)
+                best = np.maximum(best, gains.max(axis=1))
+            node = 2 * node + goes_right
+        residual = residual - 0.05 * (np.bincount(node, amounts[1]) / (np.bincount(node, amounts[0]) + 1))[node]
+    return residual
+
+
 def roc_auc(scores: pd.Series, labels: pd.Series) -> float:
     """The share of pairs of a label-1 and a label-0 row that are in order, ties counting half."""
     gaps = np.subtract.outer(scores[labels == 1].to_numpy(), scores[labels == 0].to_numpy())

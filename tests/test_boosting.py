@@ -8,8 +8,11 @@ import pytest
 
 from dutylens import ModelSettings
 from dutylens.models import boosting, trees
+from dutylens.models.price_model import fit_price_model
 from dutylens.operators.histograms import grid_histograms
-from tests.brute_force import sequential_boosting
+from dutylens.plans.inputs import cleaned_history
+from dutylens.scoring import among_peers
+from tests.brute_force import sampled_boosting, sequential_boosting
 from tests.support import column, in_background, rms
 
 NUMERIC = ["mass", "tax"]
@@ -26,7 +29,7 @@ def rows() -> pd.DataFrame:
 def boost(spark, rows, settings):
     df = spark.createDataFrame(rows)
     histograms = grid_histograms(df, NUMERIC, NUMERIC)
-    model = boosting.fit_boosted_trees(df, histograms, ["code"], "y", len(rows), settings)
+    model = boosting.fit_boosted_trees(df, histograms, ["code"], "y", len(rows), settings, ["row_id"])
     return model, np.array(column(model.predict(df, "fit"), "fit"))
 
 
@@ -50,11 +53,48 @@ def test_the_default_model_fits_like_textbook_boosting(spark, rows):
     assert np.corrcoef(rows.y - fitted, rows.y - expected.result())[0, 1] > 0.97
 
 
+def test_real_residuals_and_flags_are_as_close_to_sequential_boosting_as_another_seed_is(sample):
+    training, _ = among_peers(cleaned_history(sample.spark, sample.path, "tax_rate").rows)
+    model, scored = fit_price_model(training), sample.scored()
+    fitted = model.imputation.apply(model.with_residuals(training)).toArrow().sort_by("row_id").to_pandas()
+    bins = [np.searchsorted(edges, fitted[name], "right") for name, edges in model.regressor.edges.items()]
+    codes = [pd.factorize(fitted[name])[0] for name in model.regressor.categories]
+    first, second = (sampled_boosting(bins, codes, fitted.log_price_per_kg.to_numpy(), seed) for seed in (1, 2))
+
+    def flags(residuals: np.ndarray) -> set[int]:
+        ranks = pd.Series(np.abs(residuals), scored.index).rank()
+        return set((2 * ranks + 2 * scored.iqr_score_rank + scored.rarity_score_rank).nlargest(scored.flag.sum()).index)
+
+    def distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return np.array([len(flags(a) - flags(b)), rms(a - b)])
+
+    ours = fitted.residual.to_numpy()
+    ratios = (distance(ours, first) + distance(ours, second)) / 2 / distance(first, second)
+    assert ratios.max() < 1.3
+
+
+def test_every_leaf_fits_what_all_earlier_trees_leave(spark, rows):
+    model, _ = boost(spark, rows, ModelSettings(trees=14, depth=3, row_share=1))
+    inputs = spark.createDataFrame(rows).select(*model._inputs()).toArrow().columns
+    residual = rows.y.to_numpy() - model.forest.base
+    for tree, leaf in enumerate(model.forest.leaves(boosting._encode(list(model.edges.values()), inputs), 14)):
+        steps = 0.05 * np.bincount(leaf, residual, 8) / (np.bincount(leaf, minlength=8) + 1)
+        np.testing.assert_allclose(model.forest.leaf_value[tree], steps, atol=2e-6)
+        residual = residual - steps[leaf]
+
+
+def test_each_tree_samples_nine_in_ten_of_many_equal_rows(spark):
+    equal = pd.DataFrame({"row_id": range(100_000), "mass": 1, "tax": 1, "code": "a", "y": 1.0})
+    sampled = boost(spark, equal, ModelSettings(trees=12, depth=1))[0].forest.leaf_rows.sum(axis=1)
+    assert np.abs(sampled - 90_000).max() < 500 and len(set(sampled)) > 6
+
+
 def test_the_fit_does_not_depend_on_row_order_or_the_number_of_tasks(spark, rows, monkeypatch):
     settings = ModelSettings(trees=10, depth=3, learning_rate=0.15)
     _, in_one_task = boost(spark, rows, settings)
     monkeypatch.setattr(boosting, "task_count", lambda *_: 8)
     monkeypatch.setattr(boosting, "_HISTOGRAMS_PER_MERGE", 2)
+    monkeypatch.setattr(boosting, "_ENTRIES_PER_TASK", 50)
     _, in_eight_tasks = boost(spark, rows.iloc[::-1], settings)
     assert list(in_one_task) == list(in_eight_tasks)
 
