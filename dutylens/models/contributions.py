@@ -1,4 +1,4 @@
-"""Why the boosted model expects the price that it does."""
+"""Why the model expects the price that it does."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from dutylens.functions.sql import derive, quoted, records, text
 from dutylens.models.boosting import BoostedTrees
 from dutylens.models.imputation import filled
+from dutylens.models.least_squares import LinearModel
 from dutylens.models.price_model import EXPECTED, PriceModel
 
 BASELINE = "baseline"
@@ -16,11 +17,12 @@ def feature_contributions(rows: DataFrame, model: PriceModel) -> DataFrame:
     """Each row once per model feature, with the value used and its share of the expected price.
 
     One more row, 'baseline', holds what the model expects knowing nothing, so a declaration's
-    contributions add up to its ``expected_log_price``. A model without trees has only that row.
+    contributions add up to its ``expected_log_price``. Boosted and linear models are explained;
+    any other has only that row.
     """
     explained = derive(model.with_residuals(rows), _shares="array(0D)")
     features = []
-    if isinstance(model.regressor, BoostedTrees):
+    if isinstance(model.regressor, BoostedTrees | LinearModel):
         explained = model.regressor.explain(model.imputation.apply(explained), "_shares")
         features = model.imputation.features
     baseline = {

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 
-from dutylens.functions.sql import aggregate, double, double_array, text
+from dutylens.functions.sql import aggregate, double, text
 from dutylens.models.encoding import fit_encoding
 from dutylens.models.least_squares import solve_weighted
 from dutylens.workspace import snapshot
@@ -26,16 +27,13 @@ def price_factors(priced: DataFrame, penalty: float = 5.0) -> DataFrame:
         varied="max(mean) - min(mean) > 1e-12",
     )
     encoding = fit_encoding(pairs.df, [], list(FACTORS), weight="rows")
-    effects = [0.0] * encoding.size
+    effects = np.zeros(encoding.size)
     if pairs.metrics["varied"]:
         observed = pairs.df.selectExpr(*FACTORS, "rows", f"mean - {double(pairs.metrics['overall'])} AS gap")
         alone = (f"IF(category = {text(key)}, label, NULL)" for key in FACTORS)
         penalties = encoding.slots().selectExpr(*alone, double(penalty), "0D")
         effects = solve_weighted(observed.union(penalties), encoding, "gap", "rows", tolerance=0.0)
     factor = f"map({', '.join(text(word) for pair in FACTORS.items() for word in pair)})[category]"
-    return encoding.slots().selectExpr(
-        f"{factor} AS factor",
-        "label AS code",
-        "size AS row_count",
-        f"exp(get({double_array(effects)}, slot)) AS price_factor",
+    return encoding.labelled(effects).df.selectExpr(
+        f"{factor} AS factor", "label AS code", "size AS row_count", "exp(coefficient) AS price_factor"
     )

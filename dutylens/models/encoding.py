@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,15 +18,22 @@ from dutylens.workspace import Sized, measure, snapshot
 
 VECTOR = "_features"
 
-# Spark ML sends a coefficient per slot to every task, which is 64 MB at this size.
-_MOST_SLOTS = 2**23
-
 
 def slot_column(category: str) -> str:
     """Name of the column that holds the vector slot of a row's ``category``."""
     return f"{category}_slot"
 
 
+def attach_by_label(df: DataFrame, labels: Sized, categories: Iterable[str], value: str) -> DataFrame:
+    """Add ``<category>_<value>`` from a table of labels, for each category. It is NULL for an unseen label."""
+    for name in categories:
+        columns = named({name: "label", "_size": "size", f"{name}_{value}": value})
+        own = labels.narrowed(labels.df.where(f"category = {text(name)}").selectExpr(*columns))
+        # New rows can have hot labels of their own, so they are probed unless they are a stream.
+        df = lookup(df, own, [name], weight="_size" if df.isStreaming else None).drop("_size")
+    return df
+
+
 @dataclass(frozen=True)
 class Encoding:
     """The vector layout: the numeric features, then a slot per label of each category, in order.
@@ -47,21 +56,20 @@ class Encoding:
 
     def slots(self) -> DataFrame:
         """One row per ``category`` and ``label``, with its training rows as ``size`` and its slot."""
-        firsts = ", ".join(f"{text(name)}, {self._first_slot(name)}" for name in self.label_counts)
-        return derive(self.labels.df, slot=f"int(map({firsts})[category] + position - 1)")
+        firsts = (f"IF(category = {text(name)}, {self._first_slot(name)}, 0) + " for name in self.label_counts)
+        return derive(self.labels.df, slot=f"int({''.join(firsts)}position - 1)")
+
+    def labelled(self, coefficients: np.ndarray) -> Sized:
+        """The stored :meth:`slots`, each with its entry of a fitted vector as ``coefficient``."""
+        by_slot = pa.table({"slot": np.arange(self.size, dtype=np.int32), "coefficient": coefficients})
+        return snapshot(self.slots().join(self.labels.df.sparkSession.createDataFrame(by_slot), "slot"))
 
     def with_slots(self, df: DataFrame) -> DataFrame:
         """Add the slot that each category sets to 1, which is NULL for an unseen label."""
-        for name in self.label_counts:
-            columns = named({name: "label", "_size": "size", slot_column(name): "slot"})
-            slots = self.slots().where(f"category = {text(name)}").selectExpr(*columns)
-            df = lookup(df, self.labels.narrowed(slots), [name], weight="_size").drop("_size")
-        return df
+        return attach_by_label(df, self.labels.narrowed(self.slots()), self.label_counts, "slot")
 
     def with_vector(self, df: DataFrame) -> DataFrame:
         """Add the feature vector. An unseen label takes the encoder's last index, which it drops."""
-        if self.size > _MOST_SLOTS:
-            raise ValueError(f"{self.size} indicators are too many for Spark ML; use the 'boosted' algorithm")
         seen = {category: count for category, count in self.label_counts.items() if count}
         indexes = {f"_index_{place}": category for place, category in enumerate(seen)}
         indicators = [f"{index}_indicators" for index in indexes]

@@ -17,39 +17,49 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
 from dutylens import files
-from dutylens.functions.sql import aggregate, derive, double, double_array, named, quoted, records
-from dutylens.models.encoding import VECTOR, Encoding, fit_encoding, slot_column
-from dutylens.workspace import Sized, checkpoint, snapshot
+from dutylens.functions.sql import aggregate, derive, double, named, quoted, records
+from dutylens.models.encoding import VECTOR, Encoding, attach_by_label, fit_encoding
+from dutylens.workspace import Sized, checkpoint, measure, snapshot
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """An intercept and one coefficient per slot of an encoding."""
+    """The prediction at the features' ``centres``, their ``slopes``, and a table of the labels' coefficients."""
 
-    encoding: Encoding
-    intercept: float
-    coefficients: Sequence[float]
+    baseline: float
+    slopes: Mapping[str, float]
+    centres: Mapping[str, float]
+    categories: Sequence[str]
+    labels: Sized
 
     def predict(self, df: DataFrame, name: str) -> DataFrame:
         """Add the prediction. Features must not be NULL; an unseen label adds nothing."""
-        slots = [slot_column(category) for category in self.encoding.label_counts]
-        terms = [
-            double(self.intercept),
-            *(f"{double(b)} * {quoted(feature)}" for b, feature in zip(self.coefficients, self.encoding.numeric)),
-            *(f"coalesce(get({double_array(self.coefficients)}, {quoted(slot)}), 0D)" for slot in slots),
-        ]
-        return derive(self.encoding.with_slots(df), **{name: " + ".join(terms)}).drop(*slots)
+        return self._with_formula(df, name, " + ".join([double(self.baseline), *self._terms()]))
+
+    def explain(self, df: DataFrame, name: str) -> DataFrame:
+        """Add an array of what each feature adds to the baseline, numeric features first."""
+        return self._with_formula(df, name, f"array({', '.join(self._terms())})")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model into the folder ``path``."""
-        self.encoding.save(spark, path)
-        fitted = {"intercept": self.intercept, "coefficients": self.coefficients}
-        files.write_json(spark, f"{path}/coefficients.json", fitted)
+        self.labels.df.write.parquet(f"{path}/labels")
+        files.write_json(spark, f"{path}/linear.json", {k: v for k, v in vars(self).items() if k != "labels"})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LinearModel:
         """Read a model written by :meth:`save`."""
-        return cls(Encoding.load(spark, path), **files.read_json(spark, f"{path}/coefficients.json"))
+        labels = measure(spark.read.parquet(f"{path}/labels"))
+        return cls(**files.read_json(spark, f"{path}/linear.json"), labels=labels)
+
+    def _terms(self) -> list[str]:
+        return [
+            *(f"({double(b)} * {quoted(name)} - {double(b * self.centres[name])})" for name, b in self.slopes.items()),
+            *(f"coalesce({quoted(f'{name}_coefficient')}, 0D)" for name in self.categories),
+        ]
+
+    def _with_formula(self, df: DataFrame, name: str, formula: str) -> DataFrame:
+        attached = attach_by_label(df, self.labels, self.categories, "coefficient")
+        return derive(attached, **{name: formula}).drop(*(f"{category}_coefficient" for category in self.categories))
 
 
 def solve_weighted(rows: DataFrame, encoding: Encoding, target: str, weight: str, tolerance: float) -> np.ndarray:
@@ -93,9 +103,9 @@ def fit_least_squares(
         )
         coefficients = solve_weighted(rows, encoding, target, "_rows", tolerance=1e-6) / factor[-1]
         coefficients[: len(numeric)] *= factor[:-1]
-    centre = low * (1 - means) + high * means
-    intercept = centre[-1] - centre[:-1] @ coefficients[: len(numeric)]
-    return LinearModel(encoding, float(intercept), coefficients.tolist())
+    *centres, baseline = (low * (1 - means) + high * means).tolist()
+    slopes = dict(zip(numeric, coefficients[: len(numeric)].tolist()))
+    return LinearModel(baseline, slopes, dict(zip(numeric, centres)), list(categories), encoding.labelled(coefficients))
 
 
 def _summarise(

@@ -16,7 +16,7 @@ from dutylens.sources.stores import build_once
 from dutylens.workspace import Sized, measure, scratch_scope
 
 # On rows that it has not seen, a short, faster-learning model does as well as the full one.
-COMPACT = Settings(model=ModelSettings(trees=40, learning_rate=0.15, min_rows=1))
+COMPACT = Settings(model=ModelSettings(trees=40, learning_rate=0.15))
 
 
 @dataclass(frozen=True)

@@ -26,8 +26,6 @@ from dutylens.workspace import concurrently, snapshot
 # Rows with fewer peers than the last size are told apart by size, the others by their spread.
 _BAND_GROUP_SIZES = (1, 3, 10)
 _BAND_SPREADS = (0.1, 0.2, 0.3, 0.45, 0.7)
-_BAND_MIN_ROWS = 40
-_CALIBRATION_SHARE = 0.25
 
 
 def split_by_day(rows: DataFrame, first_test_day: datetime.date) -> tuple[DataFrame, DataFrame]:
@@ -37,10 +35,10 @@ def split_by_day(rows: DataFrame, first_test_day: datetime.date) -> tuple[DataFr
 
 
 def _price_unseen(pricer: Pricer, rows: DataFrame) -> DataFrame:
-    """Price rows without ever using their own price: with nothing to learn from, expect 0."""
+    """Price rows without ever using their own price: without a model, expect the training median."""
     priced = pricer.price(rows)
     if pricer.model.algorithm == UNFITTED:
-        return with_residual(derive(priced, **{EXPECTED: "0D"}))
+        return with_residual(derive(priced, **{EXPECTED: double(pricer.model.typical_target)}))
     return priced
 
 
@@ -57,7 +55,7 @@ def cross_validate(cleaned: Cleaned, folds: int = 5, settings: Settings = COMPAC
 
     def price_fold(fold: int) -> DataFrame:
         pricer = Pricer.fit(replace(cleaned, rows=rows.where(f"fold != {fold}")), settings)
-        return _price_unseen(pricer, rows.where(f"fold = {fold}"))
+        return pricer.price(rows.where(f"fold = {fold}"))
 
     priced = concurrently(rows.sparkSession, *(partial(price_fold, fold) for fold in range(folds)))
     return derive(reduce(DataFrame.unionByName, priced), other_count="coalesce(peer_count, 0)")
@@ -111,30 +109,38 @@ def _with_stratum(priced: DataFrame) -> DataFrame:
 
 
 def price_bands(
-    cleaned: Cleaned, first_test_day: datetime.date, tail: float = 0.05, settings: Settings = COMPACT
+    cleaned: Cleaned,
+    first_test_day: datetime.date,
+    tail: float = 0.05,
+    settings: Settings = COMPACT,
+    rehearsal_share: float = 0.25,
+    prior_rows: float = 20,
 ) -> DataFrame:
     """For each later row, the range of log prices that leaves out ``tail`` on either side.
 
-    This is split conformal prediction. A model is fitted on the older training rows, and its errors
-    on the newest ones give the width of the range, apart for rows with few peers and for peers of
-    little or much spread. Calibrating on the newest rows lets drift over time widen the range.
+    The range lies around the price that a model of all training rows expects. Its width comes from
+    a rehearsal: the errors of a second model on the newest ``rehearsal_share`` of the training rows,
+    which that model has not seen, so that drift over time widens the range. Rows with few peers, and
+    peers of little or much spread, get widths of their own. These are shrunk towards the overall
+    width, which weighs as much as ``prior_rows`` rows.
     """
     earlier, later = split_by_day(cleaned.rows, first_test_day)
     dated = derive(earlier, _day=f"unix_date({day_of()})")
-    marked = flag_top_share(dated, "_day", _CALIBRATION_SHARE, settings.id_columns, "_newest")
-    pricer = Pricer.fit(replace(cleaned, rows=marked.where("NOT _newest")), settings)
-    held_out = _with_stratum(_price_unseen(pricer, marked.where("_newest")))
+    marked = flag_top_share(dated, "_day", rehearsal_share, settings.id_columns, "_newest")
+    trainings = (replace(cleaned, rows=rows) for rows in (earlier, marked.where("NOT _newest")))
+    pricer, rehearsal = concurrently(later.sparkSession, *(partial(Pricer.fit, rows, settings) for rows in trainings))
+    held_out = _with_stratum(_price_unseen(rehearsal, marked.where("_newest")))
     errors = snapshot(held_out.select("_stratum", "residual")).df
 
     tails = {"_low": tail, "_high": 1 - tail}
-    low, high = table_quantiles(errors, ["residual"], list(tails.values())).get("residual", (0, 0))
-    strata = group_quantiles(errors, ["_stratum"], "residual", tails, _rows="count(*)")
-    widths = snapshot(strata.where(f"_rows >= {_BAND_MIN_ROWS}"))
-    banded = derive(
-        lookup(_with_stratum(_price_unseen(pricer, later)), widths, ["_stratum"], weight="_rows"),
-        low_log_price=f"{EXPECTED} + coalesce(_low, {double(low)})",
-        high_log_price=f"{EXPECTED} + coalesce(_high, {double(high)})",
+    overall = table_quantiles(errors, ["residual"], list(tails.values())).get("residual", (0, 0))
+    widths = snapshot(group_quantiles(errors, ["_stratum"], "residual", tails, _rows="count(*)"))
+    low, high = (
+        f"{EXPECTED} + {usual} + coalesce(({own} - {usual}) * _rows / (_rows + {double(prior_rows)}), 0)"
+        for own, usual in zip(tails, map(double, overall))
     )
+    priced = lookup(_with_stratum(_price_unseen(pricer, later)), widths, ["_stratum"])
+    banded = derive(priced, low_log_price=low, high_log_price=f"greatest({low}, {high})")
     side = """CASE WHEN log_price_per_kg < low_log_price THEN 'below'
         WHEN log_price_per_kg > high_log_price THEN 'above' ELSE 'inside' END"""
     return derive(banded, side=side).drop("_stratum", "_rows", *tails)

@@ -9,13 +9,15 @@ import pandas as pd
 import pytest
 
 from dutylens import ModelSettings, Settings
-from dutylens.models import boosting
+from dutylens.models import boosting, validation
+from dutylens.models.contributions import feature_contributions
 from dutylens.models.encoding import VECTOR, fit_encoding
 from dutylens.models.price_model import EXPECTED, fit_price_model
 from dutylens.models.pricer import Pricer
 from dutylens.plans import inputs_sql, prices, risk, streams
 from dutylens.plans.inputs import FIRST_TEST_DAY, cleaned_history
 from tests.brute_force import least_squares_fit
+from tests.made_up import add_files, awkward_tables
 from tests.support import assert_close, column, rms, table_of
 
 JOBS = (
@@ -67,6 +69,34 @@ def test_least_squares_takes_over_when_boosting_fails(spark, monkeypatch, caplog
     assert column(model.with_residuals(rows), "residual") == pytest.approx([5.5] + [0] * 21, abs=1e-4)
 
 
+def test_a_linear_model_explains_every_feature_and_keeps_its_codes_out_of_the_plan(spark):
+    rows = spark.range(2000).selectExpr("id AS row_id", "id DIV 500 AS net_mass", "string(id % 500) AS origin")
+    rows = rows.selectExpr("*", "2 * net_mass + double(origin) % 7 AS log_price_per_kg")
+    explained = feature_contributions(rows, fit_price_model(rows, Settings(model=ModelSettings("linear"))))
+    assert len(explained._jdf.queryExecution().optimizedPlan().toString()) < 8000
+    shares = explained.toPandas().pivot(index="row_id", columns="feature", values="contribution")
+    np.testing.assert_allclose(shares.net_mass, 2 * (shares.index // 500 - 1.5), atol=0.01)
+    np.testing.assert_allclose(shares.origin + shares.baseline, 3 + shares.index % 500 % 7, atol=0.01)
+
+
+def test_no_saved_or_cross_validated_model_is_fitted_on_under_ten_rows(spark, tmp_path):
+    cleaned = cleaned_history(spark, add_files(tmp_path, {"declarations": awkward_tables()["declarations"][:6]}))
+    assert set(column(Pricer.fit(cleaned).price(cleaned.rows), "residual")) == {0}
+
+
+def test_a_group_first_seen_in_the_last_training_month_is_priced_from_its_own_peers(spark, tmp_path):
+    usual = [(f"2023-{at % 12 + 1:02}-01", str(at % 4), 1 + at % 4 + at % 7 / 10) for at in range(200)]
+    recent = [(day, "new", 1000 + at) for at in range(20) for day in ("2024-06-15", "2024-08-01")]
+    rows = [
+        {"row_id": at, "decl_date": day, "product_code": code, "origin": "KR", "net_mass": "1", "item_price": str(paid)}
+        for at, (day, code, paid) in enumerate(usual + recent)
+    ]
+    cleaned = cleaned_history(spark, add_files(tmp_path, {"declarations": rows}), "decl_date")
+    quick = Settings(model=ModelSettings(trees=4, depth=1, learning_rate=1))
+    bands = validation.price_bands(cleaned, FIRST_TEST_DAY, settings=quick).toPandas()
+    assert set(bands.peer_count) == {20} and bands.residual.abs().max() < 0.5
+
+
 def test_least_squares_copes_with_features_near_the_largest_double(spark):
     rows = spark.range(21).selectExpr("id AS row_id", "(id - 10) * 1e307 AS tax_rate", "id / 2 AS log_price_per_kg")
     model = fit_price_model(rows, Settings(model=ModelSettings("linear")))
