@@ -15,7 +15,8 @@ from dutylens.operators.ordering import first_rows, with_running_totals
 from dutylens.workspace import Sized, measure, snapshot
 
 _GAP_DECIMALS = 6
-_WIDENING = 8
+_FAN_OUT = 16
+_MATCH = "struct(match_rank, other_row_id, mass_gap, other_price_per_kg)"
 
 
 def nearest_unflagged(scored: DataFrame, count: int = 5, settings: Settings = DEFAULTS) -> DataFrame:
@@ -23,7 +24,7 @@ def nearest_unflagged(scored: DataFrame, count: int = 5, settings: Settings = DE
 
     No pairs of peers are formed. The distinct unflagged masses of a group are numbered in order,
     and a flagged mass looks at a few numbers to either side. Only where the outermost of these
-    still ties with its last match does it look further.
+    still ties with its last match does it look further, and then at summaries of whole runs of masses.
     """
     keys = list(settings.peer_keys)
     point = [*keys, "net_mass"]
@@ -39,14 +40,11 @@ def nearest_unflagged(scored: DataFrame, count: int = 5, settings: Settings = DE
     stops = numbered.where("size(members) > 0").withColumnRenamed("net_mass", "other_mass")
     stops = snapshot(stops.drop("asked"))
 
-    probes, reach, matches = numbered.where("asked").drop("asked", "members"), count + 1, []
-    while True:
-        found = snapshot(_look_around(probes, stops, keys, reach, count), unsure="count_if(unsure)")
-        matches.append(found.df.where("NOT unsure"))
-        if not found.metrics["unsure"]:
-            break
-        probes, reach = found.df.where("unsure").drop("best", "unsure"), reach * _WIDENING
-    best = found if len(matches) == 1 else snapshot(reduce(DataFrame.union, matches))
+    probes = numbered.where("asked").drop("asked", "members")
+    best = snapshot(_look_around(probes, stops, keys, count), unsure="count_if(unsure)")
+    if best.metrics["unsure"]:
+        settled_ties = _search_ties(best.df.where("unsure"), stops, keys, count)
+        best = snapshot(best.df.where("NOT unsure").drop("unsure").unionByName(settled_ties))
     return (
         lookup(scored.where("flag"), best, point, "inner")
         .selectExpr("row_id", "inline(best)")
@@ -54,24 +52,59 @@ def nearest_unflagged(scored: DataFrame, count: int = 5, settings: Settings = DE
     )
 
 
-def _look_around(probes: DataFrame, stops: Sized, keys: Sequence[str], reach: int, count: int) -> DataFrame:
-    """Per probe, its ``best`` matches within ``reach`` masses, and whether more could tie."""
-    probe = [*keys, "net_mass", "home"]
-    around = derive(probes, home="place", step=f"explode(sequence({1 - reach}, {reach}))")
-    near = lookup(derive(around, place="home + step"), stops, [*keys, "place"], "inner")
-    near = derive(near, mass_gap=settled("abs(net_mass - other_mass)", _GAP_DECIMALS))
+def _gap(mass: str) -> str:
+    return settled(f"abs(net_mass - {mass})", _GAP_DECIMALS)
+
+
+def _look_around(probes: DataFrame, stops: Sized, keys: Sequence[str], count: int) -> DataFrame:
+    """Per probe, its ``best`` matches among the nearest masses, and whether more could tie."""
+    probe, reach = [*keys, "net_mass"], count + 1
+    around = derive(probes, step=f"explode(sequence({1 - reach}, {reach}))")
+    near = lookup(derive(around, place="place + step"), stops, [*keys, "place"], "inner")
+    near = derive(near, mass_gap=_gap("other_mass"))
     candidates = near.selectExpr("*", "inline(members)")
     ranked = first_rows(candidates, probe, "mass_gap, other_row_id", count, "match_rank")
     outermost = near.where(f"step IN ({1 - reach}, {reach})")
     matched = "FILTER (WHERE match_rank IS NOT NULL)"
-    match = "struct(match_rank, other_row_id, mass_gap, other_price_per_kg)"
     edge_gap = "min(mass_gap) FILTER (WHERE match_rank IS NULL)"
     return aggregate(
         ranked.unionByName(outermost, allowMissingColumns=True),
         probe,
-        best=f"sort_array(collect_list({match}) {matched})",
+        best=f"sort_array(collect_list({_MATCH}) {matched})",
         unsure=f"coalesce({edge_gap} <= max(mass_gap) {matched}, false)",
-    ).withColumnRenamed("home", "place")
+    )
+
+
+def _search_ties(unsure: DataFrame, stops: Sized, keys: Sequence[str], count: int) -> DataFrame:
+    """The ``best`` matches of probes whose last match ties with any number of further masses.
+
+    Neighbouring masses are merged into ever longer runs that keep only their smallest ids. A probe
+    descends from the longest: it takes the runs that lie within its last gap, and opens the two at
+    most that lie across an end of it.
+    """
+    probe, run = [*keys, "net_mass"], [*keys, "place"]
+    members = "transform(members, m -> struct(m.other_row_id, m.other_price_per_kg, other_mass)) AS members"
+    masses = lookup(stops.df, snapshot(unsure.select(*keys).distinct()), keys, "semi")
+    levels = [snapshot(masses.selectExpr(*run, "other_mass AS low", "other_mass AS high", members), last="max(place)")]
+    while levels[-1].metrics["last"]:
+        longer = derive(levels[-1].df, place=f"place DIV {_FAN_OUT}")
+        smallest = f"slice(sort_array(flatten(collect_list(members))), 1, {count})"
+        merged = aggregate(longer, run, low="min(low)", high="max(high)", members=smallest)
+        levels.append(snapshot(merged, last="max(place)"))
+
+    candidates = [unsure.selectExpr(*probe, "inline(best)").drop("match_rank")]
+    opened = unsure.selectExpr(*probe, "array_max(best.mass_gap) AS last_gap", "0L AS place")
+    within = f"greatest({_gap('low')}, {_gap('high')}) <= last_gap"
+    for level in reversed(levels):
+        met = lookup(opened, level, run, "inner").where(f"{_gap('least(greatest(net_mass, low), high)')} <= last_gap")
+        met = snapshot(met).df
+        taken = met.where(within).selectExpr(*probe, "inline(members)")
+        candidates.append(derive(taken, mass_gap=_gap("other_mass")).drop("other_mass"))
+        parts = f"explode(sequence(place * {_FAN_OUT}, place * {_FAN_OUT} + {_FAN_OUT - 1})) AS place"
+        opened = met.where(f"NOT {within}").selectExpr(*probe, "last_gap", parts)
+    distinct = reduce(DataFrame.unionByName, candidates).distinct()
+    ranked = first_rows(distinct, probe, "mass_gap, other_row_id", count, "match_rank")
+    return aggregate(ranked, probe, best=f"sort_array(collect_list({_MATCH}))")
 
 
 def duty_gaps(scored: DataFrame, tariff: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import itertools
 import math
 from collections.abc import Sequence
 from dataclasses import replace
+from fractions import Fraction
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -141,7 +142,7 @@ def sweep_injection(
     """Precision and recall for each share of anomalies and each depth of the borderline ones."""
 
     def trial(percent: int, tenths: int) -> DataFrame:
-        injection = replace(settings.injection, share=percent / 100, borderline_factor=tenths / 10)
+        injection = replace(settings.injection, share=Fraction(percent, 100), borderline_factor=tenths / 10)
         metrics = run_trial(cleaned, replace(settings, injection=injection), columns=[]).metrics
         return metrics.selectExpr(f"{percent} AS anomaly_percent", f"{tenths} AS factor_tenths", "*")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from fractions import Fraction
 
 UNKNOWN = "UNKNOWN"
 
@@ -90,7 +91,7 @@ class ModelSettings:
 class InjectionSettings:
     """How labelled anomalies are planted in a copy of the table to measure the detector."""
 
-    share: float = 0.12
+    share: float | Fraction = 0.12
     seed: int = 42
     undervaluation_range: tuple[float, float] = (0.3, 0.7)
     noise_deviation: float = 0.35

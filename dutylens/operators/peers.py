@@ -68,7 +68,7 @@ def peer_shapes(priced: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def peer_statistics(priced: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Per group, :data:`PEER_STATISTICS` with the skewness and Gaussian flag, in one shuffle."""
+    """Per group, :data:`PEER_STATISTICS` with the skewness and Gaussian flag."""
     keys = settings.peer_keys
     groups = group_quantiles(priced, keys, "price_per_kg", QUARTILES, peer_count="count(price_per_kg)", **MOMENTS)
     return describe_moments(groups, settings.gaussian).selectExpr(
@@ -97,11 +97,14 @@ def peer_table(priced: DataFrame, settings: Settings = DEFAULTS) -> Sized:
     return snapshot(peer_statistics(priced, settings), **gate_figures(settings.gaussian))
 
 
-def attach_peers(rows: DataFrame, peers: Sized, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add each row's peer statistics. An unknown group has NULL ones and is not Gaussian."""
+def attach_peers(rows: DataFrame, peers: Sized, settings: Settings = DEFAULTS, own: bool = False) -> DataFrame:
+    """Add each row's peer statistics. An unknown group has NULL ones and is not Gaussian.
+
+    If the statistics are the rows' ``own``, they tell the hot groups. Other rows are probed for
+    theirs, which a stream does not allow, so streaming jobs attach peers batch by batch.
+    """
     statistics = peers.narrowed(peers.df.drop("peer_skewness"))
-    # New rows can have other hot groups than the stored ones, but a stream cannot be probed for them.
-    attached = lookup(rows, statistics, settings.peer_keys, weight="peer_count" if rows.isStreaming else None)
+    attached = lookup(rows, statistics, settings.peer_keys, weight="peer_count" if own or rows.isStreaming else None)
     return derive(attached, peer_gaussian_ok="coalesce(peer_gaussian_ok, false)")
 
 

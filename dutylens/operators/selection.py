@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,14 +23,21 @@ from dutylens.operators.quantiles import group_quantiles
 from dutylens.workspace import snapshot
 
 
-def top_count(rows: int, share: float) -> int:
-    """How many of ``rows`` make up the top ``share``: rounded up, and at least one if any."""
+def top_count(rows: int, share: float | Fraction) -> int:
+    """How many of ``rows`` make up the top ``share``: rounded up, and at least one if any.
+
+    A float is multiplied as a double, so 0.07 of 100 rows are 8. A fraction is exact.
+    """
     return min(rows, max(1, math.ceil(rows * share)))
 
 
-def top_count_formula(rows: str, share: float) -> str:
+def top_count_formula(rows: str, share: float | Fraction) -> str:
     """:func:`top_count` as SQL text."""
-    return f"least({rows}, greatest(1, ceil({rows} * {double(share)})))"
+    if isinstance(share, Fraction):
+        rounded_up = f"({rows} * {share.numerator}L + {share.denominator - 1}) DIV {share.denominator}"
+    else:
+        rounded_up = f"ceil({rows} * {double(share)})"
+    return f"least({rows}, greatest(1, {rounded_up}))"
 
 
 def top_conditions(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,7 +30,7 @@ def _labelled(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 @job
 def evaluate_ranking(spark: SparkSession, data_dir: str, percents: Sequence[int] = (1, 2, 5, 10, 20, 50)) -> DataFrame:
     """Precision and recall of the model-free ranking at several inspection budgets."""
-    shares = [percent / 100 for percent in percents]
+    shares = [Fraction(percent, 100) for percent in percents]
     measured = metrics.precision_and_recall(
         _labelled(spark, data_dir, "risk_score"), ["risk_score"], "label", shares, DEFAULTS.id_columns
     )

@@ -82,7 +82,7 @@ def among_peers(cleaned: DataFrame, settings: Settings = DEFAULTS, reread: bool
     """
     featured = with_features(cleaned, settings)
     peers = peer_table(featured, settings)
-    rows = attach_peers(featured, peers, settings)
+    rows = attach_peers(featured, peers, settings, own=True)
     return snapshot(rows).df if reread and not fits_broadcast(peers) else rows, peers
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import sys
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -19,7 +20,7 @@ from dutylens.operators.ordering import with_running_totals
 from dutylens.operators.quantiles import group_quantiles, table_medians, table_quantiles
 from dutylens.operators.ranks import with_minmax_scale, with_percentile_ranks, with_ranks
 from dutylens.operators.sampling import exact_sample
-from dutylens.operators.selection import flag_top_share, top_count
+from dutylens.operators.selection import flag_top_share, top_count, top_count_formula
 from dutylens.workspace import measure
 from tests.support import assert_close, column, table_of
 
@@ -100,6 +101,13 @@ def test_ties_go_to_the_smaller_of_composite_text_ids(cramped):
     assert sorted(row[:2] for row in flagged) == [("a", n) for n in range(20)] + [("b", 0), ("b", 1)]
 
 
+def test_a_percentage_given_as_a_fraction_is_counted_exactly(spark):
+    share = Fraction(7, 100)
+    counts = spark.range(201).selectExpr("id", f"{top_count_formula('id', share)} AS k")
+    assert column(counts, "k", "id") == [top_count(rows, share) for rows in range(201)]
+    assert [top_count(rows, share) for rows in (100, 101, 200)] == [7, 8, 14]
+
+
 def test_top_count():
     assert [top_count(rows, 0.05) for rows in (0, 1, 20, 21, 10**12)] == [0, 1, 1, 2, 5 * 10**10]
 
