@@ -1,4 +1,4 @@
-"""Command line: ``python -m dutylens run INPUT OUTPUT`` and ``python -m dutylens uploads``."""
+"""Command line: ``python -m dutylens run|uploads|audit INPUT OUTPUT``."""
 
 from __future__ import annotations
 
@@ -12,13 +12,18 @@ from dutylens import production
 from dutylens.config import ALGORITHMS, DEFAULTS, InjectionSettings, ModelSettings, Settings
 from dutylens.operators.cleaning import MissingColumnsError
 from dutylens.session import build_session
-from dutylens.sources.uploads import read_upload_folder
+from dutylens.sources.csv_files import MalformedCsvError, audit_records
+from dutylens.sources.csv_records import records_of_files
+from dutylens.sources.uploads import parse_folder
 
 
 def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("input", help="file or folder to read")
-    shared.add_argument("output", type=lambda path: path.rstrip("/"), help="folder that receives the results")
+    paths = argparse.ArgumentParser(add_help=False)
+    paths.add_argument("input", help="file or folder to read")
+    paths.add_argument("output", type=lambda path: path.rstrip("/"), help="folder that receives the results")
+    strict = argparse.ArgumentParser(add_help=False)
+    strict.add_argument("--strict", action="store_true", help="fail on a malformed CSV record, writing nothing")
+    shared = argparse.ArgumentParser(add_help=False, parents=[paths])
     shared.add_argument("--flagged-share", type=float, default=DEFAULTS.flagged_share)
     shared.add_argument("--peer-keys", nargs="+", default=DEFAULTS.peer_keys)
     shared.add_argument("--algorithm", choices=ALGORITHMS, default=DEFAULTS.model.algorithm)
@@ -28,14 +33,10 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="dutylens", description="Flag risky customs declarations.")
     commands = parser.add_subparsers(dest="command", required=True)
-    run = commands.add_parser("run", parents=[shared], help="score a table and measure the detector")
+    run = commands.add_parser("run", parents=[shared, strict], help="score a table and measure the detector")
     run.add_argument("--format", choices=("parquet", "csv"), help="by default, the content decides")
-    run.add_argument(
-        "--single-line",
-        action="store_true",
-        help="the CSV has no quoted line breaks, so large files can be read in parallel",
-    )
     commands.add_parser("uploads", parents=[shared], help="score CSV files of differing layouts")
+    commands.add_parser("audit", parents=[paths, strict], help="check every record of CSV files")
     return parser
 
 
@@ -48,28 +49,31 @@ def _settings(options: argparse.Namespace) -> Settings:
     )
 
 
+def _execute(options: argparse.Namespace, settings: Settings) -> dict:
+    spark = build_session()
+    if options.command == "audit":
+        audited = audit_records(records_of_files(spark, options.input)[0], options.output, options.strict)
+        return dict(audited.groupBy("status").count().collect())
+    if options.command == "uploads":
+        export = production.export_uploads(parse_folder(spark, options.input), options.output, settings)
+        return {"rows_scored": export.scores.row_count, "output": export.path}
+    return asdict(production.run(spark, options.input, options.output, settings, options.format, options.strict))
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and print its summary as JSON."""
     parser = _parser()
     options = parser.parse_args(arguments)
     try:
-        settings = _settings(options)
+        settings = DEFAULTS if options.command == "audit" else _settings(options)
     except ValueError as error:
         parser.error(str(error))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("dutylens").setLevel(logging.INFO)
-    spark = build_session()
-    if options.command == "uploads":
-        uploads = read_upload_folder(spark, options.input)
-        export = production.export_uploads(uploads, options.output, settings)
-        summary = {"rows_scored": export.scores.row_count, "output": export.path}
-    else:
-        try:
-            source = (options.format, not options.single_line)
-            summary = asdict(production.run(spark, options.input, options.output, settings, *source))
-        except MissingColumnsError as error:
-            parser.error(str(error))
-    print(json.dumps(summary, indent=2))
+    try:
+        print(json.dumps(_execute(options, settings), indent=2))
+    except (MissingColumnsError, MalformedCsvError) as error:
+        parser.error(str(error))
 
 
 if __name__ == "__main__":

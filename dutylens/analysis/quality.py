@@ -5,13 +5,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from dutylens.config import UNKNOWN
-from dutylens.functions.sql import aggregate, derive, text
+from dutylens.functions.numbers import finite, parse_number
+from dutylens.functions.sql import aggregate, computed_once, derive, quoted, records, text
 from dutylens.operators.joins import lookup
 from dutylens.workspace import snapshot
 
 PRODUCT_CODE_LENGTH = 6
 
 
+def column_profiles(raw: DataFrame) -> DataFrame:
+    """One row per text column. Values are counted first, so each distinct one is parsed only once."""
+    names = [name for name, kind in raw.dtypes if kind == "string"]
+    cells = raw.selectExpr(records({"column_name": text(name), "value": quoted(name)} for name in names))
+    nothing = records({"column_name": text(name), "value": "string(NULL)", "rows": "0L"} for name in names)
+    values = aggregate(cells, ["column_name", "value"], rows="count(*)")
+    values = values.union(raw.sparkSession.sql(f"SELECT {nothing}"))
+    values = computed_once(derive(derive(values, number=parse_number("value")), number=finite("number")), ["number"])
+
+    def rows_where(condition: str) -> str:
+        return f"sum(IF({condition}, rows, 0))"
+
+    is_integer = "value NOT RLIKE '[.eE]' AND try_cast(value AS BIGINT) IS NOT NULL"
+    return aggregate(
+        values,
+        ["column_name"],
+        inferred_type=f"""CASE WHEN count(value) = 0 THEN 'empty' WHEN count(number) < count(value) THEN 'string'
+            WHEN count_if({is_integer}) = count(value) THEN 'bigint' ELSE 'double' END""",
+        null_count=rows_where("value IS NULL"),
+        distinct_count="count(value)",
+        number_count=rows_where("number IS NOT NULL"),
+        leading_zero_count=rows_where("number IS NOT NULL AND value RLIKE '^ *[+-]?0[0-9]'"),
+        min_number="min(number)",
+        max_number="max(number)",
+        top_non_number="min(IF(value IS NOT NULL AND number IS NULL, struct(-rows, value), NULL)).value",
+    )
+
+
 def outcomes_by_office(rows: DataFrame) -> DataFrame:
     """Count rows that carry a cleaning ``outcome`` by office, with each count's share of it."""
     offices = derive(rows, office_id=f"coalesce(office_id, {text(UNKNOWN)})")

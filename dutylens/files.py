@@ -6,7 +6,7 @@ import json
 import re
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -38,6 +38,31 @@ def marked_folders(spark: SparkSession, parent: str, marker: str) -> list[str]:
     return sorted(status.getPath().getParent().getName() for status in found)
 
 
+def folder_sizes(spark: SparkSession, parent: str) -> dict[str, int]:
+    """The bytes in each folder of ``parent``, by its name."""
+    system, location = _locate(spark, parent)
+    folders = (status.getPath() for status in system.listStatus(location) if status.isDirectory())
+    return {folder.getName(): system.getContentSummary(folder).getLength() for folder in folders}
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """Column ``file``: every file that Spark listed for a scan, empty ones too. The list stays in the JVM."""
+    spark = scan.sparkSession
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("file")
+
+
+def scanned_folders(df: DataFrame) -> set[str]:
+    """The last part of each path that a plan was told to read, however many files lie below it."""
+    as_list = df.sparkSession._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    names = set()
+    for leaf in as_list(df._jdf.queryExecution().analyzed().collectLeaves()):
+        if leaf.nodeName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+            names.update(path.getName() for path in as_list(leaf.relation().location().rootPaths()))
+    return names
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write a small JSON document."""
     system, location = _locate(spark, path)

@@ -17,14 +17,42 @@ from dutylens.operators.joins import lookup
 from dutylens.operators.peers import PEER_STATISTICS, peer_statistics
 from dutylens.scoring import flag_within, score
 from dutylens.sources.stores import AppendTable, KeyedTable
-from dutylens.sources.tables import DECLARATION_SCHEMA
-from dutylens.workspace import concurrently, scratch_scope, snapshot
+from dutylens.sources.tables import DECLARATION_FIELDS, DECLARATION_SCHEMA
+from dutylens.workspace import concurrently, measure, scratch_scope, snapshot
 
 
 def _latest(df: DataFrame, version: str) -> DataFrame:
     return aggregate(df, ["declaration_id"], _row=f"max_by(struct(*), {version})").select("_row.*")
 
 
+def current_versions(
+    history: DataFrame, records: DataFrame, deliveries: DataFrame, feed: DataFrame, set_aside: str
+) -> DataFrame:
+    """The version of each declaration that stands, as filed, with its ``source``.
+
+    Uploaded ``records`` follow the history in the order of their ``deliveries``, and messages follow
+    both. Rows without a usable id are written to the folder ``set_aside``, replacing earlier ones.
+    """
+    fields = [f"string({name}) AS {name}" for name in DECLARATION_FIELDS if name != "declaration_id"]
+
+    def versions(rows: DataFrame, source: str, order: str, cancelled: str = "false") -> DataFrame:
+        marks = (f"'{source}' AS source", f"{order} AS {source}_order", f"{cancelled} AS cancelled")
+        return rows.selectExpr("declaration_id", *fields, *marks)
+
+    timed = lookup(records, measure(deliveries.select("file_id", "received_at")), ["file_id"])
+    is_number = r"declaration_id RLIKE r'\A[0-9]{1,18}\z'"
+    numbered = derive(timed, declaration_id=f"IF({is_number}, bigint(declaration_id), NULL)")
+    stored = versions(history, "history", "row_id").unionByName(
+        versions(numbered, "upload", "struct(received_at, file_id, record_no)"), allowMissingColumns=True
+    )
+    stored.where("declaration_id IS NULL").drop("cancelled").write.mode("overwrite").parquet(set_aside)
+    every = stored.unionByName(versions(feed, "feed", VERSION, IS_CANCELLATION), allowMissingColumns=True)
+    # NULL sorts first, so any message outranks any upload, and any upload the history.
+    orders = ("feed_order", "upload_order", "history_order")
+    latest = _latest(every.where("declaration_id IS NOT NULL"), f"struct({', '.join(orders)})")
+    return snapshot(latest.where("NOT cancelled").drop("cancelled", *orders)).df
+
+
 class CurrentDeclarations:
     """The latest version of every declaration, as filed.
 

@@ -16,7 +16,7 @@ from dutylens.config import DEFAULTS, UNKNOWN, Settings
 from dutylens.functions.numbers import finite, parse_number
 from dutylens.functions.sql import computed_once, derive, double, quoted
 from dutylens.operators.quantiles import table_medians
-from dutylens.workspace import snapshot
+from dutylens.workspace import scratch_scope, snapshot
 
 REQUIRED_COLUMNS = ("declaration_id", "product_code", "origin", "net_mass", "item_price")
 FILLED_MEASURES = ("net_mass", "item_price")
@@ -35,10 +35,14 @@ class MissingColumnsError(ValueError):
 
 @dataclass(frozen=True)
 class Cleaned:
-    """Cleaned rows, and the medians that filled them and can fill later filings too."""
+    """Cleaned rows, and the medians that filled them and can fill later filings too.
+
+    ``raw_ids`` are the columns that lead from a cleaned row back to its raw one.
+    """
 
     rows: DataFrame
     medians: dict[str, float]
+    raw_ids: tuple[str, ...]
 
 
 def require_columns(df: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
@@ -126,7 +130,7 @@ def prepare(raw: DataFrame, settings: Settings = DEFAULTS, carry: Sequence[str]
     narrow = raw.selectExpr(*(quoted(name) for name in raw.columns if name in (*needed, *carry)))
     parsed = snapshot(_parse(narrow, settings.peer_keys)).df
     medians = fill_medians(parsed)
-    return Cleaned(_complete(parsed, medians), medians)
+    return Cleaned(_complete(parsed, medians), medians, settings.id_columns)
 
 
 def with_outcome(raw: DataFrame, medians: Mapping[str, float], settings: Settings = DEFAULTS) -> DataFrame:
@@ -143,5 +147,6 @@ def with_outcome(raw: DataFrame, medians: Mapping[str, float], settings: Setting
 
 
 def history_medians(raw: DataFrame, settings: Settings = DEFAULTS) -> dict[str, float]:
-    """The fill medians that cleaning finds in raw declarations."""
-    return fill_medians(_parse(require_columns(raw), settings.peer_keys))
+    """The fill medians that cleaning finds in raw declarations, whose text is parsed once for all passes."""
+    with scratch_scope():
+        return fill_medians(snapshot(_parse(require_columns(raw), settings.peer_keys).select(*FILLED_MEASURES)).df)

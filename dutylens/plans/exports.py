@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dutylens import production
+from dutylens import maintenance, production
 from dutylens.config import DEFAULTS, Settings
-from dutylens.plans.inputs import declarations
+from dutylens.plans.inputs import declarations, parsed_uploads
 from dutylens.sources.tables import read_table, table_path
+from dutylens.sources.uploads import load_and_report
 from dutylens.workspace import job, output_folder
 
 _GOODS = ("declaration_id", "product_code", "origin")
 _MEASURES = ("net_mass", "item_price")
-_VERDICT = ("residual_score_norm", "iqr_score_norm", "rarity_score_norm", "risk_score", "explanation")
+_NORMS = ("residual_score_norm", "iqr_score_norm", "rarity_score_norm")
+_VERDICT = (*_NORMS, "risk_score", "explanation")
 
 
 @job
@@ -43,21 +45,60 @@ def files_to_flagged_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Score the records of all uploaded files as one table and write the riskiest as CSV."""
-    uploads = read_table(spark, data_dir, "declaration_files")
-    rows = production.export_uploads(uploads, output_folder(spark, output_dir), settings).rows
+    rows = production.export_uploads(parsed_uploads(spark, data_dir), output_folder(spark, output_dir), settings).rows
     signals = ("peer_count", "z_score", "iqr_score")
     return rows.select("file_id", "record_no", *_GOODS, *_MEASURES, *signals, *_VERDICT)
 
 
+@job
+def repeatable_csv_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    csv_path: str | None = None,
+) -> DataFrame:
+    """Score the uploads, or the files at ``csv_path``, and an injected copy, alike on any cluster."""
+    parsed = parsed_uploads(spark, data_dir, csv_path)
+    return production.score_uploads_twice(parsed, output_folder(spark, output_dir), settings).select(
+        *("file_id", "record_no", production.POSITION, "product_code", "origin", *_MEASURES, "gaussian_valid"),
+        *("z_score", "z_score_norm", "iqr_score", "rarity_score", "residual_score"),
+        *("risk_score", "flag", "explanation"),
+        *("kind", "injected_price", "injected_residual_score", "injected_risk_score", "injected_flag"),
+    )
+
+
+@job
+def rescore_current_declarations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The nightly run: score and publish the current version of every declaration, from any source."""
+    folder = output_folder(spark, output_dir)
+    current = maintenance.current_versions(
+        declarations(spark, data_dir),
+        load_and_report(parsed_uploads(spark, data_dir), folder),
+        read_table(spark, data_dir, "declaration_files"),
+        read_table(spark, data_dir, "declaration_feed"),
+        f"{folder}/without_id",
+    )
+    by_declaration = replace(settings, id_columns=("declaration_id",))
+    return production.publish_scores(current, folder, by_declaration, ["source", "tax_rate"]).select(
+        *("declaration_id", "source", "product_code", "origin", "tax_rate", *_MEASURES),
+        *("peer_count", "peer_median_price", "z_score", "iqr_score", "residual", *_NORMS),
+        *("risk_score", "flag", "explanation"),
+    )
+
+
 def full_run_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Run the whole job and return its figures as one row.
 
-    The models that ran and the two output locations are logged and written to ``summary.json``.
+    The models that ran, the rejected records and the two output locations are in ``summary.json``.
     """
     location = table_path(data_dir, "declarations")
     summary = asdict(production.run(spark, location, output_folder(spark, output_dir), settings))
+    del summary["records_rejected"]
     figures = [F.lit(value).alias(name) for name, value in summary.items() if not isinstance(value, str)]
     counts = ("rows_scored", "production_flagged", "injected_flagged")
     row = spark.range(0, 1, 1, 1).select(*figures)

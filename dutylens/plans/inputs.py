@@ -12,6 +12,7 @@ from dutylens.operators.features import with_price_features
 from dutylens.operators.feed import clean_messages
 from dutylens.scoring import prepare_for_model, score
 from dutylens.sources.tables import read_table
+from dutylens.sources.uploads import parse_folder, parse_uploads
 
 # Learned jobs train on declarations before this day and are tested on those from it on.
 FIRST_TEST_DAY = datetime.date(2024, 7, 1)
@@ -22,6 +23,13 @@ def declarations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "declarations")
 
 
+def parsed_uploads(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
+    """The uploads of the data folder, or else the CSV file or files at ``csv_path``."""
+    if csv_path:
+        return parse_folder(spark, csv_path)
+    return parse_uploads(read_table(spark, data_dir, "declaration_files"))
+
+
 def uncleaned_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the history with its numbers read and its price features; none is dropped."""
     return with_price_features(coerce_numeric(declarations(spark, data_dir)))

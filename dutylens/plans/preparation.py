@@ -11,7 +11,7 @@ from dutylens.models.imputation import category_fills
 from dutylens.operators.cleaning import SURVIVES, clean, history_medians, with_outcome
 from dutylens.operators.features import DATE_PARTS, PRICE_FEATURES, with_date_parts
 from dutylens.operators.sampling import exact_sample
-from dutylens.plans.inputs import cleaned_history, declarations, uncleaned_prices
+from dutylens.plans.inputs import cleaned_history, declarations, parsed_uploads, uncleaned_prices
 from dutylens.sources import uploads
 from dutylens.sources.tables import read_table
 from dutylens.workspace import job, output_folder
@@ -23,6 +23,7 @@ def validate_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.select("file_id", "file_name", "is_valid", "missing_columns")
 
 
+@job
 def load_declaration_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_folder: str | None = None
 ) -> DataFrame:
@@ -30,12 +31,12 @@ def load_declaration_files(
 
     The files and records left out are written to ``rejected_uploads``, each with its reason.
     """
-    if csv_folder:
-        delivered = uploads.read_upload_folder(spark, csv_folder)
-    else:
-        delivered = read_table(spark, data_dir, "declaration_files")
-    uploads.report_rejections(delivered, output_folder(spark, output_dir))
-    return uploads.load_records(delivered)
+    return uploads.load_and_report(parsed_uploads(spark, data_dir, csv_folder), output_folder(spark, output_dir))
+
+
+def profile_input_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per text column, the type it could have, what is missing or no number, and what a number would damage."""
+    return quality.column_profiles(declarations(spark, data_dir))
 
 
 def clean_declarations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

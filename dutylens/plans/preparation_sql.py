@@ -1,6 +1,6 @@
 """What the loading, checking and cleaning jobs return, in DuckDB SQL."""
 
-from dutylens.plans.inputs_sql import CLEANED, DAY, PARSED, UNCLEANED, statement
+from dutylens.plans.inputs_sql import CLEANED, DAY, PARSED, UNCLEANED, number, statement
 
 CLEAN_DECLARATIONS = statement(CLEANED, "SELECT * EXCLUDE (imputed, price_per_kg, log_price, day) FROM cleaned")
 
@@ -70,3 +70,23 @@ IMPUTE_CATEGORIES = f"""
         coalesce(product_code, {_COMMONEST.format("product_code")}, 'UNKNOWN') AS product_frequent,
         coalesce(origin, {_COMMONEST.format("origin")}, 'UNKNOWN') AS origin_frequent
     FROM declarations"""
+
+_TEXT_COLUMNS = "SELECT column_name FROM (DESCRIBE declarations) WHERE column_type = 'VARCHAR'"
+
+PROFILE_INPUT_COLUMNS = statement(
+    """cells AS (
+        FROM (SELECT COLUMNS(*)::TEXT FROM declarations)
+        UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*))))""",
+    f"""read AS (
+        SELECT *, {number("value")} AS number, count(*) OVER (PARTITION BY column_name, value) AS times FROM cells)""",
+    f"""SELECT column_name,
+        CASE WHEN count(value) = 0 THEN 'empty' WHEN count(number) < count(value) THEN 'string'
+            WHEN bool_and(value ~ ' *[+-]?[0-9]+ *') AND count(try_cast(value AS BIGINT)) = count(value) THEN 'bigint'
+            ELSE 'double' END AS inferred_type,
+        count(times) - count(value) AS null_count, count(DISTINCT value) AS distinct_count,
+        count(number) AS number_count,
+        count(number) FILTER (regexp_matches(value, '^ *[+-]?0[0-9]')) AS leading_zero_count,
+        min(number) AS min_number, max(number) AS max_number,
+        first(value ORDER BY times DESC, value) FILTER (value IS NOT NULL AND number IS NULL) AS top_non_number
+    FROM ({_TEXT_COLUMNS}) LEFT JOIN read USING (column_name) GROUP BY column_name""",
+)

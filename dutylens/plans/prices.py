@@ -6,19 +6,19 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dutylens.analysis.drift import feature_drift
 from dutylens.config import DEFAULTS, ModelSettings, Settings
 from dutylens.functions.sql import double, named
 from dutylens.models import validation
 from dutylens.models.contributions import feature_contributions
 from dutylens.models.encoding import fit_encoding, slot_column
-from dutylens.models.imputation import NUMERIC_FEATURES
+from dutylens.models.imputation import NUMERIC_FEATURES, filled
 from dutylens.models.novelty import NOVELTY_INPUTS, with_novelty
-from dutylens.models.price_model import EXPECTED, PriceModel, fit_price_model
+from dutylens.models.price_model import EXPECTED, PriceModel, fit_imputation, fit_price_model
 from dutylens.models.pricer import saved_pricer
 from dutylens.operators.cleaning import clean, impute
 from dutylens.operators.features import DATE_PARTS, with_price_features
-from dutylens.operators.peers import attach_peers
-from dutylens.operators.quantiles import table_medians
+from dutylens.operators.peers import attach_peers, peer_shapes
 from dutylens.operators.ranks import with_percentile_ranks
 from dutylens.operators.risk import flagged_rows
 from dutylens.plans.inputs import (
@@ -30,16 +30,12 @@ from dutylens.plans.inputs import (
 )
 from dutylens.scoring import among_peers, prepare_for_model, score, with_features
 from dutylens.sources.tables import read_table
-from dutylens.sources.uploads import load_records
+from dutylens.sources.uploads import loaded_records, parse_uploads
 from dutylens.workspace import job, output_folder, snapshot
 
 _RESIDUALS = ("log_price_per_kg", EXPECTED, "residual", "residual_score")
 
 
-def _feature_medians(rows: DataFrame) -> dict[str, float]:
-    return dict.fromkeys(NUMERIC_FEATURES, 0.0) | table_medians(rows, NUMERIC_FEATURES)
-
-
 def _fit_history(spark: SparkSession, data_dir: str, options: ModelSettings) -> tuple[DataFrame, PriceModel]:
     """The cleaned rows with the residuals of a model fitted on them, which names itself on them."""
     settings = Settings(model=options)
@@ -75,10 +71,14 @@ def dated_expected_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price model's training table: every cleaned row's features, gaps filled, and its target."""
+    """The price model's training table: every cleaned row's features, gaps filled, and its target.
+
+    A feature without any value, which the model leaves out, stays NULL.
+    """
     rows, _ = among_peers(cleaned_history(spark, data_dir, "tax_rate").rows, reread=True)
-    complete = impute(rows, _feature_medians(rows))
-    return complete.select("row_id", *NUMERIC_FEATURES, *DEFAULTS.peer_keys, "log_price_per_kg")
+    imputation, _, _ = fit_imputation(rows)
+    used = dict.fromkeys(NUMERIC_FEATURES, double(None)) | {name: filled(name) for name in imputation.features}
+    return imputation.apply(rows).selectExpr("row_id", *named(used), "log_price_per_kg")
 
 
 @job
@@ -88,7 +88,8 @@ def encode_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, peers = among_peers(history.rows, reread=True)
     encoding = fit_encoding(peers.df, NUMERIC_FEATURES, DEFAULTS.peer_keys, weight="peer_count")
     filings = attach_peers(with_price_features(cleaned_feed(spark, data_dir, history)), peers)
-    return encoding.with_slots(impute(filings, _feature_medians(rows))).selectExpr(
+    medians = dict.fromkeys(NUMERIC_FEATURES, 0.0) | fit_imputation(rows)[0].medians
+    return encoding.with_slots(impute(filings, medians)).selectExpr(
         "message_id",
         *NUMERIC_FEATURES,
         f"{slot_column('product_code')} AS product_slot",
@@ -97,11 +98,22 @@ def encode_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def model_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model input, how far the feed's filings have drifted from the history, to know when to retrain."""
+    history = cleaned_history(spark, data_dir, "tax_rate")
+    shapes = snapshot(peer_shapes(with_price_features(history.rows)))
+    before = attach_peers(with_price_features(history.rows), shapes, own=True)
+    after = attach_peers(with_price_features(cleaned_feed(spark, data_dir, history)), shapes)
+    numbers = ["log_price_per_kg", *(name for name in NUMERIC_FEATURES if name != "log_mass")]
+    return feature_drift(before, after, numbers, DEFAULTS.peer_keys)
+
+
 @job
 def score_with_saved_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Uploaded records priced by a model that is trained once on the history, saved and reloaded."""
     pricer = saved_pricer(declarations(spark, data_dir), output_folder(spark, output_dir))
-    records = load_records(read_table(spark, data_dir, "declaration_files"))
+    records = loaded_records(parse_uploads(read_table(spark, data_dir, "declaration_files")))
     return pricer.price(clean(records, pricer.settings, pricer.medians)).select(
         "file_id", "record_no", "peer_count", "log_price_per_kg", EXPECTED, "residual_score"
     )

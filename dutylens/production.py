@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
@@ -10,21 +11,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dutylens import files
 from dutylens.config import DEFAULTS, Settings
-from dutylens.functions.sql import quoted
+from dutylens.functions.sql import derive, quoted
 from dutylens.operators.cleaning import Cleaned, clean, require_columns
 from dutylens.operators.joins import ONE_ROW_PER_KEY, fits_broadcast, lookup
+from dutylens.operators.ordering import with_position
 from dutylens.operators.risk import flagged_rows
+from dutylens.operators.sieve import sieve
 from dutylens.scoring import Scores, prepare_for_model, run_trial, score
-from dutylens.sources.csv_files import export_csv, read_declarations_csv
-from dutylens.sources.uploads import load_records, report_rejections
-from dutylens.workspace import concurrently, measure, scratch_scope, snapshot
+from dutylens.sources.csv_files import export_csv, quarantine, read_declarations_csv
+from dutylens.sources.uploads import load_and_report
+from dutylens.workspace import concurrently, scratch_scope, snapshot
 
 log = logging.getLogger(__name__)
 
 FLAGGED_FOLDER = "flagged_declarations"
 INJECTED_FOLDER = "flagged_injected"
+SCORED_FOLDER = "scored_declarations"
 SUMMARY_FILE = "summary.json"
 
+POSITION = "row_position"
+_UPLOAD_IDS = ("file_id", "record_no")
+
 
 @dataclass(frozen=True)
 class Export:
@@ -47,22 +54,30 @@ class RunSummary:
     injected_gate: bool
     precision_at_k: float
     recall_at_k: float
+    records_rejected: int
     production_model: str
     injected_model: str
     production_output: str
     injected_output: str
 
 
+def by_position(cleaned: Cleaned, order: Sequence[str], settings: Settings) -> tuple[Cleaned, Settings]:
+    """The rows with a gapless ``row_position`` from 0, and settings in which that decides ties and draws.
+
+    The same records in the same order then give the same answer, however they were divided into files.
+    """
+    numbered = derive(with_position(cleaned.rows, [], order, POSITION), **{POSITION: f"{POSITION} - 1"})
+    return replace(cleaned, rows=snapshot(numbered).df), replace(settings, id_columns=(POSITION,))
+
+
 def _export(raw: DataFrame, cleaned: Cleaned, scores: Scores, path: str, settings: Settings) -> Export:
     """Write the flagged rows with all input columns, which rejoin only now, and only for them."""
-    ids = settings.id_columns
-    flagged = snapshot(flagged_rows(scores.rows))
+    ids = cleaned.raw_ids
+    flagged = snapshot(flagged_rows(scores.rows).drop(*(name for name in settings.id_columns if name not in ids)))
     scored = flagged.df.columns
+    if not fits_broadcast(flagged):
+        raw = sieve(raw, flagged.df.selectExpr(*map(quoted, ids)))
     others = clean(raw, settings, cleaned.medians).drop(*(name for name in scored if name not in ids))
-    flagged_ids = measure(flagged.df.selectExpr(*map(quoted, ids)))
-    if not fits_broadcast(flagged) and fits_broadcast(flagged_ids):
-        # This spares all unflagged rows the shuffle.
-        others = lookup(others, flagged_ids, ids, "semi")
     whole = lookup(others, flagged, ids, "inner", weight=ONE_ROW_PER_KEY)
     columns = map(quoted, dict.fromkeys([*raw.columns, *scored]))
     written = export_csv(whole.selectExpr(*columns), path)
@@ -89,27 +104,45 @@ def export_injected(
     return replace(written, metrics=trial.metrics)
 
 
-def export_uploads(uploads: DataFrame, output_dir: str, settings: Settings = DEFAULTS) -> Export:
-    """Score the records of CSV uploads as one table, and list what could not be loaded."""
-    report_rejections(uploads, output_dir)
-    raw = snapshot(load_records(uploads)).df
-    return export_flagged(raw, output_dir, replace(settings, id_columns=("file_id", "record_no")))
+def export_uploads(parsed: DataFrame, output_dir: str, settings: Settings = DEFAULTS) -> Export:
+    """Score the records of parsed CSV uploads as one table, and list what could not be loaded."""
+    return export_flagged(load_and_report(parsed, output_dir), output_dir, replace(settings, id_columns=_UPLOAD_IDS))
+
+
+def score_uploads_twice(parsed: DataFrame, output_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The scores of uploaded records, next to those of their anomaly-injected copies.
+
+    Records are numbered :func:`by_position`, in the order of file name, file and record. What could
+    not be loaded is listed in ``output_dir``, and the copy's precision and recall in ``summary.json``.
+    """
+    raw = load_and_report(parsed, output_dir, "file_name")
+    cleaned = prepare_for_model(raw, replace(settings, id_columns=_UPLOAD_IDS), ["file_name"])
+    cleaned, settings = by_position(cleaned, ["file_name", *_UPLOAD_IDS], settings)
+    rows = cleaned.rows.drop("file_name")
+    copied = {"item_price": "injected_price"} | {n: f"injected_{n}" for n in ("residual_score", "risk_score", "flag")}
+    scores, trial = concurrently(
+        raw.sparkSession, partial(score, rows, settings), partial(run_trial, rows, settings, ["kind", *copied])
+    )
+    summary = trial.metrics.first().asDict()
+    files.write_json(raw.sparkSession, f"{output_dir}/{SUMMARY_FILE}", summary)
+    log.info("The detector on the injected copy: %s", summary)
+    real = derive(scores.rows, gaussian_valid=str(scores.gaussian_valid))
+    return real.join(trial.scores.rows.withColumnsRenamed(copied), POSITION)
 
 
-def read_declarations(
-    spark: SparkSession, location: str, file_format: str | None = None, multiline: bool = True
-) -> DataFrame:
-    """Raw declarations from ``parquet`` or headed ``csv``; by default the content decides.
+def publish_scores(raw: DataFrame, output_dir: str, settings: Settings, carry: Sequence[str] = ()) -> DataFrame:
+    """Write all scored rows as a table and the flagged ones as CSV, and return the table as read back.
 
-    CSV is parsed once into a stored table, which also fixes its row numbers.
+    A rerun replaces both. The model that ran is logged, and named in the metadata of ``risk_score``.
     """
-    if (file_format or _guess_format(spark, location)) == "parquet":
-        return require_columns(spark.read.parquet(location))
-    return snapshot(require_columns(read_declarations_csv(spark, location, multiline))).df
+    export = export_flagged(raw, output_dir, settings, prepare_for_model(raw, settings, carry))
+    export.scores.rows.write.mode("overwrite").parquet(f"{output_dir}/{SCORED_FOLDER}")
+    return raw.sparkSession.read.parquet(f"{output_dir}/{SCORED_FOLDER}")
 
 
 def _guess_format(spark: SparkSession, location: str) -> str:
-    opening = spark.read.text(location).selectExpr("startswith(value, 'PAR1') AS is_parquet").first()
+    lines = spark.read.text(location, recursiveFileLookup=True)
+    opening = lines.selectExpr("startswith(value, 'PAR1') AS is_parquet").first()
     return "parquet" if opening and opening.is_parquet else "csv"
 
 
@@ -119,15 +152,23 @@ def run(
     output_dir: str,
     settings: Settings = DEFAULTS,
     file_format: str | None = None,
-    multiline: bool = True,
+    strict: bool = False,
 ) -> RunSummary:
     """The whole job: score and export the declarations, then measure the detector on a copy.
 
-    Both exports and ``summary.json`` go to ``output_dir``, and a rerun replaces them.
+    The input is ``parquet`` or headed ``csv``; by default its content decides. Both exports and
+    ``summary.json`` go to ``output_dir``, and a rerun replaces them. Malformed CSV records are
+    counted and quarantined there too, or end a ``strict`` run before it writes anything.
     """
     with scratch_scope():
-        raw = read_declarations(spark, location, file_format, multiline)
-        inputs = (raw, output_dir, settings, prepare_for_model(raw, settings))
+        if (file_format or _guess_format(spark, location)) == "parquet":
+            raw, rejected = require_columns(spark.read.parquet(location)), 0
+            cleaned = prepare_for_model(raw, settings)
+        else:
+            table = read_declarations_csv(spark, location, strict)
+            raw, rejected = table.rows, quarantine(table.rejected, output_dir)
+            cleaned, settings = by_position(prepare_for_model(raw, settings), settings.id_columns, settings)
+        inputs = (raw, output_dir, settings, cleaned)
         real, injected = concurrently(spark, partial(export_flagged, *inputs), partial(export_injected, *inputs))
         metrics = injected.metrics.first()
     summary = RunSummary(
@@ -138,6 +179,7 @@ def run(
         injected_gate=injected.scores.gaussian_valid,
         precision_at_k=metrics.precision_at_k,
         recall_at_k=metrics.recall_at_k,
+        records_rejected=rejected,
         production_model=real.scores.model.algorithm,
         injected_model=injected.scores.model.algorithm,
         production_output=real.path,

@@ -1,11 +1,26 @@
-"""Headed CSV files, written and read so that every text value survives unchanged."""
+"""Headed CSV files, written and read so that every text value survives and no record is lost unnoticed."""
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from dutylens.functions.sql import aggregate, derive, named, text
+from dutylens.operators.cleaning import REQUIRED_COLUMNS, MissingColumnsError
+from dutylens.operators.joins import lookup
+from dutylens.operators.ordering import with_running_totals
+from dutylens.sources.csv_dialect import IS_REJECTED, fields_of
+from dutylens.sources.csv_records import RECORD_COLUMNS, audit, records_of_files, with_status
 from dutylens.sources.tables import CSV_HEADERS
+from dutylens.workspace import snapshot
+
+log = logging.getLogger(__name__)
+
+QUARANTINE_FOLDER = "rejected_records"
 
 # RFC 4180: quotes are doubled, backslashes are ordinary and spaces belong to the value.
 _DIALECT = {
@@ -13,8 +28,6 @@ _DIALECT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-}
-_TIME_FORMATS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
@@ -23,33 +36,87 @@ _TIME_FORMATS = {
 _NEVER_WRITTEN = "\ufdd0"
 
 
-def read_declarations_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Raw declarations from CSV files of one layout and line ending, numbered by ``row_id`` in file order.
+class MalformedCsvError(ValueError):
+    """A strict read met a record that it would have had to leave out."""
+
+
+@dataclass(frozen=True)
+class CsvTable:
+    """The ``rows`` that were loaded, and the ``rejected`` records with their text, place and reason."""
+
+    rows: DataFrame
+    rejected: DataFrame
+
+
+def read_declarations_csv(spark: SparkSession, path: str, strict: bool = False) -> CsvTable:
+    """Raw declarations from a CSV file or a folder of them, read in parallel whatever the quoting.
 
     Everything is read as text, so codes keep their leading zeros and the country 'NA' stays a
-    country. Known headers get their column names and the others pass through. Spark can split a
-    large file over many tasks only if ``multiline`` is off, which needs files without quoted line
-    breaks.
+    country. Columns are matched by header; known ones get their names and the others pass through.
+    Unless the files have a ``row_id``, it counts the records from 0, file after file in path order.
+    A record with a broken quote or too many fields uses up its number and is rejected, or ends a
+    ``strict`` read. The missing fields of a short record are NULL.
+    """
+    _refuse_first_header_if_lacking(spark, path)
+    records, _ = records_of_files(spark, path)
+    header = fields_of("first(record) FILTER (WHERE record_no = 0)")
+    described = aggregate(records, ["file_id"], header=header, size="max(record_no)")
+    described = snapshot(derive(described, header=_column_names("header")))
+    spread = described.df.selectExpr("file_id", "posexplode(header) AS (place, name)")
+    columns = aggregate(spread, ["name"], first="min(struct(file_id, place))", files="count(*)")
+    files_with = dict(columns.orderBy("first").select("name", "files").collect())
+    _require(name for name, count in files_with.items() if count == described.rows)
+
+    places = ", ".join(f"int(array_position(header, {text(name)})) - 1" for name in files_with)
+    layouts = with_running_totals(described.df, [], ["file_id"], up_to="size")
+    layouts = snapshot(derive(layouts, width="size(header)", places=f"array({places})").drop("header"))
+    values = {name: f"get(fields, places[{at}])" for at, name in enumerate(files_with)}
+    row_id = f"bigint({values.pop('row_id', 'up_to - size + record_no - 1')})"
+    checked = with_status(lookup(records.where("record_no > 0"), layouts, ["file_id"], weight="size"))
+    stored = snapshot(
+        checked.selectExpr(
+            f"IF({IS_REJECTED}, struct({', '.join(RECORD_COLUMNS)}, reason), NULL) AS rejected",
+            f"struct({', '.join(named({'row_id': row_id} | values))}) AS row",
+        )
+    ).df
+    rejected = stored.where("rejected.reason IS NOT NULL").select("rejected.*")
+    if strict:
+        _refuse_any(rejected)
+    return CsvTable(stored.where("rejected.reason IS NULL").select("row.*"), rejected)
+
+
+def audit_records(records: DataFrame, output_dir: str, strict: bool = False) -> DataFrame:
+    """Account for every record: its lines, its ``field_count`` and its ``status``.
+
+    The rejected ones go to the quarantine under ``output_dir``. If ``strict``, the first of them
+    raises :class:`MalformedCsvError` instead, before anything is written.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False)
-    if multiline:
-        # Left to detect CRLF by itself, Spark also turns it into LF inside quoted text.
-        for (header,) in spark.read.text(path, lineSep="\n").take(1):
-            reader = reader.option("lineSep", "\r\n" if header.endswith("\r") else "\n")
-    raw = reader.csv(path).withColumnsRenamed(CSV_HEADERS)
-    if "row_id" in raw.columns:
-        return raw.withColumn("row_id", raw["row_id"].cast("bigint"))
-    return raw.selectExpr("monotonically_increasing_id() AS row_id", "*")
+    checked = derive(audit(records), field_count="size(fields)", record=f"IF({IS_REJECTED}, record, NULL)")
+    stored = snapshot(checked.drop("fields", "width")).df
+    rejected = stored.where(IS_REJECTED).select(*RECORD_COLUMNS, "reason")
+    if strict:
+        _refuse_any(rejected)
+    quarantine(rejected, output_dir)
+    return stored.select("file_id", "record_no", "first_line", "last_line", "field_count", "status")
+
+
+def quarantine(rejected: DataFrame, output_dir: str) -> int:
+    """Write rejected records as CSV, replacing those of an earlier run, and return their number."""
+    path = f"{output_dir}/{QUARANTINE_FOLDER}"
+    write_csv(rejected, path)
+    if count := rejected.count():
+        log.warning("%d malformed records were left out; they are listed in %s", count, path)
+    return count
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a folder of headed CSV files, replacing an earlier or half-written one."""
-    df.write.mode("overwrite").options(**_DIALECT, **_TIME_FORMATS).csv(path)
+    df.write.mode("overwrite").options(**_DIALECT).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read what :func:`write_csv` wrote, keeping empty text apart from NULL."""
-    options = {**_DIALECT, **_TIME_FORMATS, "multiLine": True, "lineSep": "\n"}
+    options = {**_DIALECT, "multiLine": True, "lineSep": "\n"}
     return spark.read.schema(schema).options(**options, nullValue=_NEVER_WRITTEN).csv(path)
 
 
@@ -57,3 +124,31 @@ def export_csv(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as CSV and return it as read back."""
     write_csv(df, path)
     return read_csv(df.sparkSession, path, df.schema)
+
+
+def _column_names(header: str) -> str:
+    """A header's column names. An empty or repeated one is told apart by its position."""
+    known = ", ".join(text(word) for pair in CSV_HEADERS.items() for word in pair)
+    names = f"transform({header}, (title, i) -> coalesce(map({known})[title], title, '_c' || i))"
+    repeated = f"array_position(transform({names}, other -> lower(other)), lower(name)) <= place"
+    return f"transform({names}, (name, place) -> IF({repeated}, name || place, name))"
+
+
+def _require(names: Iterable[str]) -> None:
+    present = set(names)
+    if missing := [name for name in REQUIRED_COLUMNS if name not in present]:
+        raise MissingColumnsError(missing)
+
+
+def _refuse_first_header_if_lacking(spark: SparkSession, path: str) -> None:
+    """Fail on the first line, if that is a whole header, before all the input has been read in vain."""
+    lines = spark.read.text(path, recursiveFileLookup=True).where("_metadata.file_block_start = 0 AND value != ''")
+    first = with_status(lines.selectExpr("value AS record", "int(NULL) AS width"))
+    for status, names in first.selectExpr("status", _column_names("fields")).take(1):
+        if status == "ok":
+            _require(names)
+
+
+def _refuse_any(rejected: DataFrame) -> None:
+    for row in rejected.drop("record").orderBy("file_id", "record_no").take(1):
+        raise MalformedCsvError(f"{row.file_name}, line {row.first_line}, record {row.record_no}: {row.reason}")

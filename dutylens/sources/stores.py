@@ -1,126 +1,187 @@
 """Parquet tables that grow batch by batch and survive a stop at any moment.
 
-Every attempt at a batch goes to a new folder and counts only once Spark has marked that folder as
-complete. Readers take one attempt per batch, so a batch is seen whole or not at all, a repeated one
-is not doubled, and nothing is ever overwritten or removed.
+Every attempt at a batch goes to a new folder and counts only once that folder is marked as complete.
+A batch is thus seen whole or not at all, a repeated one is not doubled, and nothing is ever
+overwritten or removed. Each batch lists the parts that make up the table after it, and merges small
+ones, so neither reading nor writing has to visit the batches that came before.
 """
 
 from __future__ import annotations
 
+import bisect
+import math
 import uuid
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Container, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
 from dutylens import files
-from dutylens.functions.sql import aggregate, named, quoted
+from dutylens.functions.sql import aggregate, derive, named, quoted
 
 _COMPLETE = "_COMPLETE"
+_FEWEST_MERGED = 4
 
-# A keyed table is written out whole after this many batches of changes, which bounds read cost.
-_CHANGES_PER_COMPACTION = 32
 
-
-class _Commit(NamedTuple):
-    batch: int
-    whole: bool
-    path: str
+class _Part(NamedTuple):
+    folder: str
+    slice: int
+    size_bytes: int
 
 
 def build_once(spark: SparkSession, parent: str, build: Callable[[str], None]) -> str:
     """The folder that ``build`` filled in an earlier run, or else a new one that it fills now."""
-    if finished := files.marked_folders(spark, parent, _COMPLETE):
-        return f"{parent}/{finished[0]}"
+    if path := _built(spark, parent):
+        return path
     path = f"{parent}/{uuid.uuid4().hex}"
     build(path)
     files.write_json(spark, f"{path}/{_COMPLETE}", {})
     return path
 
 
+def _built(spark: SparkSession, parent: str) -> str | None:
+    return next((f"{parent}/{name}" for name in files.marked_folders(spark, parent, _COMPLETE)), None)
+
+
 class AppendTable:
-    """A table whose rows are those of all its batches."""
+    """A table whose rows are those of all its batches, which are numbered from 0 without gaps.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType) -> None:
-        self.spark, self.path = spark, path
+    ``sliced_by`` is an integer formula, such as a row's day. A reader can ask for some slices only.
+    """
+
+    _LARGEST_MERGED = 2**30
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, sliced_by: str = "0") -> None:
+        self.spark, self.path, self._sliced_by = spark, path, sliced_by
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def next_batch(self) -> int:
         """The number after that of the last complete batch."""
-        return max((commit.batch + 1 for commit in self._commits()), default=0)
+        beyond = 0
+        while self._folder(beyond):
+            beyond = 2 * beyond + 1
+        return bisect.bisect_left(range(beyond), True, key=lambda batch: not self._folder(batch))
 
     def append(self, batch: int, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` as batch number ``batch`` and return them as stored."""
-        path = self._write(batch, rows.selectExpr(*self._columns()))
-        return self._scan([path], self.schema)
+        """Store ``rows`` as batch number ``batch``, unless it is stored already, and return it as stored."""
+        typed = {f.name: f"CAST({quoted(f.name)} AS {f.dataType.simpleString()})" for f in self.schema}
+
+        def build(folder: str) -> None:
+            added = self._write(rows.selectExpr(*named(typed)), f"{folder}/rows")
+            parts = self._parts(before=batch) + added
+            if small := self._small_parts(parts):
+                merged = self._write(self._combined(self._scan(small)), f"{folder}/merged", rebalance=True)
+                parts = [part for part in parts if part not in small] + merged
+            files.write_json(self.spark, f"{folder}/parts.json", {"added": added, "all": parts})
+
+        if self._folder(batch):
+            # A stream updates its state only if each batch is computed, even one that it repeats.
+            rows.write.format("noop").mode("append").save()
+        build_once(self.spark, f"{self.path}/batch_{batch}", build)
+        return self._scan(self._listed(batch, "added"))
+
+    def read(self, before: int | None = None, slices: Container[int] | None = None) -> DataFrame:
+        """The table now, or as it was ``before`` a batch; all of it, or the given ``slices``."""
+        return self._combined(self._scan([p for p in self._parts(before) if slices is None or p.slice in slices]))
+
+    def slices(self, before: int | None = None) -> set[int]:
+        """The slices that have rows, now or ``before`` a batch."""
+        return {part.slice for part in self._parts(before)}
+
+    def slices_of(self, batch: int) -> set[int]:
+        """The slices that a batch added rows to."""
+        return {part.slice for part in self._listed(batch, "added")}
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        """What the rows of several batches amount to."""
+        return rows
+
+    def _folder(self, batch: int) -> str | None:
+        return _built(self.spark, f"{self.path}/batch_{batch}")
+
+    def _listed(self, batch: int, which: str) -> list[_Part]:
+        if folder := self._folder(batch):
+            return [_Part(*part) for part in files.read_json(self.spark, f"{folder}/parts.json")[which]]
+        if batch >= 0:
+            raise FileNotFoundError(f"Batch {batch} of {self.path} is missing")
+        return []
+
+    def _parts(self, before: int | None) -> list[_Part]:
+        return self._listed((self.next_batch() if before is None else before) - 1, "all")
+
+    def _small_parts(self, parts: Sequence[_Part]) -> list[_Part]:
+        """Each slice's parts from the first that the later ones outweigh, so a row is rewritten seldom."""
+        by_slice, small = defaultdict(list), []
+        for part in parts:
+            if part.size_bytes < self._LARGEST_MERGED:
+                by_slice[part.slice].append(part)
+        for own in by_slice.values():
+            while own and own[0].size_bytes > sum(part.size_bytes for part in own[1:]):
+                own.pop(0)
+            small += own if len(own) >= _FEWEST_MERGED else []
+        return small
+
+    def _write(self, rows: DataFrame, path: str, rebalance: bool = False) -> list[_Part]:
+        sliced = derive(rows, _slice=f"coalesce(bigint({self._sliced_by}), 0)")
+        (sliced.hint("rebalance", "_slice") if rebalance else sliced).write.partitionBy("_slice").parquet(path)
+        folder, sizes = path.removeprefix(f"{self.path}/"), files.folder_sizes(self.spark, path)
+        return [_Part(f"{folder}/{name}", int(name.partition("=")[2]), size) for name, size in sizes.items()]
+
+    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{part.folder}" for part in parts))
+
+
+class RollupTable(AppendTable):
+    """A table with one row per key, to which a batch adds its own share without reading any other.
+
+    ``totals`` are the SQL aggregates that combine the shares, one for each other column.
+    """
+
+    _LARGEST_MERGED = math.inf
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str | StructType, keys: Sequence[str], **totals: str
+    ) -> None:
+        super().__init__(spark, path, schema)
+        self.keys, self._totals = list(keys), totals
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table now, or as it was ``before`` a batch."""
-        return self._scan([commit.path for commit in self._commits(before)], self.schema)
-
-    def _columns(self) -> list[str]:
-        return named({f.name: f"CAST({quoted(f.name)} AS {f.dataType.simpleString()})" for f in self.schema})
-
-    def _commits(self, before: int | None = None) -> list[_Commit]:
-        commits = {}
-        for name in files.marked_folders(self.spark, self.path, _COMPLETE):
-            kind, batch, _ = name.split("_")
-            if before is None or int(batch) < before:
-                commits[int(batch)] = _Commit(int(batch), kind == "whole", f"{self.path}/{name}")
-        return sorted(commits.values())
-
-    def _write(self, batch: int, rows: DataFrame, whole: bool = False) -> str:
-        path = f"{self.path}/{'whole' if whole else 'batch'}_{batch}_{uuid.uuid4().hex}"
-        rows.write.parquet(path)
-        files.write_json(self.spark, f"{path}/{_COMPLETE}", {})
-        return path
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return aggregate(rows, self.keys, **self._totals)
 
-    def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*paths)
+    def add(self, batch: int, shares: DataFrame) -> None:
+        """Combine ``shares``, any number for each key, and store them as batch number ``batch``."""
+        self.append(batch, self._combined(shares))
 
 
 class KeyedTable(AppendTable):
     """A table with one row per key, of which each batch stores only the changed rows."""
 
+    _LARGEST_MERGED = math.inf
+
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType, keys: Sequence[str]) -> None:
         super().__init__(spark, path, schema)
-        self.keys = list(keys)
+        self.keys, self.schema = list(keys), StructType([*self.schema, StructField("_batch", LongType())])
 
     def start_from(self, rows: Callable[[], DataFrame]) -> None:
         """Give a new table its first rows, as the batch before 0. An existing one stays as it is."""
-        if not self._commits():
-            self._write(-1, self._stamped(rows(), -1), whole=True)
+        if not self._folder(-1) and not self._folder(0):
+            self.upsert(-1, rows())
 
     def upsert(self, batch: int, rows: DataFrame) -> None:
         """Insert or replace ``rows``, which hold each key once, as batch number ``batch``."""
-        changes = self._stamped(rows, batch)
-        earlier = self._live_commits(batch)
-        if len(earlier) < _CHANGES_PER_COMPACTION:
-            self._write(batch, changes)
-        else:
-            self._write(batch, self._latest(changes.union(self._versions(earlier))), whole=True)
+        self.append(batch, derive(rows, _batch=f"{batch}L"))
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The latest row of each key, now or ``before`` a batch."""
-        commits = self._live_commits(before)
-        rows = self._versions(commits[:1])
-        if commits[1:]:
-            changes = self._latest(self._versions(commits[1:]))
+        """The latest row of each key, now or ``before`` a batch. The large, oldest part is not grouped."""
+        parts = self._parts(before)
+        rows = self._scan(parts[:1])
+        if parts[1:]:
+            changes = self._combined(self._scan(parts[1:]))
             replaced = [rows[key].eqNullSafe(changes[key]) for key in self.keys]
             rows = rows.join(changes, replaced, "anti").union(changes)
         return rows.drop("_batch")
 
-    def _live_commits(self, before: int | None) -> list[_Commit]:
-        commits = self._commits(before)
-        return commits[max((at for at, commit in enumerate(commits) if commit.whole), default=0) :]
-
-    def _stamped(self, rows: DataFrame, batch: int) -> DataFrame:
-        return rows.selectExpr(*self._columns(), f"{batch}L AS _batch")
-
-    def _versions(self, commits: Sequence[_Commit]) -> DataFrame:
-        schema = StructType([*self.schema, StructField("_batch", LongType())])
-        return self._scan([commit.path for commit in commits], schema)
-
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        return aggregate(versions, self.keys, _row="max_by(struct(*), _batch)").select("_row.*")
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return aggregate(rows, self.keys, _row="max_by(struct(*), _batch)").select("_row.*")

@@ -1,7 +1,10 @@
 """CSV uploads in which every file has its own layout.
 
-An upload is a row with ``file_id``, ``file_name`` and the whole file as ``content``. Each file is
-read by its own header with built-in expressions only, and a broken file cannot affect another.
+Uploads are the files of a folder, or rows with ``file_id``, ``file_name`` and the whole file as
+``content``. Each file is read by its own header, and a broken file cannot affect another.
+
+Parsing gives one table with a row for each record and for each file that lacks required columns.
+:func:`loaded_records` and :func:`rejections` are its two halves.
 """
 
 from __future__ import annotations
@@ -11,10 +14,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dutylens.functions.sql import computed_once, derive, named, text
+from dutylens.functions.sql import derive, named, text
 from dutylens.operators.cleaning import REQUIRED_COLUMNS
-from dutylens.operators.joins import ONE_ROW_PER_KEY, lookup
-from dutylens.sources.csv_files import export_csv
+from dutylens.operators.joins import lookup
+from dutylens.sources.csv_dialect import RECORD, fields_of
+from dutylens.sources.csv_files import write_csv
+from dutylens.sources.csv_records import headers_of, records_of_files, with_status
 from dutylens.sources.tables import CSV_HEADERS, DECLARATION_FIELDS
 from dutylens.workspace import snapshot
 
@@ -25,104 +30,81 @@ REQUIRED_HEADERS = tuple(header for header, name in CSV_HEADERS.items() if name
 RECORD_SCHEMA = "file_id bigint, record_no int, " + ", ".join(f"{f} string" for f in DECLARATION_FIELDS)
 REJECTION_SCHEMA = "file_id bigint, file_name string, record_no int, reason string, content string"
 
-# Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?:\A\x{{FEFF}})?+(?:\r?\n)*+({_FIELD}(?:,{_FIELD})*+)"
+_PLACES = ", ".join(f"int(array_position(header, {text(name)})) - 1" for name in CSV_HEADERS)
+_LAYOUT = {
+    "width": "size(header)",
+    "places": f"array({_PLACES})",
+    "fault": "IF(is_valid, NULL, 'missing columns: ' || array_join(missing_columns, ', '))",
+}
 
 # The records of a file larger than this are spread over the cluster before their fields are read.
 _LARGE_FILE_BYTES = 2**20
 _RECORDS_PER_PIECE = 512
 
 
-def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files under ``folder`` as uploads, numbered from 1 in the order of their paths."""
-    found = spark.read.load(folder, "binaryFile", pathGlobFilter="*.csv", recursiveFileLookup=True)
-    paths = sorted(found.inputFiles())
-    listed = spark.createDataFrame(list(enumerate(paths, start=1)), "file_id bigint, path string")
-    name = "url_decode(replace(substring_index(path, '/', -1), '+', '%2B'))"
-    listing = snapshot(derive(listed, file_name=name))
-    contents = found.selectExpr("input_file_name() AS path", "string(content) AS content")
-    # Spark lists a file without any bytes, but gives no row for it.
-    blank = derive(listing.df.join(contents, "path", "anti"), content="''")
-    whole = lookup(contents, listing, ["path"], "inner", weight=ONE_ROW_PER_KEY).unionByName(blank)
-    return whole.select("file_id", "file_name", "content")
+def with_header_check(uploads: DataFrame) -> DataFrame:
+    """Add each file's ``header``, the required headers it lacks, and whether it is valid."""
+    opened = derive(uploads, header=f"regexp_extract(coalesce(content, ''), r'{RECORD}')")
+    return _check_header(derive(opened, header=fields_of("header")))
 
 
-def _fields(record: str) -> str:
-    """The fields of a record without their quotes. An empty field is NULL."""
-    inside = """replace(substr(field, 2, length(field) - 2), '""', '"')"""
-    return f"""transform(
-        regexp_extract_all({record} || ',', r'({_FIELD}),'),
-        field -> CASE WHEN field IN ('', '""') THEN NULL
-            WHEN field LIKE '"%"' THEN {inside} ELSE field END)"""
+def parse_uploads(uploads: DataFrame) -> DataFrame:
+    """Parse the files that a table holds, with built-in expressions only."""
 
+    def split(files: DataFrame) -> DataFrame:
+        pieces = f"IF(is_valid, regexp_extract_all(content, r'{RECORD}'), array(content))"
+        described = derive(with_header_check(files), **_LAYOUT)
+        found = described.selectExpr("file_id", "file_name", *_LAYOUT, f"posexplode({pieces}) AS (record_no, record)")
+        return found.where("fault IS NOT NULL OR (record_no > 0 AND record != '')")
 
-def with_header_check(uploads: DataFrame) -> DataFrame:
-    """Add each file's ``header``, the required headers it lacks, and whether it is valid."""
-    header = _fields(f"regexp_extract(coalesce(content, ''), r'{_RECORD}')")
-    required = f"array({', '.join(map(text, REQUIRED_HEADERS))})"
-    checked = derive(derive(uploads, header=header), missing_columns=f"array_except({required}, header)")
-    return derive(checked, is_valid="size(missing_columns) = 0")
+    large = f"coalesce(octet_length(content), 0) > {_LARGE_FILE_BYTES}"
+    spread = split(uploads.where(large)).repartition("file_id", F.expr(f"record_no DIV {_RECORDS_PER_PIECE}"))
+    return _read_fields(split(uploads.where(f"NOT {large}")).union(spread))
 
 
-def _records(uploads: DataFrame) -> DataFrame:
-    """One row per data record of a valid file, with its ``fields`` and where each column is."""
-    places = ", ".join(f"int(array_position(header, {text(name)})) - 1" for name in CSV_HEADERS)
+def parse_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Parse one CSV file of any size, or those under a folder, numbered from 1 in path order."""
+    records, listing = records_of_files(spark, path, "*.csv")
+    headed = derive(listing.df.join(headers_of(records), "file_id", "left"), header="coalesce(header, array())")
+    layouts = snapshot(_check_header(headed).selectExpr("file_id", "file_name", *named(_LAYOUT)))
+    valid = layouts.narrowed(layouts.df.where("fault IS NULL").drop("file_name"))
+    data = lookup(records.where("record_no > 0"), valid, ["file_id"], "inner")
+    return _read_fields(data.unionByName(layouts.df.where("fault IS NOT NULL"), allowMissingColumns=True))
 
-    def split(files: DataFrame) -> DataFrame:
-        return (
-            with_header_check(files)
-            .where("is_valid")
-            .selectExpr("*", "size(header) AS width", f"array({places}) AS places")
-            .selectExpr(
-                "file_id",
-                "file_name",
-                "width",
-                "places",
-                f"posexplode(regexp_extract_all(content, r'{_RECORD}')) AS (record_no, record)",
-            )
-            .where("record_no > 0 AND record != ''")
-        )
-
-    large = f"octet_length(content) > {_LARGE_FILE_BYTES}"
-    piece = F.expr(f"record_no DIV {_RECORDS_PER_PIECE}")
-    spread = split(uploads.where(large)).repartition("file_id", piece)
-    records = split(uploads.where(f"NOT {large}")).union(spread)
-    return computed_once(derive(records, fields=_fields("record")), ["fields"])
-
-
-def load_records(uploads: DataFrame) -> DataFrame:
-    """The records of all valid files as raw text columns, keyed by file and record number.
-
-    Absent columns and missing trailing fields are NULL. A record with more fields than its header
-    uses up its number and is left out.
+
+def loaded_records(parsed: DataFrame, *carry: str) -> DataFrame:
+    """The sound records of all valid files as raw text columns, keyed by file and record number.
+
+    Absent columns and missing trailing fields are NULL. A rejected record uses up its number.
     """
-    values = {name: f"get(fields, places[{at}])" for at, name in enumerate(DECLARATION_FIELDS)}
-    fitting = _records(uploads).where("size(fields) <= width")
-    return fitting.selectExpr("file_id", "record_no", *named(values))
+    return parsed.where("reason IS NULL").select("file_id", "record_no", *carry, *DECLARATION_FIELDS)
 
 
-def rejections(uploads: DataFrame) -> DataFrame:
-    """What :func:`load_records` leaves out, and why. A whole file has no ``record_no``."""
-    bad_files = with_header_check(uploads).where("NOT is_valid").selectExpr(
-        "file_id",
-        "file_name",
-        "int(NULL) AS record_no",
-        "'missing columns: ' || array_join(missing_columns, ', ') AS reason",
-        "content",
-    )
-    bad_records = _records(uploads).where("size(fields) > width").selectExpr(
-        "file_id",
-        "file_name",
-        "record_no",
-        "format_string('%d fields under a header of %d', size(fields), width) AS reason",
-        "record AS content",
-    )
-    return bad_files.union(bad_records)
+def rejections(parsed: DataFrame) -> DataFrame:
+    """What :func:`loaded_records` leaves out, and why. A whole file has no ``record_no``."""
+    return parsed.where("reason IS NOT NULL").select("file_id", "file_name", "record_no", "reason", "content")
 
 
-def report_rejections(uploads: DataFrame, output_dir: str) -> DataFrame:
-    """Write :func:`rejections` as CSV under ``output_dir``, replacing an earlier report."""
-    path = f"{output_dir}/{REJECTED_FOLDER}"
+def load_and_report(parsed: DataFrame, output_dir: str, *carry: str) -> DataFrame:
+    """Parse once: store the :func:`loaded_records`, and list the rest as CSV in place of an earlier list."""
+    stored, path = snapshot(parsed).df, f"{output_dir}/{REJECTED_FOLDER}"
+    write_csv(rejections(stored).drop("content"), path)
     log.info("Rejected files and records are listed in %s", path)
-    return export_csv(rejections(uploads).drop("content"), path)
+    return loaded_records(stored, *carry)
+
+
+def _check_header(files: DataFrame) -> DataFrame:
+    required = f"array({', '.join(map(text, REQUIRED_HEADERS))})"
+    checked = derive(files, missing_columns=f"array_except({required}, header)")
+    return derive(checked, is_valid="size(missing_columns) = 0")
+
+
+def _read_fields(records: DataFrame) -> DataFrame:
+    return with_status(records).selectExpr(
+        "file_id",
+        "file_name",
+        "IF(fault IS NULL, record_no, NULL) AS record_no",
+        "coalesce(fault, reason) AS reason",
+        "IF(coalesce(fault, reason) IS NULL, NULL, record) AS content",
+        *named({name: f"get(fields, places[{at}])" for at, name in enumerate(DECLARATION_FIELDS)}),
+    )

@@ -4,4 +4,7 @@ Each job owns a folder for its checkpoint, the history it was started from and i
 processes what has arrived and returns its table; run again on the same folder, it carries on where
 it stopped. No message is too late for these jobs, so they use no watermark: their state lives in
 RocksDB, and their tables do not depend on arrival order or on how input is cut into batches.
+
+A micro-batch reads only the stored rows that it touches. It meets the history as a stored batch, so
+that a peer group that is hot only in the feed is found and spread over the tasks.
 """

@@ -13,7 +13,7 @@ from dutylens.config import MODEL_FREE, Settings
 from dutylens.functions.sql import aggregate, derive, double, double_array
 from dutylens.models.pricer import Pricer
 from dutylens.operators.cleaning import prepare
-from dutylens.operators.features import with_price_features
+from dutylens.operators.features import PRICE_FEATURES, with_price_features
 from dutylens.operators.feed import clean_messages
 from dutylens.operators.histograms import with_interval
 from dutylens.operators.joins import lookup
@@ -29,7 +29,11 @@ RANKED_SIGNALS = ("residual_score", "iqr_score", "rarity_score")
 
 _SCORED_SCHEMA = """message_id bigint, declaration_id bigint, residual_score double, iqr_score double,
     rarity_score double, risk_score double, alert boolean, explanation string"""
+_RESIDUAL_SCHEMA = """message_id bigint, peer_count bigint, log_price_per_kg double,
+    expected_log_price double, residual double"""
+_PAGE_SCHEMA = "value double, ties bigint, up_to bigint, page bigint, signal string, shelf bigint"
 _SMALLEST_PAGE = 8192
+_SHELVES = 256
 
 
 @dataclass(frozen=True)
@@ -37,12 +41,14 @@ class FrozenRanking:
     """A model-free scoring run, stored so that new rows can be placed in it without changing it.
 
     Each signal's distinct values are kept in sorted pages of about the square root of their number.
-    A new value finds its page from the pages' first values, and its rank within that page.
+    A new value finds its page from the pages' first values, and its rank within that page. Pages
+    are filed on shelves, a folder each, and only those that a batch needs are read.
     """
 
     medians: dict[str, float]
     row_count: int
     cutoff: float | None
+    shelf_pages: int
     page_starts: dict[str, list[tuple[float, int]]]
     peers: Sized
     pages: DataFrame
@@ -55,14 +61,18 @@ class FrozenRanking:
         scores = score(cleaned.rows, settings, [*RANKED_SIGNALS, "risk_score", "flag"])
         scores.peers.df.write.parquet(f"{path}/peers")
         page_size = max(_SMALLEST_PAGE, math.isqrt(scores.row_count))
-        ranks = rank_table(scores.rows, RANKED_SIGNALS)
-        derive(ranks, page=f"(up_to - ties) DIV {page_size}").write.parquet(f"{path}/pages")
-        firsts = aggregate(spark.read.parquet(f"{path}/pages"), ["signal", "page"], start="min(value)")
+        shelf_pages = scores.row_count // (page_size * _SHELVES) + 1
+        ranks = derive(rank_table(scores.rows, RANKED_SIGNALS), page=f"(up_to - ties) DIV {page_size}")
+        shelved = derive(ranks, shelf=f"page DIV {shelf_pages}").sortWithinPartitions("signal", "shelf", "value")
+        shelved.write.partitionBy("signal", "shelf").parquet(f"{path}/pages")
+        pages = spark.read.schema(_PAGE_SCHEMA).parquet(f"{path}/pages")
+        firsts = aggregate(pages, ["signal", "page"], start="min(value)")
         starts = aggregate(firsts, ["signal"], starts="sort_array(collect_list(struct(start, page)))")
         described = {
             "medians": cleaned.medians,
             "row_count": scores.row_count,
             "cutoff": scores.rows.where("flag").selectExpr("min(risk_score)").first()[0],
+            "shelf_pages": shelf_pages,
             "page_starts": dict(starts.collect()),
         }
         files.write_json(spark, f"{path}/ranking.json", described)
@@ -73,14 +83,15 @@ class FrozenRanking:
         return cls(
             **files.read_json(spark, f"{path}/ranking.json"),
             peers=measure(spark.read.parquet(f"{path}/peers")),
-            pages=spark.read.parquet(f"{path}/pages"),
+            pages=spark.read.schema(_PAGE_SCHEMA).parquet(f"{path}/pages"),
         )
 
     def with_ranks(self, signals: DataFrame) -> DataFrame:
         """Add the rank that each signal would have among the historical values, at most the last."""
         probes = reduce(DataFrame.union, (self._probes(signals, name) for name in RANKED_SIGNALS))
-        probes = snapshot(probes)
-        known = self.pages.join(probes.df.select("signal", "page").distinct(), ["signal", "page"], "semi")
+        wanted = {name: f"collect_set(page) FILTER (WHERE signal = '{name}')" for name in RANKED_SIGNALS}
+        probes = snapshot(probes, **wanted)
+        known = reduce(DataFrame.union, (self._read_pages(name, probes.metrics[name]) for name in RANKED_SIGNALS))
         page = "PARTITION BY signal, page"
         up_to = f"coalesce(max(up_to) OVER ({page} ORDER BY value), min(up_to - ties) OVER ({page}), 0)"
         stored_first = f"OVER ({page} ORDER BY value, asked NULLS FIRST)"
@@ -94,6 +105,11 @@ class FrozenRanking:
             signals = lookup(signals, ranks.narrowed(own), [name], weight="asked").drop("asked")
         return signals
 
+    def _read_pages(self, name: str, pages: list[int]) -> DataFrame:
+        shelves = {page // self.shelf_pages for page in pages}
+        wanted = f"shelf IN ({', '.join(map(str, shelves))}) AND page IN ({', '.join(map(str, pages))})"
+        return self.pages.where(f"signal = '{name}' AND {wanted}" if pages else "false").drop("shelf")
+
     def _probes(self, signals: DataFrame, name: str) -> DataFrame:
         """A signal's distinct values, each with how often it is ``asked`` for and its page."""
         starts, pages = zip(*self.page_starts.get(name, [(0.0, 0)]))
@@ -111,25 +127,24 @@ def raise_risk_alerts(
         write = partial(FrozenRanking.write, declarations, settings=settings)
         ranking = FrozenRanking.load(spark, build_once(spark, f"{folder}/history", write))
     priced = with_price_features(clean_messages(feed, ranking.medians, settings))
-    signals = with_signals(attach_peers(priced, ranking.peers, settings), gate=False, settings=settings)
     scored, alerts = (AppendTable(spark, f"{folder}/{name}", _SCORED_SCHEMA) for name in ("scored", "alerts"))
 
     def store(number: int, batch: DataFrame) -> None:
-        ranked = derive(ranking.with_ranks(snapshot(batch).df), **{rank_column("z_score"): "0D"})
+        signals = with_signals(attach_peers(snapshot(batch).df, ranking.peers, settings), False, settings=settings)
+        signals = snapshot(signals.select("message_id", "declaration_id", *RANKED_SIGNALS)).df
+        ranked = derive(ranking.with_ranks(signals), **{rank_column("z_score"): "0D"})
         risks = with_risk_score(ranked, ranking.row_count, settings.weights)
         decided = derive(risks, alert=f"coalesce(risk_score >= {double(ranking.cutoff)}, false)")
         stored = scored.append(number, with_explanation(decided, settings, "alert"))
         alerts.append(number, stored.where("alert"))
 
-    run_stream(signals.select("message_id", "declaration_id", *RANKED_SIGNALS), folder, store)
+    run_stream(priced.select("message_id", "declaration_id", *settings.peer_keys, *PRICE_FEATURES), folder, store)
     return scored.read()
 
 
 def price_messages(feed: DataFrame, pricer: Pricer, folder: str) -> DataFrame:
     """Append every filing's expected price and residual to ``residuals``."""
-    priced = pricer.price(clean_messages(feed, pricer.medians, pricer.settings)).select(
-        "message_id", "peer_count", "log_price_per_kg", "expected_log_price", "residual"
-    )
-    table = AppendTable(feed.sparkSession, f"{folder}/residuals", priced.schema)
-    run_stream(priced, folder, table.append)
+    messages = clean_messages(feed.drop("goods_description"), pricer.medians, pricer.settings)
+    table = AppendTable(feed.sparkSession, f"{folder}/residuals", _RESIDUAL_SCHEMA)
+    run_stream(messages, folder, lambda number, batch: table.append(number, pricer.price(snapshot(batch).df)))
     return table.read()

@@ -11,12 +11,21 @@ from dutylens.operators.features import UNIT_PRICE
 from dutylens.operators.feed import IS_CANCELLATION, distinct_messages
 from dutylens.operators.joins import ONE_ROW_PER_KEY, lookup
 from dutylens.sources import uploads
-from dutylens.sources.stores import AppendTable, KeyedTable
+from dutylens.sources.stores import AppendTable, RollupTable
 from dutylens.streaming.runner import freeze_history, run_stream
 from dutylens.workspace import snapshot
 
 _LEDGER_SCHEMA = """upload string, first_file_id bigint, file_name string, deliveries bigint,
     is_valid boolean, records_loaded bigint, records_rejected bigint, loaded_file_id bigint"""
+_LEDGER_TOTALS = {
+    "first_file_id": "min(first_file_id)",
+    "file_name": "max(file_name)",
+    "deliveries": "sum(deliveries)",
+    "is_valid": "bool_and(is_valid)",
+    "records_loaded": "sum(records_loaded)",
+    "records_rejected": "sum(records_rejected)",
+    "loaded_file_id": "max(loaded_file_id)",
+}
 
 # Deliveries with the same name and content are one upload.
 _UPLOAD_IDENTITY = "sha2(file_name, 256) || coalesce(sha2(content, 256), '')"
@@ -50,40 +59,42 @@ def ingest_uploads(deliveries: DataFrame, folder: str) -> DataFrame:
     """Load each upload once into ``records`` and ``quarantine``, and return the ``ledger``.
 
     Records carry the id of the delivery that was loaded, which the ledger has as
-    ``loaded_file_id``. File contents are never shuffled: only their digests are.
+    ``loaded_file_id``. File contents are never shuffled. The stream's state counts the deliveries of
+    each digest, and an upload is new if all of its deliveries are in the current batch.
     """
     spark = deliveries.sparkSession
     records = AppendTable(spark, f"{folder}/records", uploads.RECORD_SCHEMA)
     quarantine = AppendTable(spark, f"{folder}/quarantine", uploads.REJECTION_SCHEMA)
-    ledger = KeyedTable(spark, f"{folder}/ledger", _LEDGER_SCHEMA, ["upload"])
+    ledger = RollupTable(spark, f"{folder}/ledger", _LEDGER_SCHEMA, ["upload"], **_LEDGER_TOTALS)
 
     def store(number: int, batch: DataFrame) -> None:
+        rows = snapshot(batch).df
         arrived = aggregate(
-            derive(batch, upload=_UPLOAD_IDENTITY),
-            ["upload", "file_name"],
-            file_id="min(file_id)",
-            arrivals="count(*)",
-        )
-        known = ledger.read(before=number).drop("file_name")
-        arrived = snapshot(arrived.join(known, "upload", "left"))
-        unseen = arrived.narrowed(arrived.df.where("deliveries IS NULL").select("file_id"))
-        fresh = lookup(batch, unseen, ["file_id"], "semi", weight=ONE_ROW_PER_KEY)
-
-        loaded = records.append(number, uploads.load_records(fresh))
-        rejected = quarantine.append(number, uploads.rejections(fresh))
-        counted = arrived.df.join(aggregate(loaded, ["file_id"], good="count(*)"), "file_id", "left").join(
-            aggregate(rejected, ["file_id"], bad="count(record_no)"), "file_id", "left"
+            rows,
+            ["upload"],
+            first_file_id="min(file_id)",
+            file_name="max(file_name)",
+            deliveries="count(file_id)",
+            file_id="IF(count(file_id) = max(deliveries_ever), min(file_id), NULL)",
         )
+        arrived = snapshot(arrived)
+        unseen = arrived.narrowed(arrived.df.select("file_id").dropna())
+        fresh = lookup(rows.where("file_id IS NOT NULL"), unseen, ["file_id"], "semi", weight=ONE_ROW_PER_KEY)
+
+        parsed = snapshot(uploads.parse_uploads(fresh)).df
+        records.append(number, uploads.loaded_records(parsed))
+        quarantine.append(number, uploads.rejections(parsed))
+        counts = aggregate(parsed, ["file_id"], records="count(record_no)", good="count_if(reason IS NULL)")
         entries = derive(
-            counted,
-            first_file_id="least(first_file_id, file_id)",
-            loaded_file_id="coalesce(loaded_file_id, file_id)",
-            deliveries="coalesce(deliveries, 0) + arrivals",
-            is_valid="coalesce(is_valid, bad > 0, true)",
-            records_loaded="coalesce(records_loaded, good, 0)",
-            records_rejected="coalesce(records_rejected, bad, 0)",
+            arrived.df.join(counts, "file_id", "left"),
+            loaded_file_id="file_id",
+            is_valid="coalesce(records > 0, true)",
+            records_loaded="coalesce(good, 0)",
+            records_rejected="coalesce(records - good, 0)",
         )
-        ledger.upsert(number, entries)
+        ledger.add(number, entries)
 
-    run_stream(deliveries, folder, store)
+    identified = derive(deliveries, upload=_UPLOAD_IDENTITY)
+    totals = aggregate(identified, ["upload"], deliveries_ever="count(*)")
+    run_stream(identified.unionByName(totals, allowMissingColumns=True), folder, store, "update")
     return ledger.read()

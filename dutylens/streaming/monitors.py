@@ -1,8 +1,7 @@
-"""Figures that follow the feed: streaming aggregations whose changed rows are upserted."""
+"""Figures that follow the feed, kept in tables with one row per key."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -22,28 +21,28 @@ from dutylens.operators.peers import (
     peer_statistics,
 )
 from dutylens.operators.signals import with_iqr_score
-from dutylens.sources.stores import KeyedTable
+from dutylens.sources.stores import KeyedTable, RollupTable
 from dutylens.streaming.runner import History, freeze_history, run_stream
 from dutylens.workspace import snapshot
 
+_DAY_FIGURES = ("message_count", "outlier_count", "late_count", "outlier_value")
+_DAY_SCHEMA = """office_id string, filed_day date,
+    message_count bigint, outlier_count bigint, late_count bigint, outlier_value double"""
+_ALERT_SCHEMA = """declaration_id bigint, outlier_messages bigint,
+    latest struct<version: struct<revision: int, received_at: timestamp_ntz, message_id: bigint>, status: string>"""
+
 
 def freeze_peers(declarations: DataFrame, folder: str, settings: Settings) -> History:
     """The history with its peer statistics."""
     return freeze_history(declarations, folder, partial(peer_statistics, settings=settings), settings)
 
 
-def with_outlier(priced: DataFrame, history: History) -> DataFrame:
-    """Add whether the unit price lies outside the fences of the frozen peer group."""
-    scored = with_iqr_score(attach_peers(priced, history.groups, history.settings), history.settings)
+def with_outlier(batch: DataFrame, history: History) -> DataFrame:
+    """Add to a micro-batch whether the unit price lies outside the fences of the frozen peer group."""
+    scored = with_iqr_score(attach_peers(snapshot(batch).df, history.groups, history.settings), history.settings)
     return derive(scored, outlier="iqr_score > 0")
 
 
-def _keep_current(figures: DataFrame, keys: Sequence[str], folder: str, name: str) -> DataFrame:
-    table = KeyedTable(figures.sparkSession, f"{folder}/{name}", figures.schema, keys)
-    run_stream(figures, folder, table.upsert, "update")
-    return table.read()
-
-
 def count_office_days(
     feed: DataFrame,
     declarations: DataFrame,
@@ -54,38 +53,52 @@ def count_office_days(
     """Per office and filing day, the filings and price outliers, with late filings counted apart."""
     history = freeze_peers(declarations, folder, settings)
     messages = derive(
-        with_outlier(history.priced_messages(feed), history),
+        history.priced_messages(feed),
         filed_day="date(coalesce(filed_at, received_at))",
         late=f"coalesce(received_at > filed_at + INTERVAL {int(late_hours)} HOURS, false)",
     )
-    keys = ["office_id", "filed_day"]
-    counts = aggregate(
-        messages,
-        keys,
-        message_count="count_if(NOT late)",
-        outlier_count="count_if(outlier AND NOT late)",
-        late_count="count_if(late)",
-        outlier_value="sum(IF(outlier AND NOT late, item_price, 0D))",
-    )
-    return _keep_current(counts, keys, folder, "office_days")
+    keys, sums = ["office_id", "filed_day"], {name: f"sum({name})" for name in _DAY_FIGURES}
+    table = RollupTable(feed.sparkSession, f"{folder}/office_days", _DAY_SCHEMA, keys, **sums)
+
+    def store(number: int, batch: DataFrame) -> None:
+        shares = derive(
+            with_outlier(batch, history),
+            message_count="int(NOT late)",
+            outlier_count="int(outlier AND NOT late)",
+            late_count="int(late)",
+            outlier_value="IF(outlier AND NOT late, item_price, 0D)",
+        )
+        table.add(number, shares)
+
+    needed = dict.fromkeys([*keys, *settings.peer_keys, "late", "item_price", "price_per_kg"])
+    run_stream(messages.select(*needed), folder, store)
+    return table.read()
 
 
 def announce_new_groups(
     feed: DataFrame, declarations: DataFrame, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Per peer group that the history never had, its first message and its number of messages."""
+    """Per peer group that the history never had, its first message and its number of messages.
+
+    Messages are counted before they meet the history, so a flood of one new pair is a single row.
+    """
     keys = settings.peer_keys
-    history = freeze_history(declarations, folder, lambda rows: aggregate(rows, keys, peer_count="count(*)"), settings)
-    unseen = lookup(history.priced_messages(feed), history.groups, keys, "anti", "peer_count")
+    history = freeze_history(declarations, folder, lambda rows: rows.select(*keys).distinct(), settings)
     first = "min(struct(received_at, message_id))"
     groups = aggregate(
-        unseen,
+        history.priced_messages(feed),
         keys,
         first_message_id=f"{first}.message_id",
         first_received_at=f"{first}.received_at",
         message_count="count(*)",
     )
-    return _keep_current(groups, keys, folder, "new_groups")
+    table = KeyedTable(feed.sparkSession, f"{folder}/new_groups", groups.schema, keys)
+
+    def store(number: int, changed: DataFrame) -> None:
+        table.upsert(number, lookup(changed, history.groups, keys, "anti", ONE_ROW_PER_KEY))
+
+    run_stream(groups, folder, store, "update")
+    return table.read()
 
 
 def track_alerts(feed: DataFrame, declarations: DataFrame, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -95,16 +108,22 @@ def track_alerts(feed: DataFrame, declarations: DataFrame, folder: str, settings
     priced = with_price_features(impute(coerce_numeric(sorted_out), history.medians))
     status = f"""CASE WHEN {IS_CANCELLATION} THEN 'cancelled' WHEN NOT {SURVIVES} THEN 'unscorable'
         WHEN outlier THEN 'open' ELSE 'cleared' END"""
-    latest = f"max(struct({VERSION} AS version, status))"
-    alerts = aggregate(
-        derive(with_outlier(priced, history), status=status),
-        ["declaration_id"],
-        outlier_messages="count_if(status = 'open')",
-        latest_message_id=f"{latest}.version.message_id",
-        latest_revision=f"{latest}.version.revision",
-        status=f"{latest}.status",
+    totals = {"outlier_messages": "sum(outlier_messages)", "latest": "max(latest)"}
+    table = RollupTable(feed.sparkSession, f"{folder}/alerts", _ALERT_SCHEMA, ["declaration_id"], **totals)
+
+    def store(number: int, batch: DataFrame) -> None:
+        judged = derive(with_outlier(batch, history), status=status)
+        table.add(number, derive(judged, outlier_messages="int(status = 'open')", latest="struct(version, status)"))
+
+    needed = ("declaration_id", "version", "change_type", "outcome", *settings.peer_keys, "price_per_kg")
+    run_stream(derive(priced, version=VERSION).select(*needed), folder, store)
+    return table.read().where("outlier_messages > 0").selectExpr(
+        "declaration_id",
+        "outlier_messages",
+        "latest.version.message_id AS latest_message_id",
+        "latest.version.revision AS latest_revision",
+        "latest.status",
     )
-    return _keep_current(alerts.where("outlier_messages > 0"), ["declaration_id"], folder, "alerts")
 
 
 def update_peer_moments(

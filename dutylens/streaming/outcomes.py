@@ -17,6 +17,7 @@ _FILING = ("declaration_id", "message_id", "filed_at", "outlier")
 _INSPECTION = ("declaration_id", "inspection_id", "inspected_at", "ground_truth")
 _OUTCOME_SCHEMA = """message_id bigint, inspection_id bigint, declaration_id bigint,
     outlier boolean, ground_truth int"""
+_EVENT_SCHEMA = f"{_OUTCOME_SCHEMA}, filed_at timestamp_ntz, inspected_at timestamp_ntz"
 
 
 def _period(time: str, days: int) -> str:
@@ -47,19 +48,23 @@ def match_inspections(
 
     A stream-stream outer join would need a watermark, which drops late rows and holds back the
     newest filings. Instead both streams are stored, and each batch is joined with what the other
-    side has so far. Joining on the period as well keeps a much reused id from pairing all its rows.
+    side has so far. Events are filed by period, so a batch reads only the periods next to its own,
+    and joining on the period keeps a much reused id from pairing all its rows.
     """
     spark = feed.sparkSession
     history = freeze_peers(declarations, folder, settings)
-    filings = with_outlier(history.priced_messages(feed.where(IS_NEW)), history).select(*_FILING)
+    priced = history.priced_messages(feed.where(IS_NEW))
+    filings = priced.select("declaration_id", "message_id", "filed_at", *settings.peer_keys, "price_per_kg")
     checks = drop_copies(inspections, "inspection_id").select(*_INSPECTION)
     stream = filings.unionByName(checks, allowMissingColumns=True)
-    events = AppendTable(spark, f"{folder}/events", stream.schema)
+    events = AppendTable(spark, f"{folder}/events", _EVENT_SCHEMA, _period("coalesce(filed_at, inspected_at)", days))
     outcomes = AppendTable(spark, f"{folder}/outcomes", _OUTCOME_SCHEMA)
 
     def store(number: int, batch: DataFrame) -> None:
-        new, keys = events.append(number, batch), ["declaration_id", "period"]
-        inspected, old_filings = _inspections(events.read(), days), _filings(events.read(number), days)
+        new, keys = events.append(number, with_outlier(batch, history)), ["declaration_id", "period"]
+        touched = events.slices_of(number)
+        inspected = _inspections(events.read(number + 1, touched | {period + 1 for period in touched}), days)
+        old_filings = _filings(events.read(number, touched | {period - 1 for period in touched}), days)
         of_new_filings = lookup(inspected, measure(_filings(new, days)), keys, "inner")
         of_old_filings = lookup(old_filings, measure(_inspections(new, days)), keys, "inner")
         matches = of_new_filings.unionByName(of_old_filings).where(

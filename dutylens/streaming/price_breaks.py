@@ -15,9 +15,10 @@ from dutylens.operators.joins import lookup
 from dutylens.operators.ordering import first_rows, with_position
 from dutylens.sources.stores import AppendTable, KeyedTable
 from dutylens.streaming.runner import freeze_history, run_stream
-from dutylens.workspace import snapshot
+from dutylens.workspace import Sized, snapshot
 
 _ARRIVAL = "struct(received_at, message_id)"
+_MESSAGE = ("received_at", "message_id", "log_price_per_kg")
 _SCORE_SCHEMA = "message_id bigint, prior_count int, prior_mean_log_price double, z_score double"
 _FEWEST_PREDECESSORS = 5
 _LONGEST_STRETCH = 4096
@@ -48,27 +49,64 @@ def against_predecessors(messages: DataFrame, keys: Sequence[str], depth: int) -
     ).drop("position", "_stretch", "_mean", "_deviation")
 
 
+def _day(time: str) -> str:
+    return f"unix_date(date({time}))"
+
+
+def _tails(messages: DataFrame, keys: Sequence[str], length: int) -> DataFrame:
+    """Per group, its last ``length`` messages in order as ``tail``, and how many it has ``seen`` in all."""
+    last = first_rows(messages, keys, "received_at DESC, message_id DESC", length)
+    return aggregate(last, keys, seen="max(seen)", tail=f"sort_array(collect_list(struct({', '.join(_MESSAGE)})))")
+
+
+def _reread(received: AppendTable, batch: int, late: Sized, keys: Sequence[str], depth: int) -> DataFrame:
+    """The stored messages of the ``late`` groups, going back as many days as their predecessors need."""
+    stored, reach = received.slices(batch), 0
+    while True:
+        days = {day for day in stored if day >= late.metrics["first_day"] - reach}
+        found = lookup(received.read(batch, days), late, keys, "inner")
+        groups = aggregate(found, keys, enough=f"count(*) = max(seen) OR count_if({_ARRIVAL} < start) >= {depth}")
+        if days == stored or groups.where("enough").count() == late.rows:
+            return found
+        reach = 2 * reach + 1
+
+
 def watch_price_breaks(
     feed: DataFrame, declarations: DataFrame, folder: str, settings: Settings = DEFAULTS, depth: int = 20
 ) -> DataFrame:
     """Keep every filing's running z-score in ``z_scores``.
 
     A filing that is delivered late changes the predecessors of those received after it. So each
-    batch rescores its groups from their earliest new filing on, and leaves the rest alone.
+    batch rescores its groups from their earliest new filing on. The last ``2 * depth`` filings of each
+    group are kept at hand, and older days are read only for a group whose new filing precedes half of those.
     """
     spark, keys = feed.sparkSession, list(settings.peer_keys)
     history = freeze_history(declarations, folder, settings=settings)
-    stream = history.priced_messages(feed).select(*keys, "received_at", "message_id", "log_price_per_kg")
-    received = AppendTable(spark, f"{folder}/received", stream.schema)
+    stream = history.priced_messages(feed).select(*keys, *_MESSAGE)
+    received = AppendTable(spark, f"{folder}/received", stream.schema, _day("received_at"))
+    tail_schema = _tails(derive(received.read(before=0), seen="0L"), keys, depth).schema
+    tails = KeyedTable(spark, f"{folder}/tails", tail_schema, keys)
     scores = KeyedTable(spark, f"{folder}/z_scores", _SCORE_SCHEMA, ["message_id"])
 
     def store(number: int, batch: DataFrame) -> None:
-        starts = snapshot(aggregate(received.append(number, batch), keys, _start=f"min({_ARRIVAL})"))
-        touched = lookup(received.read(), starts, keys, "inner")
-        touched = derive(touched, changed=f"{_ARRIVAL} >= _start").drop("_start")
-        context = first_rows(touched.where("NOT changed"), keys, "received_at DESC, message_id DESC", depth)
-        affected = touched.where("changed").union(context.drop("position"))
+        new = received.append(number, batch)
+        arrivals = aggregate(new, keys, start=f"min({_ARRIVAL})", added="count(*)")
+        before_start = "size(filter(tail, old -> struct(old.received_at, old.message_id) < start))"
+        is_late = f"coalesce(size(tail) < seen AND {before_start} < {depth}, false)"
+        groups = snapshot(derive(arrivals.join(tails.read(number), keys, "left"), late=is_late), late="bool_or(late)")
+
+        known = new.union(groups.df.where("NOT late").selectExpr(*map(quoted, keys), "inline(tail)"))
+        if groups.metrics["late"]:
+            late = groups.df.where("late").select(*keys, "start", "seen")
+            late = snapshot(late, first_day=f"min({_day('start.received_at')})")
+            known = known.union(_reread(received, number, late, keys, depth).select(*known.columns))
+        starts = groups.df.selectExpr(*map(quoted, keys), "start", "coalesce(seen, 0) + added AS seen")
+        known = derive(lookup(known, groups.narrowed(starts), keys), changed=f"{_ARRIVAL} >= start").drop("start")
+
+        context = first_rows(known.where("NOT changed"), keys, "received_at DESC, message_id DESC", depth)
+        affected = known.where("changed").union(context.drop("position"))
         scores.upsert(number, against_predecessors(affected, keys, depth).where("changed"))
+        tails.upsert(number, _tails(known, keys, 2 * depth))
 
     run_stream(stream, folder, store)
     return scores.read()

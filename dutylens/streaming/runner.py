@@ -31,8 +31,14 @@ _starting = threading.Lock()
 
 @contextlib.contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Give queries started inside one RocksDB store per core, unless the session chooses otherwise."""
-    defaults = _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    """Give queries started inside RocksDB stores, unless the session chooses otherwise.
+
+    A local session gets one per core. A cluster keeps its number of shuffle partitions: its cores may
+    be few at the moment, and a checkpoint fixes the number for good.
+    """
+    defaults, context = dict(_STATE_ON_DISK), spark.sparkContext
+    if context.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])

@@ -30,7 +30,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from dutylens.files import TemporaryFolder
+from dutylens.files import TemporaryFolder, scanned_folders
 from dutylens.functions.sql import named, quoted
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -159,7 +159,7 @@ def job(build: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
         with scratch_scope() as folders:
             result = build(*args, **kwargs)
             if folders:
-                in_use = {path.split("/")[-2] for path in result.inputFiles()}
+                in_use = scanned_folders(result)
                 outer.extend(folder for folder in folders if folder.name in in_use)
                 folders[:] = [folder for folder in folders if folder.name not in in_use]
         return result

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import json
 import math
+from operator import itemgetter
 
 import pandas as pd
 import pytest
 
 from dutylens.__main__ import main
+from dutylens.config import MODEL_FREE
 from dutylens.plans import exports, risk, trials
 from dutylens.scoring import SCORE_COLUMNS
 from dutylens.sources.tables import CSV_HEADERS
@@ -67,6 +69,50 @@ def test_uploads_are_scored_as_a_table_of_their_own(spark, sample, tmp_path):
         assert_close(exported[name], same[name], name)
 
 
+def test_a_repeatable_run_numbers_records_by_file_name_and_scores_them_twice(spark, awkward, tmp_path):
+    files = sorted(awkward_tables()["declaration_files"], key=lambda file: (file["file_name"], file["file_id"]))
+    records = [record | {"file_id": file["file_id"]} for file in files for record in parse_upload(file["content"])[1]]
+    untyped = dict.fromkeys(["declaration_id", "importer_id", "seller_id"])
+    numbered = [record | untyped | {"row_id": at} for at, record in enumerate(records)]
+    plain = DataFolder(spark, add_files(tmp_path, {"declarations": numbered})).scored()
+
+    run = exports.repeatable_csv_run(spark, awkward.path, f"{tmp_path}/out", MODEL_FREE).toPandas()
+    run = run.sort_values("row_position")
+    assert list(run.row_position) == list(range(len(plain)))
+    places = [itemgetter("file_id", "record_no")(records[at]) for at in plain.index]
+    assert list(zip(run.file_id, run.record_no)) == places
+    for name in ("item_price", "z_score_norm", "risk_score", "flag"):
+        assert_close(run[name], plain[name], name)
+    assert (run.kind != "none").sum() == math.ceil(0.12 * len(run)) and run.injected_flag.sum() == run.flag.sum()
+    assert run.query("kind in ('none', 'rare')").eval("injected_price == item_price").all()
+    assert 0 <= json.loads((tmp_path / "out" / "summary.json").read_text())["precision_at_k"] <= 1
+
+
+def test_the_nightly_run_scores_the_current_version_of_each_declaration(spark, awkward, tmp_path):
+    tables = awkward_tables()
+    versions = [row | {"source": "history"} for row in sorted(tables["declarations"], key=itemgetter("row_id"))]
+    for file in sorted(tables["declaration_files"], key=itemgetter("received_at", "file_id")):
+        usable = (record for record in parse_upload(file["content"])[1] if (record["declaration_id"] or "").isdigit())
+        versions += [row | {"declaration_id": int(row["declaration_id"]), "source": "upload"} for row in usable]
+    messages = sorted(tables["declaration_feed"], key=itemgetter("revision", "received_at", "message_id"))
+    current = {row["declaration_id"]: {"source": "feed"} | row for row in versions + messages}
+    standing = [
+        row | {"row_id": key, "importer_id": None, "seller_id": None}
+        for key, row in current.items()
+        if key is not None and row.get("change_type") != "cancel"
+    ]
+    plain = DataFolder(spark, add_files(tmp_path, {"declarations": standing})).scored()
+
+    scored = exports.rescore_current_declarations(spark, awkward.path, f"{tmp_path}/out", MODEL_FREE).toPandas()
+    scored = scored.set_index("declaration_id").sort_index()
+    assert dict(scored.source) == {key: current[key]["source"] for key in plain.index}
+    for name in ("net_mass", "tax_rate", "peer_median_price", "risk_score", "flag"):
+        assert_close(scored[name], plain[name], name)
+    exported = read_export(tmp_path / "out" / "flagged_declarations")
+    assert sorted(exported.declaration_id.astype(int)) == list(plain.query("flag").index)
+    assert set(pd.read_parquet(tmp_path / "out" / "without_id").source) == {"history", "upload"}
+
+
 def test_the_summary_agrees_with_the_separate_jobs(sample):
     (summary,) = sample.table(exports.full_run_summary).to_pylist()
     (trial,) = sample.table(trials.evaluate_detector).to_pylist()

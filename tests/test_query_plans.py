@@ -7,10 +7,16 @@ import re
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from dutylens import production
+from dutylens.analysis.evidence import nearest_unflagged
+from dutylens.config import MODEL_FREE
 from dutylens.limits import group_limit
-from dutylens.operators import quantiles
+from dutylens.operators import quantiles, sieve
 from dutylens.operators.feed import distinct_messages
-from dutylens.plans import casework, risk
+from dutylens.plans import casework, risk, streams
+from dutylens.plans.inputs import declarations
+from tests.made_up import add_files, awkward_tables
+from tests.support import DataFolder, column, table_of
 
 
 def plan_of(df: DataFrame) -> str:
@@ -54,6 +60,35 @@ def test_nearest_peers_are_found_without_pairing_all_rows(sample, plans_of):
     assert not re.search("SinglePartition|NestedLoop|Cartesian", plans)
 
 
+def test_thousands_of_tied_masses_are_searched_through_their_smallest_ids(spark):
+    masses = [(at * 7919 % 6000, (9 if at % 2 else 11) + at * 1e-10, at % 200 == 0) for at in range(6000)]
+    rows = [(row_id, "a", "b", 10 + row_id * 1e-10 if flag else mass, 1.0, flag) for row_id, mass, flag in masses]
+    schema = "row_id long, product_code string, origin string, net_mass double, price_per_kg double, flag boolean"
+    found = nearest_unflagged(table_of(spark, schema, rows)).select("row_id", "match_rank", "other_row_id").collect()
+    expected = []
+    for row_id, _, _, mass, _, _ in sorted(row for row in rows if row[-1]):
+        gaps = sorted((round(abs(mass - other[3]) * 1e6), other[0]) for other in rows if not other[-1])
+        expected += [(row_id, rank, other_id) for rank, (_, other_id) in enumerate(gaps[:5], 1)]
+    assert sorted(map(tuple, found)) == expected
+
+
+def test_an_export_shuffles_only_the_flagged_rows_even_without_broadcasts(awkward, tmp_path, monkeypatch):
+    sieved = []
+    monkeypatch.setattr(sieve, "_IDS_PER_SHARD", 10)
+    monkeypatch.setattr(production, "sieve", lambda *args: sieved.append(sieve.sieve(*args)) or sieved[0])
+    export = production.export_flagged(declarations(awkward.spark, awkward.path), str(tmp_path), MODEL_FREE)
+    assert "Exchange" not in plan_of(sieved[0]) and "goods_description" in sieved[0].columns
+    assert column(sieved[0], "row_id") == column(export.rows, "row_id") == list(awkward.scored().query("flag").index)
+
+
+def test_a_pair_that_is_hot_only_in_the_feed_is_salted(cramped, tmp_path, plans_of):
+    folder = DataFolder(cramped, add_files(tmp_path, {"declaration_feed": awkward_tables()["declaration_feed"]}))
+    history = [awkward_tables()["declarations"][0] | {"product_code": "1", "origin": "2", "net_mass": "1"}]
+    add_files(tmp_path, {"declarations": history}, part=1)
+    plans = "".join(plans_of(streams.stream_office_daily_outliers, folder))
+    assert re.search(r"hashpartitioning\(.*product_code.*_salt", plans)
+
+
 def test_a_hot_group_gathers_only_the_values_around_its_quantile(cramped, monkeypatch):
     gathered, gather = [], quantiles._gather
 

@@ -44,11 +44,14 @@ def test_a_folder_loads_despite_bad_files_and_reports_them(spark, tmp_path):
     (tmp_path / "in").mkdir()
     for name, content in contents.items():
         (tmp_path / "in" / name).write_text(content)
-    delivered = uploads.read_upload_folder(spark, str(tmp_path / "in"))
-    loaded = uploads.load_records(delivered).where("file_id = 3 AND origin = 'NA'")
-    assert column(loaded, "record_no", "record_no") == list(range(1, 4001))
-    assert sorted(map(tuple, uploads.report_rejections(delivered, str(tmp_path)).collect())) == [
+    table = table_of(spark, "file_id long, file_name string, content string", [(3, "c.csv", contents["c.csv"])])
+    for parsed in (uploads.parse_uploads(table), uploads.parse_folder(spark, str(tmp_path / "in"))):
+        loaded = uploads.load_and_report(parsed, str(tmp_path)).where("file_id = 3 AND origin = 'NA'")
+        assert column(loaded, "record_no", "record_no") == list(range(1, 4001))
+    schema = "file_id long, file_name string, record_no long, reason string"
+    assert sorted(map(tuple, spark.read.csv(f"{tmp_path}/rejected_uploads", schema, header=True).collect())) == [
         (1, "a.csv", None, "missing columns: Country of Origin, Item Price"),
+        (2, "b.csv", 1, "broken quote in field 2"),
         (3, "c.csv", 4001, "6 fields under a header of 5"),
         (4, "d.csv", None, f"missing columns: {', '.join(uploads.REQUIRED_HEADERS)}"),
     ]
@@ -69,7 +72,7 @@ def test_a_declarations_csv_keeps_its_text_and_its_order(spark, tmp_path, line_e
     texts = [text for text in AWKWARD_TEXTS if text]
     content = as_csv([{"goods_description": text} for text in texts], list(CSV_HEADERS), lineterminator=line_end)
     (tmp_path / "in.csv").write_text("\ufeff" + content, newline="")
-    raw = read_declarations_csv(spark, str(tmp_path / "in.csv"))
+    raw = read_declarations_csv(spark, str(tmp_path / "in.csv")).rows
     assert raw.columns == ["row_id", *CSV_HEADERS.values()]
     assert column(raw, "goods_description") == texts
 
@@ -84,8 +87,7 @@ def test_a_repeated_or_broken_batch_changes_nothing(spark, tmp_path):
     assert (column(table.read(), "id", "id"), table.next_batch()) == ([0, 1, 2], 1)
 
 
-def test_a_keyed_table_keeps_the_latest_rows_through_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stores, "_CHANGES_PER_COMPACTION", 3)
+def test_a_keyed_table_keeps_the_latest_rows_through_compaction(spark, tmp_path):
     schema = "key string, value int"
     table = stores.KeyedTable(spark, str(tmp_path), schema, ["key"])
     table.start_from(lambda: table_of(spark, schema, [("old", -1), (None, -1)]))
@@ -96,6 +98,17 @@ def test_a_keyed_table_keeps_the_latest_rows_through_compaction(spark, tmp_path,
     assert len({Path(path).parent for path in table.read().inputFiles()}) == 3
 
 
+def test_small_batches_are_merged_slice_by_slice(spark, tmp_path):
+    table = stores.AppendTable(spark, str(tmp_path), "id long", sliced_by="id % 2")
+    for batch in range(9):
+        table.append(batch, spark.range(2 * batch, 2 * batch + 2, 1, 1))
+    assert column(table.read(slices={1}), "id", "id") == list(range(1, 18, 2))
+    assert column(table.read(before=3), "id", "id") == list(range(6))
+    assert table.next_batch() == 9 and len(table.read().inputFiles()) <= 6
+    with pytest.raises(FileNotFoundError, match="Batch 9"):
+        table.append(10, spark.range(1))
+
+
 def test_snapshots_live_in_the_shared_folder_and_only_as_long_as_needed(spark):
     stored = []
 
