@@ -116,4 +116,4 @@ def test_alternatives_are_spelled_out_in_order(spark, vocabulary, lattice):
 def test_decoding_skips_what_is_no_piece(spark, vocabulary, library):
     lists = [None, [], [1, None, -4, 10**6, *library.encode("a b"), 2], [vocabulary.byte_pieces[0xFF]]]
     decoded = table_of(spark, "ids array<int>", zip(lists)).select(decode("ids", vocabulary))
-    assert [text for (text,) in decoded.collect()] == ["", "", "a b", "�"]
+    assert [text for (text,) in decoded.collect()] == ["", "", "a b", "\ufffd"]
