@@ -2,7 +2,7 @@
 
 Keys are sampled in proportion to their records' sizes, and the samples' quantiles cut the key space
 into ranges, whose true sizes are then measured. Ranges fill the shards in key order. One that
-overfills its shard is sampled and subdivided again, until the overflow is a single record.
+overfills its shard is sampled and subdivided again, until the overflow cannot be divided.
 """
 
 from __future__ import annotations
@@ -15,14 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dutylens.functions.draws import uniform
-from dutylens.functions.sql import aggregate, quoted
+from dutylens.functions.sql import aggregate, derive, quoted
 from dutylens.llm.batches import offsets_of
 from dutylens.llm.documents import Columns
+from dutylens.operators.joins import lookup
 from dutylens.operators.ordering import with_position
-from dutylens.workspace import job, scratch_scope, snapshot
+from dutylens.workspace import Sized, job, scratch_scope, snapshot
 
 _RANGES_PER_CUT = 64
 _SAMPLES_PER_RANGE = 4
+_KEY_DIGITS = 16
 
 
 @job
@@ -30,8 +32,9 @@ def assign_shards(rows: DataFrame, shards: int, size: str, keys: Sequence[str])
     """``rows`` with a ``shard`` from 0 and a gapless ``slot`` from 0 within it.
 
     ``size`` and ``keys`` are SQL formulas. Records are laid out by the hash of the first key, then of
-    the second and so on, so those with an equal first key are neighbours, parted only where a shard
-    ends. Every shard is within one record's size of the mean, whatever the samples were.
+    the second and so on. Those with an equal first key are a group, which is parted only if it
+    outweighs the largest record and a shard ends within it. Every shard is within the largest
+    record's size of the mean, whatever the samples were.
 
     A NULL key is a key like any other, and a size that is NULL or below 1 counts as 1. Repeated
     rows get a slot each and may span shards. With few or huge records some shards stay empty.
@@ -40,14 +43,15 @@ def assign_shards(rows: DataFrame, shards: int, size: str, keys: Sequence[str])
     if shards < 1:
         raise ValueError("There must be at least one shard")
     parts = [*(f"xxhash64({key})" for key in keys), "monotonically_increasing_id()"]
-    key = " || ".join(f"lpad(hex({part}), 16, '0')" for part in parts)
+    key = " || ".join(f"lpad(hex({part}), {_KEY_DIGITS}, '0')" for part in parts)
     keyed = rows.selectExpr("struct(*) AS row", f"{key} AS key", f"greatest(bigint({size}), 1) AS size")
-    keyed = snapshot(keyed, total="coalesce(sum(size), 0)")
+    keyed = snapshot(keyed, total="coalesce(sum(size), 0)", largest="coalesce(max(size), 0)")
 
-    splitters, sizes = _find_ranges(keyed.df, keyed.rows, keyed.metrics["total"], shards)
+    units = _with_units(keyed)
+    splitters, sizes = _find_ranges(units, keyed.metrics["total"], shards)
     middles = offsets_of(sizes)[:-1] + sizes / 2
     owners = np.minimum(middles * shards // max(1, sizes.sum()), shards - 1).astype(np.int32)
-    placed = with_position(keyed.df.withColumn("shard", _of_range(splitters, owners, "int")), ["shard"], ["key"])
+    placed = with_position(units.withColumn("shard", _of_range(splitters, owners, "int")), ["shard"], ["key"])
     carried = [f"row.{quoted(name)}" for name in rows.columns if name.lower() not in ("shard", "slot")]
     return placed.selectExpr(*carried, "shard", "position - 1 AS slot")
 
@@ -63,31 +67,40 @@ def write_shards(docs: DataFrame, path: str, shards: int, columns: Columns = Col
         placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def _find_ranges(keyed: DataFrame, rows: int, total: int, shards: int) -> tuple[np.ndarray, np.ndarray]:
+def _with_units(keyed: Sized) -> DataFrame:
+    """Add the key of the ``unit`` that no splitter may part: a light group, or a record of a heavy one."""
+    grouped = derive(keyed.df, group=f"left(key, {_KEY_DIGITS})")
+    groups = aggregate(grouped, ["group"], weight="sum(size)", members="count(*)")
+    heavy = snapshot(groups.where(f"weight > {keyed.metrics['largest']}"))
+    return derive(lookup(grouped, heavy, ["group"], weight="members"), unit="IF(weight IS NULL, group, key)")
+
+
+def _find_ranges(keyed: DataFrame, total: int, shards: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted splitters, and the sizes of the ranges around them, none of which is overfull."""
-    splitters, sizes, counts = np.array([], "S1"), np.array([total]), np.array([rows])
+    splitters, sizes, divisible = np.array([], "S1"), np.array([total]), np.array([total > 0])
     shard_ends = np.arange(1, shards) * (total / shards)
     while True:
         offsets = offsets_of(sizes)
         cuts = np.searchsorted(shard_ends, offsets[1:], "left") - np.searchsorted(shard_ends, offsets[:-1], "right")
-        pieces = np.where(counts > 1, cuts * _RANGES_PER_CUT, 0)
+        pieces = np.where(divisible, cuts * _RANGES_PER_CUT, 0)
         if not pieces.any():
             return splitters, sizes
         splitters = np.union1d(splitters, _sample_splitters(keyed, splitters, sizes, pieces))
         ranged = keyed.withColumn("range", _of_range(splitters, np.arange(len(splitters) + 1), "long"))
-        measured = aggregate(ranged, ["range"], size="sum(size)", count="count(*)").toArrow()
-        sizes, counts = np.zeros((2, len(splitters) + 1), np.int64)
+        several = "min(xxhash64(unit)) < max(xxhash64(unit))"
+        measured = aggregate(ranged, ["range"], size="sum(size)", several=several).toArrow()
+        sizes, divisible = np.zeros((2, len(splitters) + 1), np.int64)
         filled = measured["range"].to_numpy()
-        sizes[filled], counts[filled] = measured["size"].to_numpy(), measured["count"].to_numpy()
+        sizes[filled], divisible[filled] = measured["size"].to_numpy(), measured["several"].to_numpy()
 
 
 def _sample_splitters(keyed: DataFrame, splitters: np.ndarray, sizes: np.ndarray, pieces: np.ndarray) -> np.ndarray:
     """Keys that cut each range into about its number of ``pieces``. The sample grows with the shards only."""
     rates = pieces * _SAMPLES_PER_RANGE / np.maximum(sizes, 1)
     draw = F.expr(uniform(["key"], len(splitters), "splitter"))
-    sample = keyed.where(draw < F.col("size") * _of_range(splitters, rates, "double")).select("key", "size")
-    sample = sample.toArrow().sort_by("key")
-    keys = sample["key"].to_numpy().astype("S")
+    sample = keyed.where(draw < F.col("size") * _of_range(splitters, rates, "double")).select("unit", "size")
+    sample = sample.toArrow().sort_by("unit")
+    keys = sample["unit"].to_numpy().astype("S")
     # A record too large to be missed stands for as many samples as its size would have drawn.
     weights = np.maximum(sample["size"].to_numpy() * rates[np.searchsorted(splitters, keys, "right")], 1)
     quantiles = keys[np.diff(np.cumsum(weights) // _SAMPLES_PER_RANGE, prepend=0) > 0]
@@ -96,9 +109,9 @@ def _sample_splitters(keyed: DataFrame, splitters: np.ndarray, sizes: np.ndarray
 
 
 def _of_range(splitters: np.ndarray, values: np.ndarray, kind: str) -> Column:
-    """For each row, the entry of ``values`` for the range that holds its key."""
+    """For each row, the entry of ``values`` for the range that holds its unit."""
 
     def pick(keys: pa.Array) -> pa.Array:
         return pa.array(values[np.searchsorted(splitters, keys.to_numpy(zero_copy_only=False).astype("S"), "right")])
 
-    return F.arrow_udf(pick, kind)("key")
+    return F.arrow_udf(pick, kind)("unit")

@@ -21,6 +21,13 @@ def test_a_hot_key_and_repeated_rows_still_give_even_shards(spark):
     assert (placed.key.fillna(-1).diff() != 0).sum() == placed.key.nunique(dropna=False)
 
 
+def test_groups_no_heavier_than_the_largest_record_stay_whole(spark):
+    rows = spark.range(1001).selectExpr("id", "id DIV 10 AS group", "IF(id = 1000, 10, 1) AS size")
+    placed = assign_shards(rows, 16, "size", ["group", "id"]).toArrow().to_pandas()
+    assert placed.groupby("group").shard.nunique().max() == 1
+    assert set(placed.groupby("shard")["size"].sum()) == {60, 70}
+
+
 def test_written_shards_hold_every_awkward_row_once(spark, docs, rows, tmp_path):
     write_shards(docs, f"{tmp_path}/shards", 16)
     written = spark.read.parquet(f"{tmp_path}/shards").collect()
