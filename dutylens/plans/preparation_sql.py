@@ -81,7 +81,8 @@ PROFILE_INPUT_COLUMNS = statement(
         SELECT *, {number("value")} AS number, count(*) OVER (PARTITION BY column_name, value) AS times FROM cells)""",
     f"""SELECT column_name,
         CASE WHEN count(value) = 0 THEN 'empty' WHEN count(number) < count(value) THEN 'string'
-            WHEN bool_and(value ~ ' *[+-]?[0-9]+ *') AND count(try_cast(value AS BIGINT)) = count(value) THEN 'bigint'
+            WHEN bool_and(regexp_full_match(value, ' *[+-]?[0-9]+ *'))
+                AND count(try_cast(value AS BIGINT)) = count(value) THEN 'bigint'
             ELSE 'double' END AS inferred_type,
         count(times) - count(value) AS null_count, count(DISTINCT value) AS distinct_count,
         count(number) AS number_count,
