@@ -1,19 +1,20 @@
-"""Thinning a wide table to some wanted ids where it is read, before any shuffle."""
+"""Joining a wide table with one that names few of its rows, without shuffling the others."""
 
 from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dutylens.functions.sql import aggregate, quoted
 from dutylens.operators.joins import fits_broadcast, lookup
-from dutylens.workspace import measure, snapshot
+from dutylens.workspace import Sized, snapshot
 
 log = logging.getLogger(__name__)
 
@@ -21,42 +22,58 @@ _IDS_PER_SHARD = 1_000_000
 _SHARDS_PER_TASK = 16
 
 
-def sieve(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """All rows whose ids are in the stored table ``wanted``, and as a rule hardly any others.
+def sparse_lookup(
+    rows: DataFrame, table: Sized, ids: Sequence[str], how: str = "left", weight: str | None = None
+) -> DataFrame:
+    """What a ``left`` or ``inner`` :func:`lookup` gives, but only the rows that match are shuffled."""
+    listed = None if fits_broadcast(table) else sieve(rows, table, ids)
+    if listed is None:
+        return lookup(rows, table, ids, how, weight)
+    matched = lookup(rows.where(listed), table, ids, how, weight)
+    return matched if how == "inner" else matched.unionByName(rows.where(~listed), allowMissingColumns=True)
 
-    Few ids are broadcast. Many are stored in shards by range, and each task reads just the shards
-    that its own rows fall in, which are one or two where ids follow the order of loading. Rows whose
-    ids are scattered over too many shards all pass, so the caller must still join.
-    """
-    ids, table = wanted.columns, measure(wanted)
-    if fits_broadcast(table):
-        return lookup(rows, table, ids, "semi")
 
-    lead, digest = quoted(ids[0]), f"xxhash64({', '.join(map(quoted, ids))})"
-    keys = wanted.selectExpr(f"{lead} AS lead", f"{digest} AS digest").where("lead IS NOT NULL")
-    shards = snapshot(keys.repartitionByRange(math.ceil(table.rows / _IDS_PER_SHARD), "lead")).df
+def sieve(rows: DataFrame, table: Sized, ids: Sequence[str]) -> Column | None:
+    """A condition that holds for all rows whose ``ids`` are in ``table``, and for hardly any others.
+
+    The ids' hashes are stored in shards by range of the first id, and a task reads just the shards
+    that its own rows fall in: one or two where ids follow the order of loading. There is no sieve if
+    the ids are scattered over too many, or if PyArrow cannot read the shared folder.
+    """
+    lead, digest = F.expr(quoted(ids[0])), F.xxhash64(*map(quoted, ids))
+    keys = table.df.select(lead.alias("lead"), digest.alias("digest")).dropna()
+    shards = snapshot(keys.repartitionByRange(math.ceil(table.rows / _IDS_PER_SHARD), "lead"), sidecar=True).df
     index = aggregate(shards.selectExpr("lead", "input_file_name() AS uri"), ["uri"], last="max(lead)").toArrow()
     uris, lasts = (column.to_numpy() for column in index.sort_by("last").columns)
-    try:
-        pq.read_schema(uris[0])
-    except (OSError, pa.ArrowException):
-        log.warning("PyArrow cannot read the shared folder, so all rows are shuffled", exc_info=True)
-        return rows
     held: dict[int, np.ndarray] = {}
 
-    def may_be_wanted(leads: pa.Array, digests: pa.Array) -> pa.Array:
-        passes = np.ones(len(leads), bool)
-        if leads.null_count:
-            return pa.array(passes)
-        homes = np.searchsorted(lasts[:-1], leads.to_numpy(zero_copy_only=False))
-        needed = set(np.unique(homes).tolist())
-        if len(needed | held.keys()) > _SHARDS_PER_TASK:
-            held.clear()
-        for shard in needed if len(needed) <= _SHARDS_PER_TASK else ():
+    def shard_of(leads: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(lasts[:-1], leads.fill_null(lasts[0]).to_numpy(zero_copy_only=False)))
+
+    def is_listed(leads: pa.Array, digests: pa.Array) -> pa.Array:
+        homes, listed = shard_of(leads).to_numpy(), leads.is_null().to_numpy(zero_copy_only=False)
+        for shard in np.unique(homes):
             if shard not in held:
+                if len(held) == _SHARDS_PER_TASK:
+                    del held[next(iter(held))]
                 held[shard] = np.sort(pq.ParquetFile(uris[shard]).read(["digest"])["digest"].to_numpy())
             own = digests.to_numpy()[homes == shard]
-            passes[homes == shard] = held[shard].take(np.searchsorted(held[shard], own), mode="clip") == own
-        return pa.array(passes)
+            listed[homes == shard] |= held[shard].take(np.searchsorted(held[shard], own), mode="clip") == own
+        return pa.array(listed)
+
+    if not len(uris) or not _is_readable(uris[0]):
+        return None
+    if len(uris) > _SHARDS_PER_TASK:
+        reads = rows.select(F.spark_partition_id().alias("task"), F.arrow_udf(shard_of, "long")(lead)).distinct()
+        if reads.selectExpr(f"count(*) > {_SHARDS_PER_TASK} * count(DISTINCT task)").first()[0]:
+            return None
+    return F.arrow_udf(is_listed, "boolean")(lead, digest)
 
-    return rows.where(F.arrow_udf(may_be_wanted, "boolean").asNondeterministic()(F.expr(lead), F.expr(digest)))
+
+def _is_readable(uri: str) -> bool:
+    try:
+        pq.read_schema(uri)
+    except (OSError, pa.ArrowException) as error:
+        log.warning("PyArrow cannot read the shared folder, so all rows are shuffled: %s", error)
+        return False
+    return True

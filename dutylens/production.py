@@ -13,10 +13,10 @@ from dutylens import files
 from dutylens.config import DEFAULTS, Settings
 from dutylens.functions.sql import derive, quoted
 from dutylens.operators.cleaning import Cleaned, clean, require_columns
-from dutylens.operators.joins import ONE_ROW_PER_KEY, fits_broadcast, lookup
+from dutylens.operators.joins import ONE_ROW_PER_KEY
 from dutylens.operators.ordering import with_position
 from dutylens.operators.risk import flagged_rows
-from dutylens.operators.sieve import sieve
+from dutylens.operators.sieve import sparse_lookup
 from dutylens.scoring import Scores, prepare_for_model, run_trial, score
 from dutylens.sources.csv_files import export_csv, quarantine, read_declarations_csv
 from dutylens.sources.uploads import load_and_report
@@ -75,10 +75,8 @@ def _export(raw: DataFrame, cleaned: Cleaned, scores: Scores, path: str, setting
     ids = cleaned.raw_ids
     flagged = snapshot(flagged_rows(scores.rows).drop(*(name for name in settings.id_columns if name not in ids)))
     scored = flagged.df.columns
-    if not fits_broadcast(flagged):
-        raw = sieve(raw, flagged.df.selectExpr(*map(quoted, ids)))
     others = clean(raw, settings, cleaned.medians).drop(*(name for name in scored if name not in ids))
-    whole = lookup(others, flagged, ids, "inner", weight=ONE_ROW_PER_KEY)
+    whole = sparse_lookup(others, flagged, ids, "inner", weight=ONE_ROW_PER_KEY)
     columns = map(quoted, dict.fromkeys([*raw.columns, *scored]))
     written = export_csv(whole.selectExpr(*columns), path)
     log.info("Wrote %d flagged rows to %s", flagged.rows, path)

@@ -37,6 +37,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 _WORD_BYTES = 8
+_SIDECAR = "sidecar"
 
 _folder_lock = threading.Lock()
 _scope: contextvars.ContextVar[list[TemporaryFolder]] = contextvars.ContextVar("scratch_scope")
@@ -112,10 +113,13 @@ def measure(df: DataFrame, **metrics: str) -> Sized:
     return Sized(df, figures)
 
 
-def snapshot(df: DataFrame, **metrics: str) -> Sized:
-    """Write ``df`` to the shared folder and :func:`measure` it there."""
+def snapshot(df: DataFrame, /, *, sidecar: bool = False, **metrics: str) -> Sized:
+    """Write ``df`` to the shared folder and :func:`measure` it there.
+
+    A ``sidecar`` is opened by tasks themselves. No plan shows that, so a :func:`job` always keeps it.
+    """
     spark = df.sparkSession
-    folder = TemporaryFolder(spark, _fresh_path(spark, "scratch"))
+    folder = TemporaryFolder(spark, _fresh_path(spark, _SIDECAR if sidecar else "scratch"))
     _scope.get([]).append(folder)
     # Ids and measures are nearly all distinct, so trying a dictionary on them only costs time.
     dictionaries = {
@@ -159,7 +163,7 @@ def job(build: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
         with scratch_scope() as folders:
             result = build(*args, **kwargs)
             if folders:
-                in_use = scanned_folders(result)
+                in_use = scanned_folders(result) | {f.name for f in folders if f.name.startswith(_SIDECAR)}
                 outer.extend(folder for folder in folders if folder.name in in_use)
                 folders[:] = [folder for folder in folders if folder.name not in in_use]
         return result

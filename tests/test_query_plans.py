@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -15,6 +16,7 @@ from dutylens.operators import quantiles, sieve
 from dutylens.operators.feed import distinct_messages
 from dutylens.plans import casework, risk, streams
 from dutylens.plans.inputs import declarations
+from dutylens.workspace import snapshot
 from tests.made_up import add_files, awkward_tables
 from tests.support import DataFolder, column, table_of
 
@@ -73,14 +75,25 @@ def test_thousands_of_tied_masses_are_searched_through_their_smallest_ids(spark)
 
 
 def test_an_export_shuffles_only_the_flagged_rows_even_without_broadcasts(awkward, tmp_path, monkeypatch):
-    sieved = []
+    sieved, join = [], sieve.lookup
     monkeypatch.setattr(sieve, "_IDS_PER_SHARD", 10)
-    monkeypatch.setattr(production, "sieve", lambda *args: sieved.append(sieve.sieve(*args)) or sieved[0])
+    monkeypatch.setattr(sieve, "lookup", lambda rows, *others: sieved.append(rows) or join(rows, *others))
     export = production.export_flagged(declarations(awkward.spark, awkward.path), str(tmp_path), MODEL_FREE)
     assert "Exchange" not in plan_of(sieved[0]) and "goods_description" in sieved[0].columns
     assert column(sieved[0], "row_id") == column(export.rows, "row_id") == list(awkward.scored().query("flag").index)
 
 
+@pytest.mark.parametrize(("row_id", "is_sieved"), [("id", True), ("id * 7 % 400", False)])
+def test_a_sieve_serves_only_where_ids_follow_the_files_and_changes_no_result(cramped, monkeypatch, row_id, is_sieved):
+    monkeypatch.setattr(sieve, "_IDS_PER_SHARD", 10)
+    monkeypatch.setattr(sieve, "_SHARDS_PER_TASK", 2)
+    rows = cramped.range(0, 400, 1, 4).selectExpr(f"nullif({row_id}, 0) AS id")
+    table = snapshot(cramped.range(0, 400, 10).selectExpr("nullif(id, 0) AS id", "id + 1 AS mark"))
+    joined = sieve.sparse_lookup(rows, table, ["id"])
+    assert ("ArrowEvalPython" in plan_of(joined)) == is_sieved
+    assert Counter(map(tuple, joined.collect())) == Counter((n or None, None if n % 10 else n + 1) for n in range(400))
+
+
 def test_a_pair_that_is_hot_only_in_the_feed_is_salted(cramped, tmp_path, plans_of):
     folder = DataFolder(cramped, add_files(tmp_path, {"declaration_feed": awkward_tables()["declaration_feed"]}))
     history = [awkward_tables()["declarations"][0] | {"product_code": "1", "origin": "2", "net_mass": "1"}]
