@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from dutylens.functions.sql import aggregate, quoted
 from dutylens.limits import shuffle_partitions
 from dutylens.operators.joins import lookup
+from dutylens.operators.sieve import sparse_lookup
 from dutylens.workspace import snapshot
 
 # Ids may repeat or be NULL, so a row is known by its id together with a hash of its text.
@@ -52,14 +53,15 @@ def keep_one_per_class(docs: DataFrame, members: DataFrame, class_key: str, colu
     """The rows of ``docs`` that are left when each class shrinks to its most senior row.
 
     ``members`` has the :data:`IDENTITY` and the ``class_key`` of every row that is in a class. Only
-    the verdicts on rows that go are joined to the texts.
+    the verdicts on rows that go are joined to the texts, so the rows that stay are not shuffled.
     """
     classes = aggregate(members, [class_key], senior=f"min(struct({SENIORITY}))", size="count(*)")
     ranked = lookup(members, snapshot(classes.where("size > 1")), [class_key], "inner", weight="size")
     verdicts = aggregate(ranked, IDENTITY, stays=f"bool_or(struct({SENIORITY}) = senior)", repeats="count(*)")
     verdicts = snapshot(verdicts.where("NOT stays OR repeats > 1"), repeated_seniors="count_if(stays)")
 
-    judged = lookup(docs.selectExpr("struct(*) AS row", *columns.identity), verdicts, IDENTITY, weight="repeats")
+    rows = docs.selectExpr("struct(*) AS row", *columns.identity)
+    judged = sparse_lookup(rows, verdicts, IDENTITY, weight="repeats")
     kept = judged.where("stays IS NULL").select("row")
     if verdicts.metrics["repeated_seniors"]:
         single = aggregate(judged.where("stays"), IDENTITY, row="min_by(row, xxhash64(string(row)))")

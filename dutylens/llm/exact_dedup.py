@@ -22,6 +22,7 @@ from dutylens.llm.batches import run_starts
 from dutylens.llm.documents import IDENTITY, SENIORITY, Columns, keep_one_per_class, partitions_for
 from dutylens.llm.quotient_filter import QuotientFilter
 from dutylens.operators.joins import lookup
+from dutylens.operators.sieve import sparse_lookup
 from dutylens.workspace import Sized, job, snapshot
 
 # Runs of white space other than a lone space, which needs no replacing.
@@ -53,7 +54,7 @@ def find_exact_copies(docs: DataFrame, columns: Columns = Columns(), spare_bits:
     unique = derive(counted.where("seen IS NULL"), keep_id="doc_id", group_size="1L", kept="true")
     suspects = snapshot(aggregate(counted.where("seen > 1"), [*IDENTITY, "fingerprint"], repeats="count(*)"))
     texts = docs.selectExpr(*columns.identity, f"{columns.content} AS text")
-    texts = lookup(texts, suspects, IDENTITY, "inner", weight="repeats")
+    texts = sparse_lookup(texts, suspects, IDENTITY, "inner", weight="repeats")
     verified = _compare_bytes(derive(texts, text=f"binary(regexp_replace(text, r'{_UNTIDY_BLANKS}', ' '))"))
 
     result = ["doc_id", "keep_id", "group_size", "kept", "lower(hex(sha256)) AS text_sha256", "text_hash"]

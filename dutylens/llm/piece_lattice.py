@@ -31,6 +31,7 @@ SCORE_SCALE = 2**20
 _UNREACHED = -(2**61)
 _LOCKSTEP_BYTES = 256
 _REMEMBERED_UNITS = 2**16
+_AGENDA_SLACK = 16
 
 
 @dataclass(frozen=True)
@@ -129,6 +130,9 @@ class Lattice:
             for piece in reversed(arriving[end]):
                 start, longer = end - len(surfaces[piece]), score + scores[piece]
                 heapq.heappush(agenda, (-forward[start] - longer, next(newest), start, longer, (piece, tail)))
+            # Each entry does lead to a path of its rank, so those behind the first ``count`` are never needed.
+            if len(agenda) > _AGENDA_SLACK * count:
+                agenda = heapq.nsmallest(count, agenda)
         return paths
 
     def _edges(self, unit: bytes) -> Iterator[tuple[int, int, int]]:

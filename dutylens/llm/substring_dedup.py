@@ -28,10 +28,11 @@ from dutylens.llm.batches import bounded, flat_bytes, ranges, run_starts, whole_
 from dutylens.llm.documents import IDENTITY, Columns, partitions_for
 from dutylens.llm.suffix_buckets import bucket_pointers, window_anchors
 from dutylens.operators.joins import lookup
+from dutylens.operators.sieve import sparse_lookup
 from dutylens.workspace import Sized, job, snapshot
 
-_PIECE_FIELDS = "start int, size int, anchor int, bucket long, piece binary"
-_SCAN_BYTES = 2**22
+_PIECE_FIELDS = "start int, size int, repeats int, anchor int, bucket long, piece binary"
+_SCAN_BYTES = 2**19
 _ANCHOR_BYTES = 2**15
 _SORT_BYTES = 2**16
 _TASK_BYTES = 2**26
@@ -73,7 +74,7 @@ def remove_repeats(
     places = _shared_places(texts, settings)
     runs = _repeated_runs(_cut_pieces(texts, places), settings.length - settings.gram + 1, settings)
     found = lookup(places, runs, ["piece"], "inner")
-    marked = lookup(texts, _merge_runs(found, settings.length), IDENTITY)
+    marked = sparse_lookup(texts, _merge_runs(found, settings.length), IDENTITY)
     marked = derive(marked, starts="coalesce(starts, array())", ends="coalesce(ends, array())")
     between = "(since, until) -> string(substring(text, since + 1, until - since))"
     return marked.selectExpr(
@@ -88,19 +89,19 @@ def _shared_places(texts: DataFrame, settings: SubstringSettings) -> DataFrame:
     """Where the pieces lie whose bucket holds more than one."""
     schema = StructType([*texts.select(*IDENTITY).schema, *StructType.fromDDL(_PIECE_FIELDS)])
     places = snapshot(texts.mapInArrow(functools.partial(_list_pieces, settings=settings), schema)).df
-    shared = snapshot(aggregate(places, ["bucket"], pieces="count(*)").where("pieces > 1"))
+    shared = snapshot(aggregate(places, ["bucket"], pieces="sum(repeats)").where("pieces > 1"))
     return snapshot(lookup(places, shared, ["bucket"], "semi", weight="pieces")).df
 
 
 def _cut_pieces(texts: DataFrame, places: DataFrame) -> Sized:
     """The ``bytes`` of each distinct piece, with the number of its ``copies``."""
     place = "min(struct(text_hash, doc_id, start))"
-    distinct = aggregate(places, ["piece", "bucket", "anchor", "size"], copies="count(*)", place=place)
+    distinct = aggregate(places, ["piece", "bucket", "anchor", "size"], copies="sum(repeats)", place=place)
     order = "struct(start, size, anchor, bucket, copies)"
     orders = aggregate(distinct.select("*", "place.*"), IDENTITY, orders=f"collect_list({order})")
     cut = "o -> struct(o.bucket, o.anchor, o.copies, substring(text, o.start + 1, o.size) AS bytes)"
-    pieces = lookup(texts, snapshot(orders), IDENTITY, "inner").selectExpr(f"inline(transform(orders, {cut}))")
-    return snapshot(_named_by_content(pieces))
+    sources = sparse_lookup(texts, snapshot(orders), IDENTITY, "inner")
+    return snapshot(_named_by_content(sources.selectExpr(f"inline(transform(orders, {cut}))")))
 
 
 def _named_by_content(pieces: DataFrame) -> DataFrame:
@@ -152,7 +153,8 @@ def _refine(pieces: DataFrame, spread: int, length: int) -> DataFrame:
 
 def _merge_runs(found: DataFrame, length: int) -> Sized:
     """Per document, the ``starts`` and ``ends`` of the stretches that its repeated windows cover."""
-    covered = f"struct(start + first AS since, start + last + {length} AS until)"
+    last_start = f"start + (repeats - 1) * (size - {length - 1})"
+    covered = f"struct(start + first AS since, {last_start} + last + {length} AS until)"
     runs = aggregate(found, IDENTITY, runs=f"sort_array(collect_set({covered}))")
     starts = "filter(runs, (run, i) -> i = 0 OR get(runs, i - 1).until < run.since).since"
     ends = "filter(runs, (run, i) -> i = size(runs) - 1 OR run.until < get(runs, i + 1).since).until"
@@ -160,31 +162,44 @@ def _merge_runs(found: DataFrame, length: int) -> Sized:
 
 
 def _list_pieces(batches: Iterator[pa.RecordBatch], settings: SubstringSettings) -> Iterator[pa.RecordBatch]:
-    """A row for each run of windows with the same anchor."""
-    length = settings.length
-    for batch in bounded(batches, "text", _SCAN_BYTES):
+    """The pieces of a partition, whose texts are scanned end to end in stretches of bounded length."""
+    for batch in batches:
         data, offsets = flat_bytes(batch["text"])
-        if len(data) < length:
-            continue
-        moves, anchors, buckets = _anchor_moves(data, settings)
-        # A run also ends where a document does, and where its windows begin to reach into the next.
-        cuts = np.unique(np.concatenate([moves, offsets, np.maximum(offsets[1:] - length + 1, 0)]))
-        rows = np.searchsorted(offsets, cuts[:-1], "right") - 1
-        inside = cuts[:-1] + length <= offsets[rows + 1]
-        rows, starts, ends = rows[inside], cuts[:-1][inside], cuts[1:][inside] + length - 1
-        move = np.searchsorted(moves, starts, "right") - 1
-        view = memoryview(data)
-        names = [hashlib.sha256(view[start:end]).digest()[:16] for start, end in zip(starts.tolist(), ends.tolist())]
-        yield pa.record_batch(
-            {
-                **{name: batch[name].take(rows) for name in IDENTITY},
-                "start": pa.array(starts - offsets[rows], pa.int32()),
-                "size": pa.array(ends - starts, pa.int32()),
-                "anchor": pa.array(anchors[move] - starts, pa.int32()),
-                "bucket": buckets[move],
-                "piece": pa.array(names, pa.binary()),
-            }
-        )
+        for base in range(0, len(data) - settings.length + 1, _SCAN_BYTES):
+            stretch = data[base : base + _SCAN_BYTES + settings.length - 1]
+            rows, pieces = _pieces_of(stretch, offsets - base, settings)
+            yield pa.record_batch({name: batch[name].take(rows) for name in IDENTITY} | pieces)
+
+
+def _pieces_of(
+    data: np.ndarray, offsets: np.ndarray, settings: SubstringSettings
+) -> tuple[np.ndarray, dict[str, pa.Array]]:
+    """The runs of windows with the same anchor, and the numbers of the texts, from ``offsets``, that hold them.
+
+    Periodic text is the same piece over and over, which is listed once with its ``repeats``.
+    """
+    overhang = settings.length - 1
+    moves, anchors, buckets = _anchor_moves(data, settings)
+    # A run also ends where a text does, and where its windows begin to reach into the next.
+    cuts = np.unique(np.concatenate([moves, offsets, offsets - overhang]).clip(0, len(data) - overhang))
+    rows = np.searchsorted(offsets, cuts[:-1], "right") - 1
+    inside = cuts[:-1] + overhang < offsets[rows + 1]
+    rows, starts, ends = rows[inside], cuts[:-1][inside], cuts[1:][inside] + overhang
+
+    view = memoryview(data)
+    digests = [hashlib.sha256(view[start:end]).digest()[:16] for start, end in zip(starts.tolist(), ends.tolist())]
+    names = pa.array(digests, pa.binary())
+    firsts = np.flatnonzero(run_starts(rows) | run_starts(names.dictionary_encode().indices.to_numpy()))
+    rows, starts, ends = rows[firsts], starts[firsts], ends[firsts]
+    move = np.searchsorted(moves, starts, "right") - 1
+    return rows, {
+        "start": pa.array(starts - offsets[rows], pa.int32()),
+        "size": pa.array(ends - starts, pa.int32()),
+        "repeats": pa.array(np.diff(firsts, append=len(names)), pa.int32()),
+        "anchor": pa.array(anchors[move] - starts, pa.int32()),
+        "bucket": pa.array(buckets[move]),
+        "piece": names.take(firsts),
+    }
 
 
 def _anchor_moves(data: np.ndarray, settings: SubstringSettings) -> np.ndarray:

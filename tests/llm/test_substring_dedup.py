@@ -64,3 +64,9 @@ def test_a_repeat_needs_the_full_length_within_one_document(spark):
     texts = [f"<{just}>", f"({just})", f"<{short}>", f"({short})", parted[:300], parted[300:], parted]
     found = remove_repeats(table_of(spark, "doc_id long, text string", enumerate(texts)).coalesce(1))
     assert [row.kept.decode() for row in sorted(found.collect())] == ["<>", "()", *texts[2:]]
+
+
+def test_long_periodic_texts_repeat_themselves(spark):
+    rows = list(enumerate(["<" + "a" * 3_000_000 + ">", "(" + "word " * 200_000 + ")", "b" * 400, "c" * 401]))
+    found = remove_repeats(table_of(spark, "doc_id long, text string", rows))
+    assert [row.kept.decode() for row in sorted(found.collect())] == ["<>", "()", "b" * 400, ""]
