@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -61,9 +62,9 @@ def _tails(messages: DataFrame, keys: Sequence[str], length: int) -> DataFrame:
 
 def _reread(received: AppendTable, batch: int, late: Sized, keys: Sequence[str], depth: int) -> DataFrame:
     """The stored messages of the ``late`` groups, going back as many days as their predecessors need."""
-    stored, reach = received.slices(batch), 0
+    stored, reach = sorted(received.slices(batch)), 0
     while True:
-        days = {day for day in stored if day >= late.metrics["first_day"] - reach}
+        days = stored[max(0, bisect.bisect_left(stored, late.metrics["first_day"]) - reach) :]
         found = lookup(received.read(batch, days), late, keys, "inner")
         groups = aggregate(found, keys, enough=f"count(*) = max(seen) OR count_if({_ARRIVAL} < start) >= {depth}")
         if days == stored or groups.where("enough").count() == late.rows:
