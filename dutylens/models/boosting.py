@@ -19,6 +19,7 @@ Tasks keep no state between passes, so any of them can be retried on any executo
 
 from __future__ import annotations
 
+import gc
 import math
 import pickle
 import sys
@@ -193,6 +194,12 @@ def _pack(
         yield pa.RecordBatch.from_pylist([packed])
 
 
+def _freeze_imports() -> None:
+    """Spark collects garbage after every task, and walking the imported modules takes longer than a short one."""
+    if not gc.get_freeze_count():
+        gc.freeze()
+
+
 def _as_batch(reducer: int, tree: int, keys: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"reducer": [reducer], "tree": [tree], "keys": [keys.tobytes()], "sums": [sums.tobytes()]})
 
@@ -223,6 +230,7 @@ def _sum_blocks(
     forest: Forest, levels: Mapping[int, int], reducers: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """A task's histograms. Where there are more reducers than trees, a tree's nodes go to several."""
+    _freeze_imports()
     blocks = (Block(**pickle.loads(packed.as_py())) for batch in batches for packed in batch["block"])
     histograms = (histogram for block in blocks for histogram in block.histograms(forest, levels))
     per_tree = math.ceil(reducers / len(levels))
@@ -236,6 +244,7 @@ def _choose_splits(
     binned: int, levels: Mapping[int, int], options: Mapping[str, Any], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The best split of each node. The small histogram of a finishing tree is passed on whole."""
+    _freeze_imports()
     for tree, keys, sums in _merged(_from_row(row) for batch in batches for row in batch.to_pylist()):
         if levels[tree] < options["depth"]:
             features = trees.split_identities(keys, binned)
