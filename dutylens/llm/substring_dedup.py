@@ -44,7 +44,7 @@ class SubstringSettings:
     """``length`` is the shortest repeat in bytes. ``bucket_pieces`` bounds a task and changes no result."""
 
     length: int = 400
-    bucket_pieces: int = 2_000
+    bucket_pieces: int = 500
 
     def __post_init__(self) -> None:
         if not 1 <= self.length <= 2**20 or self.bucket_pieces < 1:
