@@ -29,7 +29,7 @@ Declaration ID,Date,HS6 Code,Country of Origin,Net Mass,Item Price,Tax Rate,Brok
 def dirty(spark, tmp_path):
     path = tmp_path / "declarations.csv"
     path.write_text(DIRTY_CSV)
-    return read_declarations_csv(spark, str(path))
+    return read_declarations_csv(spark, str(path)).rows
 
 
 def test_medians_skip_keyless_rows_but_count_impossible_ones(dirty):
