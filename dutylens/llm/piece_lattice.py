@@ -8,6 +8,10 @@ into *units*, about a word each, which are solved once per batch however often t
 best paths of a text can leave the best one only in the N - 1 units where that costs least, so the
 search is needed in those alone.
 
+An edge scores its piece's log-probability. With a BPE vocabulary it loses ``CLASH_PENALTY`` if merging
+would never leave it behind the best path to its start. Just one path has no such edge, the one that
+merging gives, so that is the best, and the likeliest ways to depart from it come next.
+
 Scores are integers, which makes ties exact. Of tied paths, that with the longer last piece wins.
 """
 
@@ -25,8 +29,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from dutylens.llm.batches import binary_array, flat_bytes, offsets_of, ranges
+from dutylens.llm.merge_order import NO_PIECE, MergeOrder
 
 SCORE_SCALE = 2**20
+CLASH_PENALTY = 10_000 * SCORE_SCALE
 
 _UNREACHED = -(2**61)
 _LOCKSTEP_BYTES = 256
@@ -39,7 +45,8 @@ class Vocabulary:
     """By id, the bytes that a piece stands for and its scaled log-probability.
 
     ``ordinary`` pieces match text. A character that is not itself one of them can be spelled with
-    the ``byte_pieces``. ``prefix`` is put before every text that is not empty.
+    the ``byte_pieces``. ``prefix`` is put before every text that is not empty. A BPE vocabulary
+    also has ``merge_ranks``, one for each ordinary piece.
     """
 
     surfaces: tuple[bytes, ...]
@@ -47,6 +54,7 @@ class Vocabulary:
     ordinary: tuple[int, ...]
     byte_pieces: tuple[int, ...]
     prefix: bytes
+    merge_ranks: tuple[float, ...] = ()
 
 
 class Edit(NamedTuple):
@@ -66,6 +74,8 @@ class Lattice:
         self._scores = np.array(vocabulary.scores)
         self._byte_pieces = np.array(vocabulary.byte_pieces)
         self._lengths = np.array([len(surface) for surface in vocabulary.surfaces])
+        ranks = dict(zip(vocabulary.ordinary, vocabulary.merge_ranks))
+        self._merges = MergeOrder(vocabulary.surfaces, ranks) if ranks else None
 
         # A trie whose nodes are numbered level by level. Bit ``256 * node + byte`` is set if there
         # is such a child, and the child's number is then the count of set bits up to that one.
@@ -114,10 +124,17 @@ class Lattice:
         """Scores and ids of the ``count`` best paths through some bytes, or of all if there are fewer."""
         scores, surfaces = self._vocabulary.scores, self._vocabulary.surfaces
         forward = [0] + [_UNREACHED] * len(unit)
+        last_piece = [NO_PIECE] * len(forward)
         arriving: list[list[int]] = [[] for _ in forward]
+
+        def gain(start: int, piece: int) -> int:
+            clashes = self._merges is not None and self._merges.clash(last_piece[start], piece)
+            return scores[piece] - CLASH_PENALTY * clashes
+
         for start, end, piece in self._edges(unit):
             arriving[end].append(piece)
-            forward[end] = max(forward[end], forward[start] + scores[piece])
+            if (offered := forward[start] + gain(start, piece)) > forward[end]:
+                forward[end], last_piece[end] = offered, piece
 
         # An entry is a path from some position to the end, ranked by the score of its best completion.
         # The newest of equals comes first, so that ties are followed to the start one at a time.
@@ -128,7 +145,8 @@ class Lattice:
             if end == 0:
                 paths.append((score, tuple(_unlinked(tail))))
             for piece in reversed(arriving[end]):
-                start, longer = end - len(surfaces[piece]), score + scores[piece]
+                start = end - len(surfaces[piece])
+                longer = score + gain(start, piece)
                 heapq.heappush(agenda, (-forward[start] - longer, next(newest), start, longer, (piece, tail)))
             # Each entry does lead to a path of its rank, so those behind the first ``count`` are never needed.
             if len(agenda) > _AGENDA_SLACK * count:
@@ -163,18 +181,20 @@ class Lattice:
         last_piece = np.zeros(len(data) + 1, np.int64)
 
         starts, limits = offsets[short], offsets[short + 1]
-        so_far = np.zeros(len(short), np.int64)
+        so_far, previous = np.zeros(len(short), np.int64), np.full(len(short), NO_PIECE)
         while len(starts):
             live = np.flatnonzero(so_far > _UNREACHED)
             for which, pieces in self._edges_from(data, starts, limits, live):
                 ends, offered = starts[which] + self._lengths[pieces], so_far[which] + self._scores[pieces]
+                if self._merges is not None:
+                    offered -= CLASH_PENALTY * self._merges.clashes(previous[which], pieces)
                 held = best[ends]
                 second[ends] = np.maximum(second[ends], np.minimum(held, offered))
                 better = np.flatnonzero(offered > held)
                 best[ends[better]], last_piece[ends[better]] = offered[better], pieces[better]
             unfinished = starts + 1 < limits
             starts, limits = starts[unfinished] + 1, limits[unfinished]
-            so_far = best[starts]
+            so_far, previous = best[starts], last_piece[starts]
 
         scores, regrets = best[offsets[1:]], np.full(len(units), -_UNREACHED)
         leads = np.where(second > _UNREACHED, best - second, -_UNREACHED)

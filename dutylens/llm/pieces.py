@@ -1,8 +1,9 @@
 """Encoding texts as SentencePiece ids, with the N best segmentations of each, and decoding them.
 
 A unigram model brings its own log-probabilities, and the paths are those of the SentencePiece
-library. A BPE model only ranks its pieces, so they are given the probabilities of Zipf's law. Its
-ids decode like any others, but the best path need not be the one that the merge order would give.
+library. A BPE model only ranks its pieces, so they are given the probabilities of Zipf's law, and
+pieces that go against its merge order are penalised. The best path is then the library's encoding.
+The one exception is the character U+2581, which the library turns into a space and which is kept here.
 """
 
 from __future__ import annotations
@@ -58,7 +59,9 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     kinds = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
     ordinary = [piece for piece in pieces if not any(is_kind(piece) for is_kind in kinds)]
     scores = [model.get_score(piece) for piece in pieces]
+    merge_ranks: tuple[float, ...] = ()
     if all(score.is_integer() for score in scores):
+        merge_ranks = tuple(-scores[piece] for piece in ordinary)
         harmonic = sum(1 / (piece + 1) for piece in ordinary)
         scores = [-math.log((piece + 1) * harmonic) for piece in pieces]
     surfaces = [b""] * len(pieces)
@@ -69,7 +72,7 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
         surfaces[piece], scores[piece] = bytes([byte]), byte_score
     scaled = tuple(round(score * SCORE_SCALE) for score in scores)
     prefix = normalised.removesuffix(probe).encode()
-    return Vocabulary(tuple(surfaces), scaled, tuple(ordinary), tuple(byte_pieces), prefix)
+    return Vocabulary(tuple(surfaces), scaled, tuple(ordinary), tuple(byte_pieces), prefix, merge_ranks)
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, n_best: int = 4, columns: Columns = Columns()) -> DataFrame:

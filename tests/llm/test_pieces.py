@@ -6,6 +6,7 @@ import os
 import struct
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import replace
 
 import pyarrow as pa
 import pytest
@@ -13,7 +14,7 @@ import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from dutylens.llm.piece_lattice import SCORE_SCALE, Lattice
+from dutylens.llm.piece_lattice import CLASH_PENALTY, SCORE_SCALE, Lattice
 from dutylens.llm.pieces import DEFAULT_MODEL, all_segmentations, decode, encode, load_vocabulary
 from tests.llm.made_up import prose
 from tests.support import table_of
@@ -46,7 +47,8 @@ def paths_of(lattice: Lattice, text: str, count: int) -> list[tuple[int, list[in
     return paths
 
 
-def test_the_best_paths_are_the_best_of_all_paths(vocabulary, lattice):
+def test_the_best_paths_are_the_best_of_all_paths(vocabulary):
+    lattice = Lattice(replace(vocabulary, merge_ranks=()))
     scores = {vocabulary.surfaces[piece].decode(): vocabulary.scores[piece] for piece in vocabulary.ordinary}
     byte_score = vocabulary.scores[vocabulary.byte_pieces[0]]
 
@@ -71,6 +73,38 @@ def test_the_best_paths_are_the_best_of_all_paths(vocabulary, lattice):
     check()
 
 
+def test_paths_lose_the_penalty_for_each_piece_that_the_library_would_not_end_on(vocabulary, lattice, library):
+    ids_of = {vocabulary.surfaces[piece].decode(): piece for piece in vocabulary.ordinary}
+
+    def all_paths(text: str) -> Iterator[tuple[int, list[int]]]:
+        if not text:
+            yield 0, []
+        usual = (library.encode(text[1:]) or [ids_of[" "]])[-1]
+        for start in range(len(text)):
+            if (piece := ids_of.get(text[start:])) is not None:
+                gain = vocabulary.scores[piece] - CLASH_PENALTY * (piece != usual)
+                yield from ((score + gain, [*ids, piece]) for score, ids in all_paths(text[:start]))
+
+    @settings(max_examples=200)
+    @given(st.text("the an.é", min_size=1, max_size=9), st.integers(1, 9))
+    def check(text, count):
+        paths, expected = paths_of(lattice, text, count), sorted(all_paths(" " + text), reverse=True)
+        assert [score for score, _ in paths] == [score for score, _ in expected[:count]]
+        assert all(path in expected for path in paths)
+
+    check()
+
+
+def test_the_best_path_is_the_encoding_of_the_library(lattice, library, database):
+    def assert_same(texts):
+        assert lattice.segment(pa.array(texts, pa.string()), 1)[0].to_pylist() == library.encode(texts)
+
+    assert_same([text for (text,) in database.sql("SELECT coalesce(text, '') FROM documents").fetchall()])
+    assert_same([run * times for run in (" ", "a", "-", "=", "ab", "the", "é", "\n ") for times in (*range(40), 700)])
+    texts = st.text("the an.é\n-") | st.text(st.characters(codec="utf-8", exclude_characters="▁"))
+    settings(max_examples=200)(given(st.lists(texts, min_size=1))(assert_same))()
+
+
 @pytest.mark.parametrize("text", [prose(1, 300), "the " * 200, "then" * 200 + " and" + " " * 300])
 def test_searching_few_units_gives_what_searching_the_whole_text_does(lattice, text):
     whole, paths = lattice.best_paths(f" {text}".encode(), 8), paths_of(lattice, text, 8)
@@ -99,7 +133,7 @@ def test_awkward_rows_decode_to_their_texts_here_and_in_the_library(docs, rows,
     assert Counter((row["doc_id"], row["text"]) for row in encoded) == Counter((row[0], row[1] or "") for row in rows)
     assert all(row["round_trip"] and library.decode(row["ids"]) == row["text"] for row in encoded if row["ids"])
     assert {len(row["alternatives"]) for row in encoded if len(row["text"]) > 20} == {3}
-    assert sum(len(row["ids"]) for row in encoded) <= sum(len(library.encode(row["text"])) for row in encoded)
+    assert all(row["ids"] == library.encode(row["text"]) for row in encoded if "▁" not in row["text"])
 
 
 def test_alternatives_are_spelled_out_in_order(spark, vocabulary, lattice):
