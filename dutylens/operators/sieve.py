@@ -33,6 +33,12 @@ def sparse_lookup(
     return matched if how == "inner" else matched.unionByName(rows.where(~listed), allowMissingColumns=True)
 
 
+def sieved(rows: DataFrame, table: Sized, ids: Sequence[str], weight: str | None = None) -> DataFrame:
+    """All rows whose ``ids`` are in ``table``, and hardly any others. None is shuffled if there is a sieve."""
+    listed = None if fits_broadcast(table) else sieve(rows, table, ids)
+    return lookup(rows, table, ids, "semi", weight) if listed is None else rows.where(listed)
+
+
 def sieve(rows: DataFrame, table: Sized, ids: Sequence[str]) -> Column | None:
     """A condition that holds for all rows whose ``ids`` are in ``table``, and for hardly any others.
 

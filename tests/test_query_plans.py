@@ -94,6 +94,16 @@ def test_a_sieve_serves_only_where_ids_follow_the_files_and_changes_no_result(cr
     assert Counter(map(tuple, joined.collect())) == Counter((n or None, None if n % 10 else n + 1) for n in range(400))
 
 
+@pytest.mark.parametrize(("row_id", "is_shuffled"), [("id", False), ("id * 7 % 400", True)])
+def test_listed_rows_are_picked_without_a_shuffle_where_there_is_a_sieve(cramped, monkeypatch, row_id, is_shuffled):
+    monkeypatch.setattr(sieve, "_IDS_PER_SHARD", 10)
+    monkeypatch.setattr(sieve, "_SHARDS_PER_TASK", 2)
+    rows = cramped.range(0, 400, 1, 4).selectExpr(f"{row_id} AS id")
+    picked = sieve.sieved(rows, snapshot(cramped.range(0, 400, 10)), ["id"])
+    assert ("Exchange" in plan_of(picked)) == is_shuffled
+    assert column(picked, "id", "id") == list(range(0, 400, 10))
+
+
 def test_a_pair_that_is_hot_only_in_the_feed_is_salted(cramped, tmp_path, plans_of):
     folder = DataFolder(cramped, add_files(tmp_path, {"declaration_feed": awkward_tables()["declaration_feed"]}))
     history = [awkward_tables()["declarations"][0] | {"product_code": "1", "origin": "2", "net_mass": "1"}]
