@@ -7,7 +7,8 @@ country code. Its spans must pass the same validity checks as those of the rules
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -76,10 +77,20 @@ def fit_pii_tagger(
 
 def redact(found: DataFrame) -> DataFrame:
     """The result of :func:`find_personal_data`, with each span in ``text`` replaced by ``<kind>``."""
-    before = "substring(text, done.upto + 1, s.start - done.upto)"
-    step = f"struct(done.text || {before} || '<' || s.kind || '>' AS text, greatest(done.upto, s.end) AS upto)"
-    rest = "done -> done.text || substring(text, done.upto + 1)"
-    return derive(found, text=f"aggregate(spans, struct('' AS text, 0 AS upto), (done, s) -> {step}, {rest})")
+
+    def mask(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        pairs = zip(each_bytes(texts), spans)
+        return pa.array((_masked(text.decode(errors="replace"), own.as_py() or []) for text, own in pairs), pa.string())
+
+    return found.withColumn("text", F.arrow_udf(mask, "string")("text", "spans"))
+
+
+def _masked(text: str, spans: Sequence[Mapping[str, Any]]) -> str:
+    parts, upto = [], 0
+    for span in spans:
+        parts += [text[upto : span["start"]], f"<{span['kind']}>"]
+        upto = max(upto, span["end"])
+    return "".join([*parts, text[upto:]])
 
 
 def _spans_of(texts: Sequence[str], tagger: Tagger | None) -> list[list[tuple[str, int, int, bool]]]:

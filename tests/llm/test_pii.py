@@ -107,3 +107,10 @@ def test_awkward_rows_are_left_alone_and_a_long_text_is_read_to_its_end(docs, ro
     found = find_personal_data(tailed, tagger).collect()
     assert Counter(row.doc_id for row in found) == Counter(row[0] for row in rows)
     assert [row.text[span.start : span.end] for row in found for span in row.spans] == ["415-555-2671"]
+
+
+def test_a_long_text_full_of_addresses_is_redacted_whole(spark):
+    texts = ["é write to someone@example.org " * 50_000, None]
+    found = find_personal_data(table_of(spark, "doc_id long, text string", enumerate(texts)), None)
+    redacted = dict(redact(found).select("doc_id", "text").collect())
+    assert redacted == {0: "é write to <email> " * 50_000, 1: ""}
