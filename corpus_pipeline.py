@@ -7,16 +7,24 @@ as empty, a NULL id ranks last, long texts are read whole, and an empty table st
 
 from __future__ import annotations
 
+import argparse
+import functools
+import json
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from dutylens.files import escape_glob
 from dutylens.llm.exact_dedup import drop_exact_copies
 from dutylens.llm.jobs import QUALITY_THRESHOLD, SOURCE_WEIGHTS, quality_model
 from dutylens.llm.mixing import cyclic_weights, mix_sources
 from dutylens.llm.pieces import encode, load_vocabulary
 from dutylens.llm.quality import drop_low_quality
 from dutylens.llm.simhash import drop_near_copies
+from dutylens.session import build_session
+from dutylens.sources.stores import build_once
 from dutylens.sources.tables import read_table
-from dutylens.workspace import job, snapshot
+from dutylens.workspace import job, scratch_scope, snapshot
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,10 +61,48 @@ STAGES = [
 ]
 
 
-@job
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each reads what the one before wrote to the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = snapshot(stage(spark, docs, sf_dir)).df
-    return docs
+    """Apply the stages to ``documents``. Each reads what the one before wrote to the shared folder.
+
+    A stage's table is removed once the next is written, so at most two exist at a time.
+    """
+    return _after(spark, sf_dir, len(STAGES))
+
+
+@job
+def _after(spark: SparkSession, sf_dir: str, stages: int) -> DataFrame:
+    if not stages:
+        return read_table(spark, sf_dir, "documents")
+    _, stage = STAGES[stages - 1]
+    return snapshot(stage(spark, _after(spark, sf_dir, stages - 1), sf_dir)).df
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, output_dir: str) -> dict[str, str]:
+    """Apply the stages, keep their Parquet tables in ``output_dir``, and return the paths by stage.
+
+    With the same folder, a rerun carries on after the last complete stage. New input needs a new folder.
+    """
+    docs, paths = read_table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        write = functools.partial(_write_stage, stage, docs, sf_dir)
+        paths[name] = build_once(spark, f"{output_dir.rstrip('/')}/{name}", write)
+        docs = spark.read.parquet(escape_glob(paths[name]))
+    return paths
+
+
+def _write_stage(stage: Callable[..., DataFrame], docs: DataFrame, sf_dir: str, path: str) -> None:
+    with scratch_scope():
+        stage(docs.sparkSession, docs, sf_dir).write.parquet(path)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print the path of each stage's table as JSON."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="folder for the stages' tables; name it again to resume")
+    options = parser.parse_args(arguments)
+    print(json.dumps(run_resumably(build_session(), options.data_dir, options.output_dir), indent=2))
+
+
+if __name__ == "__main__":
+    main()
