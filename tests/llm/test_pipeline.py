@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
 from dutylens.sources.tables import read_table
-from dutylens.workspace import snapshot
+from dutylens.workspace import shared_folder, snapshot
 from tests.llm.brute_force import close_components, fingerprint, words
 from tests.llm.made_up import SCHEMA
 from tests.support import table_of
@@ -58,3 +60,39 @@ def test_the_mix_drops_and_repeats_rows_but_keeps_its_size(after):
 def test_every_row_of_the_mix_is_encoded(after):
     assert Counter(row["doc_id"] for row in after["tokenize"]) == Counter(row["doc_id"] for row in after["mix"])
     assert all(row["round_trip"] for row in after["tokenize"])
+
+
+def test_a_stage_finds_only_its_own_input_on_disk(spark, data_dir, monkeypatch):
+    def tables() -> set[Path]:
+        return set(Path(shared_folder(spark)).glob("dutylens/scratch-*"))
+
+    def count_tables(spark, docs, data_dir):
+        found.append(len(tables() - before))
+        return docs
+
+    before, found = tables(), []
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("count", count_tables)] * 4)
+    assert corpus_pipeline.run(spark, data_dir).count() == read_table(spark, data_dir, "documents").count()
+    assert found == [0, 1, 1, 1]
+
+
+def test_a_rerun_carries_on_after_the_last_complete_stage(spark, data_dir, tmp_path, monkeypatch, capsys):
+    calls = []
+
+    def first(spark, docs, data_dir):
+        calls.append("first")
+        return docs.select("doc_id")
+
+    def second(spark, docs, data_dir):
+        calls.append("second")
+        if calls.count("second") == 1:
+            raise InterruptedError("a stop that is made up for the test")
+        return docs.where("false")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run_resumably(spark, data_dir, str(tmp_path))
+    corpus_pipeline.main([data_dir, str(tmp_path)])
+    rows = {name: spark.read.parquet(path).count() for name, path in json.loads(capsys.readouterr().out).items()}
+    assert calls == ["first", "second", "second"]
+    assert rows == {"first": read_table(spark, data_dir, "documents").count(), "second": 0}
