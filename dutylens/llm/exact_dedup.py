@@ -21,8 +21,8 @@ from dutylens.functions.sql import aggregate, derive
 from dutylens.llm.batches import run_starts
 from dutylens.llm.documents import IDENTITY, SENIORITY, Columns, keep_one_per_class, partitions_for
 from dutylens.llm.quotient_filter import QuotientFilter
-from dutylens.operators.joins import lookup
-from dutylens.operators.sieve import sparse_lookup
+from dutylens.operators.joins import ONE_ROW_PER_KEY, lookup
+from dutylens.operators.sieve import sieved
 from dutylens.workspace import Sized, job, snapshot
 
 # Runs of white space other than a lone space, which needs no replacing.
@@ -44,18 +44,17 @@ def find_exact_copies(docs: DataFrame, columns: Columns = Columns(), spare_bits:
     all others. Repeated rows each count, and exactly one of them is kept. Other columns are
     ignored, and an empty table gives an empty result.
     """
-    normalised = f"regexp_replace({columns.content}, r'{_UNTIDY_BLANKS}', ' ')"
-    digests = snapshot(docs.selectExpr(*columns.identity, f"unhex(sha2({normalised}, 256)) AS sha256"))
+    sha256 = f"unhex(sha2({_normalised(columns.content)}, 256)) AS sha256"
+    digests = snapshot(docs.selectExpr(*columns.identity, sha256, "monotonically_increasing_id() AS serial"))
     shard_bits = (partitions_for(docs, digests.rows, _FILTER_ROWS) - 1).bit_length()
     bits = min(62, max(digests.rows.bit_length() + spare_bits, shard_bits + 2))
     rows = derive(digests.df, fingerprint=f"shiftrightunsigned(xxhash64(sha256), {64 - bits})")
 
     counted = lookup(rows, _repeated_fingerprints(rows, bits, shard_bits), ["fingerprint"], weight="seen")
     unique = derive(counted.where("seen IS NULL"), keep_id="doc_id", group_size="1L", kept="true")
-    suspects = snapshot(aggregate(counted.where("seen > 1"), [*IDENTITY, "fingerprint"], repeats="count(*)"))
-    texts = docs.selectExpr(*columns.identity, f"{columns.content} AS text")
-    texts = sparse_lookup(texts, suspects, IDENTITY, "inner", weight="repeats")
-    verified = _compare_bytes(derive(texts, text=f"binary(regexp_replace(text, r'{_UNTIDY_BLANKS}', ' '))"))
+    suspects = snapshot(counted.where("seen > 1").drop("seen")).df
+    grouped = lookup(suspects, _compare_bytes(docs, suspects, columns), ["sha256"], "inner", weight="group_size")
+    verified = derive(grouped, kept="serial = keep_serial")
 
     result = ["doc_id", "keep_id", "group_size", "kept", "lower(hex(sha256)) AS text_sha256", "text_hash"]
     return unique.selectExpr(*result).union(verified.selectExpr(*result))
@@ -69,6 +68,10 @@ def drop_exact_copies(docs: DataFrame, columns: Columns = Columns()) -> DataFram
     return keep_one_per_class(docs, members.df, "original", columns)
 
 
+def _normalised(text: str) -> str:
+    return f"binary(regexp_replace({text}, r'{_UNTIDY_BLANKS}', ' '))"
+
+
 def _repeated_fingerprints(rows: DataFrame, bits: int, shard_bits: int) -> Sized:
     """The fingerprints that the merged filters have ``seen`` more than once."""
     build = functools.partial(_build_filters, bits=bits - shard_bits)
@@ -100,10 +103,16 @@ def _merge_filters(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.
         yield pa.record_batch({"fingerprint": fingerprints[counts > 1] | (shard << bits), "seen": counts[counts > 1]})
 
 
-def _compare_bytes(suspects: DataFrame) -> DataFrame:
-    """Group the suspects by their very bytes. Copies are summed before the shuffle and salted after."""
-    keys = ["fingerprint", "text"]
-    rows = snapshot(suspects.selectExpr(*IDENTITY, *keys, "monotonically_increasing_id() AS serial")).df
-    groups = snapshot(aggregate(rows, keys, senior=f"min(struct({SENIORITY}, serial))", group_size="count(*)"))
-    grouped = lookup(rows, groups, keys, "inner", weight="group_size")
-    return derive(grouped, keep_id="senior.doc_id", kept="serial = senior.serial", sha256="unhex(sha2(text, 256))")
+def _compare_bytes(docs: DataFrame, suspects: DataFrame, columns: Columns) -> Sized:
+    """``sha256, keep_id, keep_serial, group_size`` for each group of suspects with the very same bytes.
+
+    A task sends each of its distinct texts once, with the number of its copies. The groups are then
+    known by their digests, so no text is stored or broadcast.
+    """
+    named = snapshot(aggregate(suspects, IDENTITY, keep_serial="min(serial)", repeats="count(*)"))
+    texts = sieved(docs.selectExpr(*columns.identity, f"{columns.content} AS text"), named, IDENTITY, "repeats")
+    texts = derive(texts, text=_normalised("text"))
+    groups = aggregate(texts, ["text"], senior=f"min(struct({SENIORITY}))", group_size="count(*)")
+    seniors = groups.selectExpr("unhex(sha2(text, 256)) AS sha256", "senior.*", "group_size")
+    seniors = lookup(seniors, named, IDENTITY, "inner", weight=ONE_ROW_PER_KEY)
+    return snapshot(seniors.selectExpr("sha256", "doc_id AS keep_id", "keep_serial", "group_size"))

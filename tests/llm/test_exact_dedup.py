@@ -11,6 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from dutylens.llm import exact_dedup
 from dutylens.llm.exact_dedup import drop_exact_copies, find_exact_copies
 from dutylens.llm.quotient_filter import QuotientFilter
 from tests.llm.brute_force import smallest
@@ -55,6 +56,20 @@ def test_groups_are_exact_however_often_fingerprints_collide(docs, rows, spare_b
     assert Counter(kept) == Counter({(keep_id, digest) for _, keep_id, _, digest in expected})
 
 
+def test_texts_are_never_stored_and_cross_one_shuffle_after_their_copies_are_summed(docs, monkeypatch):
+    stored, store = [], exact_dedup.snapshot
+
+    def record(df):
+        stored.append((df.columns, df._jdf.queryExecution().executedPlan().toString()))
+        return store(df)
+
+    monkeypatch.setattr(exact_dedup, "snapshot", record)
+    find_exact_copies(docs)
+    assert not any("text" in names for names, _ in stored)
+    steps = stored[-1][1].partition("Exchange hashpartitioning(text")[2].partition("FileScan")[0]
+    assert "partial_count" in steps and "Exchange" not in steps and "Join" not in steps
+
+
 def test_one_unchanged_row_stays_of_each_text(docs, rows):
     kept = drop_exact_copies(docs)
     survivors = list(map(tuple, kept.collect()))
