@@ -3,22 +3,24 @@
 Merging turns a text into a given sequence of pieces exactly if it does so for each two neighbours
 on their own: the first merge across a boundary would happen just the same without the rest of the
 text. A lattice can therefore find the merged sequence edge by edge, without ever merging the text.
+
+Two neighbours are tested by replaying the merges within both in order of rank. They clash if, at
+some stage, the two symbols at their boundary would merge first.
 """
 
 from __future__ import annotations
 
-import functools
 import itertools
 import math
+from array import array
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 
 NO_PIECE = -1
 
-_REMEMBERED_PAIRS = 2**18
-
 
 class _Stage(NamedTuple):
     """A partly merged piece: its outer symbols, and the rank of the next merge within it."""
@@ -33,46 +35,83 @@ _INERT = _Stage(b"\xff", b"\xff", math.inf)
 
 
 class MergeOrder:
-    """``ranks`` has the ids that take part in merging. Low ranks merge first, and of equals the leftmost."""
-
-    def __init__(self, surfaces: Sequence[bytes], ranks: Mapping[int, float]) -> None:
-        self._surfaces = {piece: surfaces[piece] for piece in ranks}
-        self._ranks = {surfaces[piece]: rank for piece, rank in ranks.items()}
-        self._stages = functools.cache(self._merge_alone)
-        self.clash = functools.lru_cache(_REMEMBERED_PAIRS)(self._clash)
+    """``ranks`` has the ids that take part in merging. Low ranks merge first, and of equals the leftmost.
 
-    def clashes(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
-        """``clash`` for many pairs, each distinct one being looked up once."""
-        pairs, places = np.unique((lefts << 32) | rights, return_inverse=True)
-        verdicts = map(self.clash, (pairs >> 32).tolist(), (pairs & 0xFFFFFFFF).tolist())
-        return np.fromiter(verdicts, bool, len(pairs))[places]
+    The stages of all pieces lie end to end in flat tables, a few megabytes in all. Stage 0 serves
+    :data:`NO_PIECE` and the pieces that never merge. The key of a boundary is the ``_left_keys``
+    entry of the stage before it plus the ``_right_keys`` entry of the stage behind it.
+    """
 
-    def _clash(self, left: int, right: int) -> bool:
+    def __init__(self, surfaces: Sequence[bytes], ranks: Mapping[int, float]) -> None:
+        rank_of = {surfaces[piece]: rank for piece, rank in ranks.items()}
+        stages = [_INERT]
+        self._first_stage = array("q", [0] * (len(surfaces) + 1))
+        self._never_formed = bytearray(len(surfaces))
+        for piece in ranks:
+            self._first_stage[piece] = len(stages)
+            stages += _merge_alone(surfaces[piece], rank_of)
+            self._never_formed[piece] = stages[-1].first != surfaces[piece]
+
+        outer = dict.fromkeys(symbol for stage in stages for symbol in (stage.first, stage.last))
+        numbers = {symbol: number for number, symbol in enumerate(outer)}
+        self._left_keys = array("q", (numbers[stage.last] * len(numbers) for stage in stages))
+        self._right_keys = array("i", (numbers[stage.first] for stage in stages))
+        self._next_ranks = array("d", (stage.next_rank for stage in stages))
+        self._boundaries = {
+            numbers[surface[:cut]] * len(numbers) + numbers[surface[cut:]]: rank
+            for surface, rank in rank_of.items()
+            for cut in range(1, len(surface))
+            if surface[:cut] in numbers and surface[cut:] in numbers
+        }
+        self._boundary_index = pd.Index(self._boundaries.keys(), np.int64)
+        self._boundary_ranks = np.array([*self._boundaries.values(), math.inf])
+
+    def clash(self, left: int, right: int) -> bool:
         """Whether merging never leaves ``right`` behind ``left``, which is :data:`NO_PIECE` at the start."""
-        if self._stages(right)[-1].first != self._surfaces.get(right, _INERT.first):
+        if self._never_formed[right]:
             return True
-        before, after = iter(self._stages(left)), iter(self._stages(right))
-        (_, last, left_rank), (first, _, right_rank) = next(before), next(after)
-        while True:
-            if left_rank > self._ranks.get(last + first, math.inf) <= right_rank:
+        before, after = self._first_stage[left], self._first_stage[right]
+        while before and after:
+            left_rank, right_rank = self._next_ranks[before], self._next_ranks[after]
+            across = self._boundaries.get(self._left_keys[before] + self._right_keys[after], math.inf)
+            if left_rank > across <= right_rank:
                 return True
-            if left_rank == right_rank == math.inf:
-                return False
-            if left_rank <= right_rank:
-                _, last, left_rank = next(before)
+            if right_rank < left_rank:
+                after += 1
+            elif left_rank < math.inf:
+                before += 1
             else:
-                first, _, right_rank = next(after)
-
-    def _merge_alone(self, piece: int) -> list[_Stage]:
-        """The stages that a piece's characters go through, until no two symbols merge."""
-        if piece not in self._surfaces:
-            return [_INERT]
-        symbols, stages = [character.encode() for character in self._surfaces[piece].decode()], []
-        while True:
-            ranks = [self._ranks.get(left + right, math.inf) for left, right in itertools.pairwise(symbols)]
-            lowest = min(ranks, default=math.inf)
-            stages.append(_Stage(symbols[0], symbols[-1], lowest))
-            if lowest == math.inf:
-                return stages
-            at = ranks.index(lowest)
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+                break
+        return False
+
+    def clashes(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        """:meth:`clash` for many pairs, the distinct ones advancing side by side."""
+        tables = self._first_stage, self._left_keys, self._right_keys, self._next_ranks
+        first_stage, left_keys, right_keys, next_ranks = map(np.asarray, tables)
+        places, pairs = pd.factorize((lefts << 32) | rights)
+        lefts, rights = pairs >> 32, pairs & 0xFFFFFFFF
+        verdicts = np.frombuffer(self._never_formed, bool)[rights]
+        undecided = np.flatnonzero((first_stage[lefts] > 0) & (first_stage[rights] > 0))
+        before, after = first_stage[lefts[undecided]], first_stage[rights[undecided]]
+        while len(undecided):
+            left_rank, right_rank = next_ranks[before], next_ranks[after]
+            across = self._boundary_ranks[self._boundary_index.get_indexer(left_keys[before] + right_keys[after])]
+            merged = (left_rank > across) & (across <= right_rank)
+            verdicts[undecided[merged]] = True
+            going = np.flatnonzero(~merged & (np.minimum(left_rank, right_rank) < math.inf))
+            on_right = (right_rank < left_rank)[going]
+            undecided, before, after = undecided[going], before[going] + ~on_right, after[going] + on_right
+        return verdicts[places]
+
+
+def _merge_alone(surface: bytes, rank_of: Mapping[bytes, float]) -> list[_Stage]:
+    """The stages that a piece's characters go through, until no two symbols merge."""
+    symbols, stages = [character.encode() for character in surface.decode()], []
+    while True:
+        ranks = [rank_of.get(left + right, math.inf) for left, right in itertools.pairwise(symbols)]
+        lowest = min(ranks, default=math.inf)
+        stages.append(_Stage(symbols[0], symbols[-1], lowest))
+        if lowest == math.inf:
+            return stages
+        at = ranks.index(lowest)
+        symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]

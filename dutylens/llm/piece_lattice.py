@@ -20,7 +20,7 @@ from __future__ import annotations
 import functools
 import heapq
 import itertools
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -93,7 +93,11 @@ class Lattice:
             self._parted[left, right] = False
         # The length of the UTF-8 character that starts with each byte, and 1 for a byte within one.
         self._character_bytes = np.repeat([1, 2, 3, 4], [0xC0, 0x20, 0x10, 0x10])
-        self._short_unit_paths = functools.lru_cache(_REMEMBERED_UNITS)(self.best_paths)
+
+    @functools.cached_property
+    def _short_unit_paths(self) -> Callable[[bytes, int], list[tuple[int, tuple[int, ...]]]]:
+        """:meth:`best_paths` with a memory, which each task makes for itself."""
+        return functools.lru_cache(_REMEMBERED_UNITS)(self.best_paths)
 
     def segment(self, texts: pa.Array, n_best: int) -> tuple[pa.Array, np.ndarray, list[list[tuple[int, list[Edit]]]]]:
         """Per text: the best path's ids, its score, and the scores and edits of the next best paths."""
@@ -184,10 +188,9 @@ class Lattice:
         so_far, previous = np.zeros(len(short), np.int64), np.full(len(short), NO_PIECE)
         while len(starts):
             live = np.flatnonzero(so_far > _UNREACHED)
-            for which, pieces in self._edges_from(data, starts, limits, live):
-                ends, offered = starts[which] + self._lengths[pieces], so_far[which] + self._scores[pieces]
-                if self._merges is not None:
-                    offered -= CLASH_PENALTY * self._merges.clashes(previous[which], pieces)
+            lots = list(self._edges_from(data, starts, limits, live))
+            for (which, pieces), gains in zip(lots, self._gains(lots, previous)):
+                ends, offered = starts[which] + self._lengths[pieces], so_far[which] + gains
                 held = best[ends]
                 second[ends] = np.maximum(second[ends], np.minimum(held, offered))
                 better = np.flatnonzero(offered > held)
@@ -213,6 +216,14 @@ class Lattice:
         piece_ends = np.flatnonzero(piece_ending >= 0)
         return piece_ending[piece_ends], np.diff(np.searchsorted(piece_ends, offsets, "right")), scores, regrets
 
+    def _gains(self, lots: Sequence[tuple[np.ndarray, np.ndarray]], previous: np.ndarray) -> list[np.ndarray]:
+        """For each lot of edges, what they score behind the ``previous`` pieces of their starts."""
+        which, pieces = map(np.concatenate, zip(*lots))
+        gains = self._scores[pieces]
+        if self._merges is not None:
+            gains -= CLASH_PENALTY * self._merges.clashes(previous[which], pieces)
+        return np.split(gains, np.cumsum([len(some) for some, _ in lots[:-1]]))
+
     def _edges_from(
         self, data: np.ndarray, starts: np.ndarray, limits: np.ndarray, live: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -90,11 +90,11 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, n_best: int = 4, columns: Co
         raise ValueError("n_best must be at least 1")
     texts = docs.selectExpr(columns.doc_id, f"make_valid_utf8({columns.content}) AS text")
     schema = pa.schema([to_arrow_schema(texts.schema).field("doc_id"), *_ENCODING])
+    lattice = Lattice(vocabulary)
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice, surfaces = None, pa.array(vocabulary.surfaces, pa.large_binary())
+        surfaces = pa.array(vocabulary.surfaces, pa.large_binary())
         for batch in bounded(batches, "text", _BATCH_BYTES):
-            lattice = lattice or Lattice(vocabulary)
             ids, scores, runners_up = lattice.segment(batch["text"], n_best)
             alternatives = [[(score / SCORE_SCALE, edits) for score, edits in paths] for paths in runners_up]
             round_trip = pc.equal(decode_ids(ids, surfaces, vocabulary.prefix), batch["text"])
