@@ -102,3 +102,34 @@ def test_the_fit_does_not_depend_on_row_order_or_the_number_of_tasks(spark, rows
 def test_samples_of_different_trees_are_independent():
     first, second = (trees.chosen(np.arange(100_000), (42, tree), 0.9) for tree in (0, 1))
     assert [first.mean(), (first & second).mean()] == pytest.approx([0.9, 0.81], abs=0.005)
+
+
+def test_no_pass_walks_all_finished_trees_and_settling_them_changes_nothing(spark, rows, monkeypatch):
+    settings = ModelSettings(trees=120, depth=1, learning_rate=0.01)
+    skewed = pd.concat([rows, rows.assign(row_id=rows.row_id + len(rows), mass=3, tax=1, code="3")])
+    with monkeypatch.context() as patched:
+        patched.setattr(boosting, "_TREES_PER_SETTLEMENT", settings.trees)
+        unsettled, _ = boost(spark, skewed, settings)
+
+    def open_leaves(forest, feature, values, walked, look_up=trees.Forest.open_leaves):
+        if len(walked) == settings.trees:
+            raise AssertionError("A pass walked the whole forest")
+        return look_up(forest, feature, values, walked)
+
+    monkeypatch.setattr(boosting, "Forest", type("Watched", (trees.Forest,), {"open_leaves": open_leaves}))
+    df = spark.createDataFrame(skewed)
+    histograms = grid_histograms(df, NUMERIC, NUMERIC)
+    settled = boosting.fit_boosted_trees(df, histograms, ["code"], "y", len(skewed), settings, ["row_id"])
+    for name in boosting._ARRAYS:
+        np.testing.assert_array_equal(getattr(settled.forest, name), getattr(unsettled.forest, name))
+
+
+def test_a_block_holds_equal_inputs_once_and_the_features_of_a_group_once():
+    ids = np.arange(6000)
+    code, mass = ids % 10, ids // 10 % 100
+    block = trees.Block.of(ids, np.ones(len(ids)), np.stack([mass, code // 2, code]), 2, 300, 42, 0.9)
+    assert (block.steady.shape, block.varying.shape) == ((2, 10), (1, 1000))
+    ((_, keys, sums),) = block.histograms(trees.Forest(300, 6, 2, 0.0), {0: 0})
+    sampled = trees.chosen(ids, (42, 0, 0), 0.9)
+    for feature, values in enumerate([mass, code // 2, code]):
+        assert list(sums[(keys >> trees.CODE_BITS) % 256 == feature]) == list(np.bincount(values[sampled]) * (1 + 1j))
