@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from dutylens import production
+from dutylens import production, scoring
 from dutylens.analysis.evidence import nearest_unflagged
 from dutylens.config import MODEL_FREE
 from dutylens.limits import group_limit
@@ -50,6 +50,16 @@ def test_scoring_reads_few_columns_and_stays_in_the_jvm(sample, plans_of):
     assert not re.search("SinglePartition|Python|SortMergeJoin", "".join([first, *others]))
 
 
+def test_peer_statistics_are_not_carried_through_the_ranking(spark, monkeypatch):
+    fields = ("id AS row_id", "nullif(string(id % 3), '0') AS product_code", "'DE' AS origin", "1D AS net_mass")
+    rows, ranked, rank = spark.range(31).selectExpr(*fields, "double(id) AS item_price"), [], scoring.with_signal_ranks
+    monkeypatch.setattr(scoring, "with_signal_ranks", lambda df: ranked.extend(df.columns) or rank(df))
+    scored = scoring.score(rows, MODEL_FREE).rows
+    assert ranked and not set(ranked) & set(scoring.PEER_STATISTICS)
+    assert scored.columns == [*rows.columns, *scoring.SCORE_COLUMNS]
+    assert column(scored, "peer_median_price") == [(15, 14.5, 15.5)[row_id % 3] for row_id in range(31)]
+
+
 def test_beyond_the_limits_nothing_is_gathered_or_broadcast(awkward, plans_of):
     plans = "".join(plans_of(casework.duty_at_risk, awkward))
     assert "_salt" in plans
