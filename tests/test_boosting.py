@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from dutylens import ModelSettings
+from dutylens.limits import ARROW_BATCH_BYTES, batches_of
 from dutylens.models import boosting, trees
 from dutylens.models.price_model import fit_price_model
 from dutylens.operators.histograms import grid_histograms
@@ -133,3 +134,28 @@ def test_a_block_holds_equal_inputs_once_and_the_features_of_a_group_once():
     sampled = trees.chosen(ids, (42, 0, 0), 0.9)
     for feature, values in enumerate([mass, code // 2, code]):
         assert list(sums[(keys >> trees.CODE_BITS) % 256 == feature]) == list(np.bincount(values[sampled]) * (1 + 1j))
+
+
+def test_a_task_is_handed_its_blocks_one_by_one(spark, rows, monkeypatch):
+    def unpack(batches, unwatched=boosting._unpack):
+        for batch in batches:
+            if len(batch) > 1:
+                raise AssertionError("Several blocks came at once")
+            yield from unwatched([batch])
+
+    settings, before = ModelSettings(trees=2, depth=2), spark.conf.get(ARROW_BATCH_BYTES)
+    _, in_one_block = boost(spark, rows, settings)
+    monkeypatch.setattr(boosting, "_unpack", unpack)
+    monkeypatch.setattr(boosting, "_ROWS_PER_BLOCK", 200)
+    monkeypatch.setattr(boosting, "_BYTES_PER_BATCH", 500)
+    assert list(boost(spark, rows, settings)[1]) == list(in_one_block)
+    assert spark.conf.get(ARROW_BATCH_BYTES) == before
+
+
+def test_overlapping_fits_leave_the_batch_size_as_they_found_it(spark):
+    before, first, second = spark.conf.get(ARROW_BATCH_BYTES), *(batches_of(spark.range(1), 500) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(ARROW_BATCH_BYTES) == "500"
+    assert spark.conf.get(ARROW_BATCH_BYTES) == before
