@@ -159,3 +159,22 @@ def test_overlapping_fits_leave_the_batch_size_as_they_found_it(spark):
         first.__exit__(None, None, None)
         assert spark.conf.get(ARROW_BATCH_BYTES) == "500"
     assert spark.conf.get(ARROW_BATCH_BYTES) == before
+
+
+def test_equal_inputs_are_priced_and_explained_once_across_batches(spark, rows):
+    model, fitted = boost(spark, rows, ModelSettings(trees=71, depth=2, learning_rate=0.005))
+
+    def open_leaves(forest, feature, values, walked, look_up=trees.Forest.open_leaves):
+        if len(values) > len(set(values)):
+            raise AssertionError("Equal values were looked up one by one")
+        return look_up(forest, feature, values, walked)
+
+    df = spark.createDataFrame(rows)
+    inputs = boosting._encode(list(model.edges.values()), df.select(*model._inputs()).toArrow().columns)
+    leaves, moves = model.forest.leaves(inputs, 71), model.forest.leaf_contributions(3)
+    assert list(fitted) == list(model.forest.base + sum(map(np.take, model.forest.leaf_value, leaves)))
+    model.forest.__class__ = type("Watched", (trees.Forest,), {"open_leaves": open_leaves})
+    with batches_of(df, 500):
+        explained = model.explain(model.predict(df, "fit"), "shares").toArrow().sort_by("row_id")
+    assert explained["fit"].to_pylist() == list(fitted)
+    assert explained["shares"].to_pylist() == sum(own[leaf] for own, leaf in zip(moves, leaves)).tolist()
