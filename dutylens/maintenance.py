@@ -13,8 +13,9 @@ from dutylens.config import DEFAULTS, MODEL_FREE, Settings
 from dutylens.functions.sql import aggregate, derive, quoted
 from dutylens.operators.features import with_month, with_price_features
 from dutylens.operators.feed import IS_CANCELLATION, VERSION
-from dutylens.operators.joins import lookup
+from dutylens.operators.joins import fits_broadcast, lookup
 from dutylens.operators.peers import PEER_STATISTICS, peer_statistics
+from dutylens.operators.sieve import sieve
 from dutylens.scoring import flag_within, score
 from dutylens.sources.stores import AppendTable, KeyedTable
 from dutylens.sources.tables import DECLARATION_FIELDS, DECLARATION_SCHEMA
@@ -25,6 +26,19 @@ def _latest(df: DataFrame, version: str) -> DataFrame:
     return aggregate(df, ["declaration_id"], _row=f"max_by(struct(*), {version})").select("_row.*")
 
 
+def _standing(df: DataFrame, version: str) -> DataFrame:
+    """:func:`_latest`, but only declarations with several versions are sorted and shuffled whole."""
+    ids = ["declaration_id"]
+    repeated = snapshot(aggregate(df, ids, _versions="count(*)").where("_versions > 1").select(*ids))
+    if fits_broadcast(repeated):
+        contested, lone = (lookup(df, repeated, ids, how) for how in ("semi", "anti"))
+    elif (listed := sieve(df, repeated, ids)) is not None:
+        contested, lone = df.where(listed), df.where(~listed)
+    else:
+        return _latest(df, version)
+    return lone.unionByName(_latest(contested, version))
+
+
 def current_versions(
     history: DataFrame, records: DataFrame, deliveries: DataFrame, feed: DataFrame, set_aside: str
 ) -> DataFrame:
@@ -49,7 +63,7 @@ def current_versions(
     every = stored.unionByName(versions(feed, "feed", VERSION, IS_CANCELLATION), allowMissingColumns=True)
     # NULL sorts first, so any message outranks any upload, and any upload the history.
     orders = ("feed_order", "upload_order", "history_order")
-    latest = _latest(every.where("declaration_id IS NOT NULL"), f"struct({', '.join(orders)})")
+    latest = _standing(every.where("declaration_id IS NOT NULL"), f"struct({', '.join(orders)})")
     return snapshot(latest.where("NOT cancelled").drop("cancelled", *orders)).df
 
 
