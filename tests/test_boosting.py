@@ -178,3 +178,20 @@ def test_equal_inputs_are_priced_and_explained_once_across_batches(spark, rows):
         explained = model.explain(model.predict(df, "fit"), "shares").toArrow().sort_by("row_id")
     assert explained["fit"].to_pylist() == list(fitted)
     assert explained["shares"].to_pylist() == sum(own[leaf] for own, leaf in zip(moves, leaves)).tolist()
+
+
+def test_date_parts_are_counted_as_one_feature_and_keep_their_own_sums():
+    ids, draw = np.arange(20_000), np.random.default_rng(0)
+    mass, year, month, weekday, code = (draw.integers(0, values, len(ids)) for values in (200, 2, 12, 7, 2000))
+    inputs = np.stack([mass, mass, year, month, weekday, code])
+    block = trees.Block.of(ids, mass * 0.5, inputs, 5, 1, 42, 0.9)
+    assert [bundle.shape for bundle in block.bundles] == [(1, 2000), (3, 2 * 12 * 7), (2, 200)]
+    forest = trees.Forest(1, 2, 5, 1.0)
+    forest.feature[0, 1], forest.value[0, 1] = 3, 5
+    ((_, keys, sums),) = block.histograms(forest, {0: 1})
+    expected = {}
+    for row in np.flatnonzero(trees.chosen(ids, (42, 0, 0), 0.9)):
+        for feature, value in enumerate(inputs[:, row]):
+            key = (2 + (month[row] > 5), feature, value)
+            expected[key] = expected.get(key, 0) + complex(1, mass[row] * 0.5 - 1)
+    assert dict(zip(zip(*trees._unpacked(keys)), sums)) == expected
