@@ -7,7 +7,10 @@ from dataclasses import astuple
 import numpy as np
 import pytest
 
+from dutylens.config import ModelSettings, Settings
 from dutylens.models import price_model
+from dutylens.models.validation import cross_validate
+from dutylens.operators.cleaning import Cleaned
 from dutylens.scoring import among_peers, with_features
 
 
@@ -39,3 +42,9 @@ def test_peer_features_are_described_per_group_exactly_as_per_row(spark, joins,
     assert (imputation, list(histograms), typical) == (by_row, list(row_histograms), row_typical)
     for name, expected in row_histograms.items():
         np.testing.assert_array_equal(astuple(histograms[name]), astuple(expected))
+
+
+def test_no_fold_joins_its_rows_to_describe_them(spark, joins):
+    priced = cross_validate(Cleaned(training_rows(spark), {}, ("row_id",)), 2, Settings(model=ModelSettings(trees=1)))
+    assert joins and not any(joins)
+    assert priced.where("expected_log_price BETWEEN 18 AND 22").count() == 98
